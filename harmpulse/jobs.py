@@ -33,6 +33,7 @@ from harmpulse.operators.positions import with_position
 from harmpulse.plans import dashboard as D
 from harmpulse.plans import median as MD
 from harmpulse.plans import raw as R
+from harmpulse.plans import requests as RQ
 from harmpulse.sources.tables import read_brief_requests, read_incident_csv, read_incidents, replace_table, work_folder
 
 STORED_COLUMNS = ["incident_id", "occurred_at", "unit", "category", "harm_level"]
@@ -548,3 +549,11 @@ def category_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hotspot_by_burden(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The (unit, category) with the largest quadratic harm over the period."""
     return H.hotspot_by_burden(scored_incidents(spark, tables_dir))
+
+
+# ---- requests ------------------------------------------------------------------------------
+
+
+def request_briefs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer every stored brief request with its own scope, period, window and mode."""
+    return RQ.request_briefs(scored_incidents(spark, tables_dir), read_brief_requests(spark, tables_dir))

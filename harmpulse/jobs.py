@@ -34,6 +34,7 @@ from harmpulse.plans import dashboard as D
 from harmpulse.plans import median as MD
 from harmpulse.plans import raw as R
 from harmpulse.plans import requests as RQ
+from harmpulse.sources.csv_lines import ingest_incident_lines
 from harmpulse.sources.tables import read_brief_requests, read_incident_csv, read_incidents, replace_table, work_folder
 
 STORED_COLUMNS = ["incident_id", "occurred_at", "unit", "category", "harm_level"]
@@ -557,3 +558,21 @@ def hotspot_by_burden(spark: SparkSession, tables_dir: str) -> DataFrame:
 def request_briefs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer every stored brief request with its own scope, period, window and mode."""
     return RQ.request_briefs(scored_incidents(spark, tables_dir), read_brief_requests(spark, tables_dir))
+
+
+# ---- CSV exports ---------------------------------------------------------------------------
+
+
+def _ingest_csv(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    out = work_folder(spark, "csv_ingest", tables_dir)
+    return ingest_incident_lines(read_incident_csv(spark, tables_dir), out)
+
+
+def scan_incidents_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse the raw export lines into typed incidents (stored, with the quarantine beside them)."""
+    return _ingest_csv(spark, tables_dir)[0]
+
+
+def csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export data lines that cannot become incidents, with the reason."""
+    return _ingest_csv(spark, tables_dir)[1]

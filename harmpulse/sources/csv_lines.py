@@ -11,9 +11,12 @@ on the file name.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from harmpulse.sources.tables import replace_table
+
 # Field values read as missing (the missing-value tokens of common CSV readers).
 MISSING_TOKENS = [
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
@@ -115,3 +118,19 @@ def parse_incident_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("count_ok"), F.col("raw_date")).alias("raw_date"),
     )
     return good, rejects
+
+
+def ingest_incident_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Parse export lines once and store the incidents and the quarantine under ``out_dir``.
+
+    A rerun replaces both tables, so no line is ever counted twice; the
+    returned DataFrames read the stored tables.
+    """
+    good, rejects = parse_incident_lines(lines)
+    good = good.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed = replace_table(good, f"{out_dir}/incidents")
+        quarantined = replace_table(rejects, f"{out_dir}/rejects")
+    finally:
+        good.unpersist()
+    return parsed, quarantined

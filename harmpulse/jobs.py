@@ -35,6 +35,7 @@ from harmpulse.plans import median as MD
 from harmpulse.plans import raw as R
 from harmpulse.plans import requests as RQ
 from harmpulse.sources.csv_lines import ingest_incident_lines
+from harmpulse import streaming as ST
 from harmpulse.sources.tables import read_brief_requests, read_incident_csv, read_incidents, replace_table, work_folder
 
 STORED_COLUMNS = ["incident_id", "occurred_at", "unit", "category", "harm_level"]
@@ -576,3 +577,35 @@ def scan_incidents_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export data lines that cannot become incidents, with the reason."""
     return _ingest_csv(spark, tables_dir)[1]
+
+
+# ---- streaming -----------------------------------------------------------------------------
+
+
+def _stream_folders(spark: SparkSession, job: str, tables_dir: str) -> dict[str, str]:
+    root = work_folder(spark, job, tables_dir)
+    return {"table_dir": f"{root}/table", "checkpoint_dir": f"{root}/checkpoint", "history_dir": f"{root}/history"}
+
+
+def stream_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the incident reports of ``tables_dir`` into a stored daily-totals table."""
+    f = _stream_folders(spark, "stream_daily_totals", tables_dir)
+    return ST.run_daily_totals_stream(spark, tables_dir, f["table_dir"], f["checkpoint_dir"])
+
+
+def stream_unit_daily_rpn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the incident reports into a stored per-unit daily linear-totals table."""
+    f = _stream_folders(spark, "stream_unit_daily_rpn", tables_dir)
+    return ST.run_unit_daily_stream(spark, tables_dir, f["table_dir"], f["checkpoint_dir"])
+
+
+def stream_control_status(spark: SparkSession, tables_dir: str, w: int = 7, k: int = 2) -> DataFrame:
+    """Stream the reports, refreshing the whole-hospital verdict after each batch."""
+    f = _stream_folders(spark, "stream_control_status", tables_dir)
+    return ST.run_control_status_stream(spark, tables_dir, f["table_dir"], f["history_dir"], f["checkpoint_dir"], w, k)
+
+
+def stream_hotspot_watch(spark: SparkSession, tables_dir: str, w: int = 7) -> DataFrame:
+    """Stream the reports, refreshing the fastest-accelerating unit after each batch."""
+    f = _stream_folders(spark, "stream_hotspot_watch", tables_dir)
+    return ST.run_hotspot_watch_stream(spark, tables_dir, f["table_dir"], f["history_dir"], f["checkpoint_dir"], w)

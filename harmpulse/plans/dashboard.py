@@ -36,8 +36,12 @@ BRIEF_COLUMNS = [
 
 def control_series(scored: DataFrame, w: int = 7, k: int = 2, by: list[str] = ()) -> DataFrame:
     """Daily weighted total, centred trend, velocity, acceleration, baseline and upper limit per series."""
+    return control_series_from_daily(daily_totals(scored, by), w, k, by)
+
+
+def control_series_from_daily(daily: DataFrame, w: int = 7, k: int = 2, by: list[str] = ()) -> DataFrame:
+    """The control-chart table from stored daily totals (by keys, day, weighted_score, raw_level)."""
     by = list(by)
-    daily = daily_totals(scored, by)
     series = kinematics(centered_mean(daily, "weighted_score", w, by), "smooth", w, by)
     whole = whole_series(by)
     series = series.withColumns(

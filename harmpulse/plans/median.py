@@ -29,7 +29,11 @@ HOTSPOT_COLUMNS = [*PANEL_COLUMNS[:1], "latest_date", *PANEL_COLUMNS[2:], "tier"
 
 def unit_kinetics(scored: DataFrame, w: int = 7, keep_warmup: bool = False) -> DataFrame:
     """Per unit: daily linear totals, trailing median, velocity and acceleration over w rows."""
-    daily = unit_daily_rpn(scored)
+    return panel_from_daily(unit_daily_rpn(scored), w, keep_warmup)
+
+
+def panel_from_daily(daily: DataFrame, w: int = 7, keep_warmup: bool = False) -> DataFrame:
+    """The median panel from stored per-unit daily linear totals (unit, day, total_rpn)."""
     panel = kinematics(trailing_median(daily, "total_rpn", w, ["unit"]), "rpn_smooth", w, ["unit"])
     panel = panel.select(*PANEL_COLUMNS)
     return panel if keep_warmup else drop_warmup(panel)

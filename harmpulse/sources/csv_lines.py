@@ -27,7 +27,7 @@ MISSING_TOKENS = [
 FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 # Accepted Date layouts: a calendar day, optionally with a time of day.
-DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}))?$"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
 
 REASON_FIELD_COUNT = "field_count"
 REASON_BAD_DATE = "bad_date"
@@ -41,7 +41,7 @@ def _clean_line(line: Column, line_no: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     """Remove the quotes of a quoted field and collapse doubled quotes."""
-    quoted = field.rlike('^".*"$') & (F.length(field) >= 2)
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     inner = F.substring(field, 2, F.greatest(F.length(field) - 2, F.lit(0)))
     return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
 
@@ -55,28 +55,19 @@ def _missing_to_null(value: Column) -> Column:
 
 
 def _parse_date(raw: Column) -> Column:
-    """Timestamp of a valid Date field, null for anything else."""
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(raw, DATE_PATTERN, i)
-
-    has_time = part(4) != ""
-    hour = F.when(has_time, part(4).cast("int")).otherwise(F.lit(0))
-    minute = F.when(has_time, part(5).cast("int")).otherwise(F.lit(0))
-    second = F.when(has_time, part(6).cast("int")).otherwise(F.lit(0))
-    ok = raw.rlike(DATE_PATTERN) & (second <= 59)
-    ts = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), hour, minute, second
-    )
-    return F.when(ok, ts)
+    """Timestamp of a valid Date field, null for anything else.
 
+    The layout is checked by pattern; the cast then rejects impossible
+    calendar values (2024-02-30, hour 24, second 60) by returning null.
+    """
+    return F.when(raw.rlike(DATE_PATTERN), raw.try_cast("timestamp_ntz"))
 
-def parse_incident_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw export lines into (incidents, rejects).
 
-    incidents: file_name, line_no, occurred_at, unit, category, harm_level.
-    rejects: file_name, line_no, reason ('field_count' or 'bad_date'), raw_date.
-    Together they cover every non-empty data line exactly once.
+def check_incident_lines(lines: DataFrame) -> DataFrame:
+    """One row per non-empty data line with its bound fields, field-count check and parsed Date.
+
+    Fields are split on the data lines themselves; only the header array of
+    each file travels through the join on the file name.
     """
     cleaned = lines.select(
         "file_name", "line_no", _clean_line(F.col("line"), F.col("line_no")).alias("text")
@@ -84,16 +75,16 @@ def parse_incident_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     headers = cleaned.where(F.col("line_no") == 1).select(
         "file_name", _fields(F.col("text")).alias("header")
     )
-    data = cleaned.where((F.col("line_no") > 1) & (F.col("text") != ""))
-    joined = data.join(headers, "file_name", "inner").select(
-        "file_name", "line_no", _fields(F.col("text")).alias("fields"), "header"
+    data = cleaned.where((F.col("line_no") > 1) & (F.col("text") != "")).select(
+        "file_name", "line_no", _fields(F.col("text")).alias("fields")
     )
+    joined = data.join(headers, "file_name", "inner")
 
     def field(name: str) -> Column:
         pos = F.array_position(F.col("header"), name)
-        return F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
+        return F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
 
-    checked = joined.select(
+    return joined.select(
         "file_name",
         "line_no",
         (F.size("fields") == F.size("header")).alias("count_ok"),
@@ -103,7 +94,11 @@ def parse_incident_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         field("Harm_Level").alias("harm_level"),
     ).withColumn("occurred_at", _parse_date(F.col("raw_date")))
 
-    good = checked.where(F.col("count_ok") & F.col("occurred_at").isNotNull()).select(
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split checked lines into (incidents, rejects)."""
+    ok = F.col("count_ok") & F.col("occurred_at").isNotNull()
+    good = checked.where(ok).select(
         "file_name",
         "line_no",
         "occurred_at",
@@ -111,7 +106,7 @@ def parse_incident_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         _missing_to_null(F.col("category")).alias("category"),
         _missing_to_null(F.col("harm_level")).alias("harm_level"),
     )
-    rejects = checked.where(~(F.col("count_ok") & F.col("occurred_at").isNotNull())).select(
+    rejects = checked.where(~ok).select(
         "file_name",
         "line_no",
         F.when(F.col("count_ok"), F.lit(REASON_BAD_DATE)).otherwise(F.lit(REASON_FIELD_COUNT)).alias("reason"),
@@ -120,17 +115,27 @@ def parse_incident_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, rejects
 
 
+def parse_incident_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split raw export lines into (incidents, rejects).
+
+    incidents: file_name, line_no, occurred_at, unit, category, harm_level.
+    rejects: file_name, line_no, reason ('field_count' or 'bad_date'), raw_date.
+    Together they cover every non-empty data line exactly once.
+    """
+    return split_checked(check_incident_lines(lines))
+
+
 def ingest_incident_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Parse export lines once and store the incidents and the quarantine under ``out_dir``.
 
     A rerun replaces both tables, so no line is ever counted twice; the
     returned DataFrames read the stored tables.
     """
-    good, rejects = parse_incident_lines(lines)
-    good = good.persist(StorageLevel.MEMORY_AND_DISK)
+    checked = check_incident_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        good, rejects = split_checked(checked)
         parsed = replace_table(good, f"{out_dir}/incidents")
         quarantined = replace_table(rejects, f"{out_dir}/rejects")
     finally:
-        good.unpersist()
+        checked.unpersist()
     return parsed, quarantined

@@ -337,13 +337,26 @@ def unit_executive_briefs(spark: SparkSession, tables_dir: str, w: int = 7, k: i
 
 
 def executive_dashboard(spark: SparkSession, tables_dir: str, w: int = 7, k: int = 2) -> DataFrame:
-    """The whole-hospital dashboard run; stores its control series, category weights and weekly matrix."""
-    scored = scored_incidents(spark, tables_dir)
+    """The whole-hospital dashboard run; stores its control series, category weights and weekly matrix.
+
+    The reports are scanned once: one grouping-set aggregate gives the daily,
+    (unit, category), (unit, week) and category sums, stored as a small
+    table that every output then reads. The control series is stored next and
+    the verdict is read from it. A rerun replaces all outputs.
+    """
     out = work_folder(spark, "executive_dashboard", tables_dir)
-    replace_table(D.control_series(scored, w, k), f"{out}/control_series")
-    replace_table(A.category_distribution(scored).select("category", "quadratic_total"), f"{out}/category_weights")
-    replace_table(M.weekly_resample(scored), f"{out}/weekly_matrix")
-    return D.executive_dashboard(scored, w, k)
+    rollups = replace_table(A.harm_rollups(scored_incidents(spark, tables_dir)), f"{out}/rollups")
+    series = replace_table(
+        D.control_series_from_daily(A.daily_totals_from_rollups(rollups), w, k), f"{out}/control_series"
+    )
+    categories = A.rollup_rows(rollups, "category").where(F.col("category").isNotNull())
+    replace_table(
+        categories.select("category", F.col("weighted_score").alias("quadratic_total")), f"{out}/category_weights"
+    )
+    unit_weeks = A.rollup_rows(rollups, "unit_week").where(F.col("unit").isNotNull())
+    replace_table(M.fill_weeks(unit_weeks.withColumnRenamed("weighted_score", "score")), f"{out}/weekly_matrix")
+    pairs = A.rollup_rows(rollups, "pair").where(F.col("unit").isNotNull() & F.col("category").isNotNull())
+    return D.brief_from_parts(series, pairs.select("unit", "category", F.col("weighted_score").alias("total")), k)
 
 
 # ---- labels --------------------------------------------------------------------------------

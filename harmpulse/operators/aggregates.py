@@ -100,3 +100,58 @@ def date_bounds(scored: DataFrame) -> DataFrame:
 def distinct_units(scored: DataFrame) -> DataFrame:
     """Distinct non-null units, compared exactly as stored."""
     return _keyed(scored, ["unit"]).select("unit").distinct()
+
+
+
+# The report families of the dashboard, as grouping sets over one scan of the reports.
+ROLLUP_SETS = {
+    "day": ["day"],
+    "pair": ["unit", "category"],
+    "unit_week": ["unit", "week_end"],
+    "category": ["category"],
+}
+ROLLUP_KEYS = ["day", "unit", "category", "week_end"]
+
+
+def harm_rollups(scored: DataFrame) -> DataFrame:
+    """Weight sums, level sums and level counts for every grouping set of ``ROLLUP_SETS`` in one pass.
+
+    Spark expands each report once per set and aggregates partially on the
+    map side, so the reports are scanned a single time; ``rollup`` names the
+    set of each output row. Keys a set does not group by are null; null keys
+    of the data stay as their own groups, and each reader drops those it must.
+    """
+    rows = scored.withColumn("week_end", F.next_day(F.date_sub("day", 1), "SUN"))
+    sets = list(ROLLUP_SETS.values())
+    n = len(ROLLUP_KEYS)
+    ids = {name: sum(1 << (n - 1 - i) for i, c in enumerate(ROLLUP_KEYS) if c not in cols) for name, cols in ROLLUP_SETS.items()}
+    label = None
+    for name, gid in ids.items():
+        label = F.when(F.col("_gid") == gid, F.lit(name)) if label is None else label.when(F.col("_gid") == gid, F.lit(name))
+    return (
+        rows.groupingSets([[F.col(c) for c in cols] for cols in sets], *ROLLUP_KEYS)
+        .agg(
+            score_sum("weighted_score").alias("weighted_score"),
+            score_sum("raw_level").alias("level_sum"),
+            F.count("raw_level").alias("level_count"),
+            F.grouping_id().alias("_gid"),
+        )
+        .withColumn("rollup", label)
+        .drop("_gid")
+    )
+
+
+def rollup_rows(rollups: DataFrame, name: str) -> DataFrame:
+    """The rows of one grouping set, with its keys and measures."""
+    return rollups.where(F.col("rollup") == name).select(
+        *ROLLUP_SETS[name], "weighted_score", "level_sum", "level_count"
+    )
+
+
+def daily_totals_from_rollups(rollups: DataFrame) -> DataFrame:
+    """daily_totals read from the day set of ``harm_rollups``."""
+    return rollup_rows(rollups, "day").select(
+        "day",
+        F.col("weighted_score").cast("bigint").alias("weighted_score"),
+        (F.col("level_sum") / F.when(F.col("level_count") > 0, F.col("level_count"))).alias("raw_level"),
+    )

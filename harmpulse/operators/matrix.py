@@ -38,10 +38,14 @@ def daily_unit_pivot(scored: DataFrame, score: str = "weighted_score") -> DataFr
     )
 
 
-def weekly_resample(scored: DataFrame, score: str = "weighted_score") -> DataFrame:
-    """Per unit and week (labelled by its Sunday) the total ``score``; empty weeks inside the span are 0."""
+def weekly_sums(scored: DataFrame, score: str = "weighted_score") -> DataFrame:
+    """Per unit and week (labelled by its Sunday) the total ``score`` of the weeks that have rows."""
     rows = scored.where(F.col("unit").isNotNull()).withColumn("week_end", week_ending("day"))
-    sums = rows.groupBy("unit", "week_end").agg(score_sum(score).alias("score"))
+    return rows.groupBy("unit", "week_end").agg(score_sum(score).alias("score"))
+
+
+def fill_weeks(sums: DataFrame) -> DataFrame:
+    """Every unit x every Sunday between the first and last week of ``sums``; missing weeks 0."""
     first = scalar_of(sums.agg(F.min("week_end").alias("w")), "w")
     last = scalar_of(sums.agg(F.max("week_end").alias("w")), "w")
     grid = sums.select("unit").distinct().select(
@@ -52,6 +56,11 @@ def weekly_resample(scored: DataFrame, score: str = "weighted_score") -> DataFra
     )
 
 
+def weekly_resample(scored: DataFrame, score: str = "weighted_score") -> DataFrame:
+    """Per unit and week (labelled by its Sunday) the total ``score``; empty weeks inside the span are 0."""
+    return fill_weeks(weekly_sums(scored, score))
+
+
 def weekly_matrix(weekly: DataFrame, weeks: list) -> DataFrame:
     """Wide unit x week matrix, one column per week ('yyyy-MM-dd' of its Sunday).
 

@@ -23,7 +23,7 @@ from harmpulse.functions.scoring import harm_label
 from harmpulse.operators.aggregates import daily_totals
 from harmpulse.operators.control import z_score
 from harmpulse.operators.filters import KINETIC_MEASURES
-from harmpulse.operators.hotspots import NOT_AVAILABLE, burden_pick, hotspot_by_burden, scalar_of
+from harmpulse.operators.hotspots import NOT_AVAILABLE, burden_pick, scalar_of
 from harmpulse.operators.kinetics import centered_mean, kinematics, whole_series
 
 SERIES_COLUMNS = ["day", "weighted_score", "raw_level", "smooth", "velocity", "acceleration", "mean_val", "std_val", "ucl"]
@@ -98,10 +98,26 @@ def strategic_status(series: DataFrame, k: int = 2, by: list[str] = ()) -> DataF
     return _labelled(_verdict(series, k, by), k, by).select(*by, *STATUS_COLUMNS)
 
 
+def burden_pairs(scored: DataFrame, by: list[str] = ()) -> DataFrame:
+    """Total weight per series key, unit and category (both non-null)."""
+    keys = list(dict.fromkeys([*by, "unit", "category"]))
+    return (
+        scored.where(F.col("unit").isNotNull() & F.col("category").isNotNull())
+        .groupBy(*keys)
+        .agg(F.coalesce(F.sum("weighted_score"), F.lit(0)).cast("bigint").alias("total"))
+    )
+
+
 def executive_dashboard(scored: DataFrame, w: int = 7, k: int = 2, by: list[str] = ()) -> DataFrame:
     """Verdict, momentum, mean-harm label and burden hotspot per series (one row pooled)."""
     by = list(by)
-    status = _labelled(_verdict(control_series(scored, w, k, by), k, by), k, by)
+    return brief_from_parts(control_series(scored, w, k, by), burden_pairs(scored, by), k, by)
+
+
+def brief_from_parts(series: DataFrame, pairs: DataFrame, k: int = 2, by: list[str] = ()) -> DataFrame:
+    """The brief from a control series and (by keys, unit, category, total) burden totals."""
+    by = list(by)
+    status = _labelled(_verdict(series, k, by), k, by)
     status = status.withColumns(
         {
             "momentum": F.when(F.col("status") == STATUS_NO_DATA, F.lit(NOT_AVAILABLE)).otherwise(
@@ -110,18 +126,12 @@ def executive_dashboard(scored: DataFrame, w: int = 7, k: int = 2, by: list[str]
             "mean_harm_label": harm_label(rounded_level("raw_level")),
         }
     )
+    hot = burden_pick(pairs, "total", by)
     if not by:
-        hot = scalar_of(hotspot_by_burden(scored), F.struct("unit", "category"))
+        pick = scalar_of(hot, F.struct("unit", "category"))
         return status.select(
-            *BRIEF_COLUMNS[:-2], hot["unit"].alias("hotspot_unit"), hot["category"].alias("hotspot_category")
+            *BRIEF_COLUMNS[:-2], pick["unit"].alias("hotspot_unit"), pick["category"].alias("hotspot_category")
         )
-    keys = list(dict.fromkeys([*by, "unit", "category"]))
-    pairs = (
-        scored.where(F.col("unit").isNotNull() & F.col("category").isNotNull())
-        .groupBy(*keys)
-        .agg(F.coalesce(F.sum("weighted_score"), F.lit(0)).cast("bigint").alias("total"))
-    )
-    hot = burden_pick(pairs, "total", by)
     joined = status.join(hot, by, "left")
     return joined.select(
         *by,

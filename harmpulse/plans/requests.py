@@ -3,7 +3,9 @@
 All requests are answered in one job. Requests are expanded to the calendar
 days of their period and joined with daily aggregates of their scope (one
 unit, or the whole hospital), so the work per request is one row per day with
-data, never a rescan of the reports. Each request has its own window w, which
+data, never a rescan of the reports. The burden hotspot of a period reads
+per-pair running totals at the period's two ends, so a whole-hospital request
+costs one row per (unit, category) pair, not one per report in its period. Each request has its own window w, which
 a fixed-offset ``lag`` or row frame cannot express; instead each request's
 days are numbered and carry a running sum of the daily weighted totals, so the
 centred trend at any row is a difference of two running sums divided by the
@@ -66,15 +68,60 @@ def _scope_days(scored: DataFrame) -> DataFrame:
     return per_unit.where(F.col("unit").isNotNull()).unionByName(hospital)
 
 
-def _scope_pairs(scored: DataFrame) -> DataFrame:
-    """Daily weight sums per (unit, category), keyed for a unit scope and for the hospital scope."""
+def _pair_running_totals(scored: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+    """Per (unit, category) and calendar day: running weight sum and running report count.
+
+    Every pair gets every calendar day of the data's span, so the total of
+    any period is the difference of two rows, read with an equality join.
+    Rows are keyed twice: by their unit (for single-unit requests) and with a
+    null scope (for whole-hospital requests).
+    """
     pairs = (
         scored.where(F.col("unit").isNotNull() & F.col("category").isNotNull())
         .groupBy("unit", "category", "day")
-        .agg(F.coalesce(F.sum("weighted_score"), F.lit(0)).cast("bigint").alias("ws"))
+        .agg(F.coalesce(F.sum("weighted_score"), F.lit(0)).cast("bigint").alias("ws"), F.count(F.lit(1)).alias("reports"))
+    )
+    calendar = pairs.select("unit", "category").distinct().select(
+        "unit", "category", F.explode(F.sequence(first_day, last_day, F.expr("INTERVAL 1 DAY"))).alias("day")
+    )
+    running = Window.partitionBy("unit", "category").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    dense = calendar.join(pairs, ["unit", "category", "day"], "left").select(
+        "unit",
+        "category",
+        "day",
+        F.sum(F.coalesce("ws", F.lit(0))).over(running).alias("cum_ws"),
+        F.sum(F.coalesce("reports", F.lit(0))).over(running).alias("cum_reports"),
     )
-    return pairs.withColumn("scope_unit", F.col("unit")).unionByName(
-        pairs.withColumn("scope_unit", F.lit(None).cast("string"))
+    return dense.withColumn("scope_unit", F.col("unit")).unionByName(
+        dense.withColumn("scope_unit", F.lit(None).cast("string"))
+    )
+
+
+def _period_burden(reqs: DataFrame, running: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+    """Per valid request and (unit, category) with reports in its period: the period's weight total."""
+    bounded = reqs.where("valid").select(
+        "request_id",
+        "scope_unit",
+        F.greatest(F.col("lo"), first_day).alias("lo"),
+        F.least(F.col("hi"), last_day).alias("hi"),
+    ).where(F.col("lo") <= F.col("hi"))
+    ends = bounded.select("request_id", "scope_unit", F.col("hi").alias("day"), F.lit(1).alias("sign"))
+    starts = bounded.where(F.col("lo") > first_day).select(
+        "request_id", "scope_unit", F.date_sub("lo", 1).alias("day"), F.lit(-1).alias("sign")
+    )
+    lookups = ends.unionByName(starts)
+    joined = lookups.join(
+        running,
+        lookups["scope_unit"].eqNullSafe(running["scope_unit"]) & (lookups["day"] == running["day"]),
+        "inner",
+    )
+    return (
+        joined.groupBy("request_id", "unit", "category")
+        .agg(
+            F.sum(F.col("sign") * F.col("cum_ws")).cast("bigint").alias("total"),
+            F.sum(F.col("sign") * F.col("cum_reports")).alias("reports"),
+        )
+        .where(F.col("reports") > 0)
     )
 
 
@@ -149,14 +196,7 @@ def request_briefs(scored: DataFrame, requests: DataFrame) -> DataFrame:
     ).select("request_id", "w", req_days["day"].alias("day"), "ws", "lvl_cnt")
     verdicts = _verdicts(series)
 
-    pairs = _scope_pairs(scored)
-    burden = (
-        req_days.join(
-            pairs, (req_days["scope_unit"].eqNullSafe(pairs["scope_unit"])) & (req_days["day"] == pairs["day"]), "inner"
-        )
-        .groupBy("request_id", "unit", "category")
-        .agg(F.sum("ws").cast("bigint").alias("total"))
-    )
+    burden = _period_burden(reqs, _pair_running_totals(scored, first_day, last_day), first_day, last_day)
     hot = burden_pick(burden, "total", ["request_id"])
 
     joined = reqs.select("request_id", "valid", "k").join(verdicts, "request_id", "left").join(

@@ -525,15 +525,12 @@ def hotspot_by_raw_acceleration(spark: SparkSession, tables_dir: str, w: int = 7
 
 def latest_category_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each unit's category scores on the data's latest day."""
-    scored = scored_incidents(spark, tables_dir)
-    return H.latest_category_breakdown(A.unit_category_daily_rpn(scored), H.latest_day(scored))
+    return R.breakdown_on_latest_day(scored_incidents(spark, tables_dir))
 
 
 def primary_driver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each unit's category with the most linear harm on the data's latest day."""
-    scored = scored_incidents(spark, tables_dir)
-    breakdown = H.latest_category_breakdown(A.unit_category_daily_rpn(scored), H.latest_day(scored))
-    return H.primary_driver(A.distinct_units(scored), breakdown)
+    return R.drivers_on_latest_day(scored_incidents(spark, tables_dir))
 
 
 def priority_drilldown(spark: SparkSession, tables_dir: str, w: int = 7) -> DataFrame:

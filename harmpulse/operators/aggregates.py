@@ -103,37 +103,44 @@ def distinct_units(scored: DataFrame) -> DataFrame:
 
 
 
-# The report families of the dashboard, as grouping sets over one scan of the reports.
-ROLLUP_SETS = {
-    "day": ["day"],
-    "pair": ["unit", "category"],
-    "unit_week": ["unit", "week_end"],
-    "category": ["category"],
-}
-ROLLUP_KEYS = ["day", "unit", "category", "week_end"]
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's shared checkpoint folder and read it from there.
 
-def harm_rollups(scored: DataFrame) -> DataFrame:
-    """Weight sums, level sums and level counts for every grouping set of ``ROLLUP_SETS`` in one pass.
+    Used for an aggregate that several branches of one report read: without
+    it, each branch rescans the reports, because column pruning makes the
+    branches' aggregates differ and Spark cannot reuse one shuffle for all.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        from harmpulse.sources.tables import work_folder
+
+        spark.sparkContext.setCheckpointDir(work_folder(spark, "checkpoints", "session"))
+    return df.checkpoint(eager=True)
+
+
+def grouped_sums(scored: DataFrame, sets: dict[str, list[str]]) -> DataFrame:
+    """Weight sums, level sums, level counts and report counts for several groupings in one pass.
 
-    Spark expands each report once per set and aggregates partially on the
-    map side, so the reports are scanned a single time; ``rollup`` names the
-    set of each output row. Keys a set does not group by are null; null keys
-    of the data stay as their own groups, and each reader drops those it must.
+    Spark expands each report once per grouping set and aggregates partially
+    on the map side, so the reports are scanned a single time; ``rollup``
+    names the set of each output row. Keys a set does not group by are null;
+    null keys of the data stay as their own groups, and each reader drops
+    those it must.
     """
-    rows = scored.withColumn("week_end", F.next_day(F.date_sub("day", 1), "SUN"))
-    sets = list(ROLLUP_SETS.values())
-    n = len(ROLLUP_KEYS)
-    ids = {name: sum(1 << (n - 1 - i) for i, c in enumerate(ROLLUP_KEYS) if c not in cols) for name, cols in ROLLUP_SETS.items()}
+    keys = list(dict.fromkeys(c for cols in sets.values() for c in cols))
+    n = len(keys)
+    ids = {name: sum(1 << (n - 1 - i) for i, c in enumerate(keys) if c not in cols) for name, cols in sets.items()}
     label = None
     for name, gid in ids.items():
         label = F.when(F.col("_gid") == gid, F.lit(name)) if label is None else label.when(F.col("_gid") == gid, F.lit(name))
     return (
-        rows.groupingSets([[F.col(c) for c in cols] for cols in sets], *ROLLUP_KEYS)
+        scored.groupingSets([[F.col(c) for c in cols] for cols in sets.values()], *keys)
         .agg(
             score_sum("weighted_score").alias("weighted_score"),
             score_sum("raw_level").alias("level_sum"),
             F.count("raw_level").alias("level_count"),
+            F.count(F.lit(1)).alias("reports"),
             F.grouping_id().alias("_gid"),
         )
         .withColumn("rollup", label)
@@ -141,17 +148,39 @@ def harm_rollups(scored: DataFrame) -> DataFrame:
     )
 
 
+def set_rows(sums: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """The rows of grouping set ``name`` of ``grouped_sums``, with its keys and measures."""
+    return sums.where(F.col("rollup") == name).select(*keys, "weighted_score", "level_sum", "level_count", "reports")
+
+
+def mean_level() -> Column:
+    """Mean linear level of a summed row; null when it has no valid grade."""
+    return F.col("level_sum") / F.when(F.col("level_count") > 0, F.col("level_count"))
+
+
+# The report families of the dashboard, as grouping sets over one scan of the reports.
+ROLLUP_SETS = {
+    "day": ["day"],
+    "pair": ["unit", "category"],
+    "unit_week": ["unit", "week_end"],
+    "category": ["category"],
+}
+ROLLUP_KEYS = ["day", "unit", "category", "week_end"]
+
+
+def harm_rollups(scored: DataFrame) -> DataFrame:
+    """The dashboard's grouping sets (``ROLLUP_SETS``) over one scan of the reports."""
+    rows = scored.withColumn("week_end", F.next_day(F.date_sub("day", 1), "SUN"))
+    return grouped_sums(rows, ROLLUP_SETS)
+
+
 def rollup_rows(rollups: DataFrame, name: str) -> DataFrame:
-    """The rows of one grouping set, with its keys and measures."""
-    return rollups.where(F.col("rollup") == name).select(
-        *ROLLUP_SETS[name], "weighted_score", "level_sum", "level_count"
-    )
+    """The rows of one dashboard grouping set, with its keys and measures."""
+    return set_rows(rollups, name, ROLLUP_SETS[name])
 
 
 def daily_totals_from_rollups(rollups: DataFrame) -> DataFrame:
     """daily_totals read from the day set of ``harm_rollups``."""
     return rollup_rows(rollups, "day").select(
-        "day",
-        F.col("weighted_score").cast("bigint").alias("weighted_score"),
-        (F.col("level_sum") / F.when(F.col("level_count") > 0, F.col("level_count"))).alias("raw_level"),
+        "day", F.col("weighted_score").cast("bigint").alias("weighted_score"), mean_level().alias("raw_level")
     )

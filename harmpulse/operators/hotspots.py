@@ -21,6 +21,12 @@ def scalar_of(df: DataFrame, column: str | Column) -> Column:
     return df.select(column).scalar()
 
 
+def span_of(df: DataFrame, day: str = "day") -> tuple[Column, Column]:
+    """First and last ``day`` of ``df`` from one scalar subquery (one job for both bounds)."""
+    bounds = scalar_of(df.agg(F.min(day).alias("lo"), F.max(day).alias("hi")), F.struct("lo", "hi"))
+    return bounds["lo"], bounds["hi"]
+
+
 def latest_day(df: DataFrame, day: str = "day") -> Column:
     """The greatest day of ``df``, as a scalar."""
     return scalar_of(df.agg(F.max(day)), F.col(f"max({day})"))

@@ -3,7 +3,8 @@
 The long form (one row per cell) is the primary output: it scales with the
 data and needs no column list on the driver. Dense grids are built by
 exploding a calendar sequence per unit between scalar bounds, then a left
-join of the sums onto that grid, so there is no cross join.
+join of the sums onto that grid, so there is no cross join. The sums are
+materialized once because the bounds, the unit list and the join all read them.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harmpulse.operators.aggregates import score_sum
-from harmpulse.operators.hotspots import scalar_of
+from harmpulse.operators.aggregates import materialize, score_sum
+from harmpulse.operators.hotspots import span_of
 
 
 def week_ending(day: str | Column) -> Column:
@@ -24,10 +25,9 @@ def week_ending(day: str | Column) -> Column:
 def daily_unit_pivot(scored: DataFrame, score: str = "weighted_score") -> DataFrame:
     """Long-form day x unit totals over the days with unit rows, missing cells 0."""
     rows = scored.where(F.col("unit").isNotNull())
-    sums = rows.groupBy("day", "unit").agg(score_sum(score).alias(score))
+    sums = materialize(rows.groupBy("day", "unit").agg(score_sum(score).alias(score)))
     days = sums.select("day").distinct()
-    first = scalar_of(sums.agg(F.min("day").alias("d")), "d")
-    last = scalar_of(sums.agg(F.max("day").alias("d")), "d")
+    first, last = span_of(sums)
     grid = (
         sums.select("unit").distinct()
         .select("unit", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 DAY"))).alias("day"))
@@ -46,8 +46,7 @@ def weekly_sums(scored: DataFrame, score: str = "weighted_score") -> DataFrame:
 
 def fill_weeks(sums: DataFrame) -> DataFrame:
     """Every unit x every Sunday between the first and last week of ``sums``; missing weeks 0."""
-    first = scalar_of(sums.agg(F.min("week_end").alias("w")), "w")
-    last = scalar_of(sums.agg(F.max("week_end").alias("w")), "w")
+    first, last = span_of(sums, "week_end")
     grid = sums.select("unit").distinct().select(
         "unit", F.explode(F.sequence(first, last, F.expr("INTERVAL 7 DAYS"))).alias("week_end")
     )
@@ -58,7 +57,7 @@ def fill_weeks(sums: DataFrame) -> DataFrame:
 
 def weekly_resample(scored: DataFrame, score: str = "weighted_score") -> DataFrame:
     """Per unit and week (labelled by its Sunday) the total ``score``; empty weeks inside the span are 0."""
-    return fill_weeks(weekly_sums(scored, score))
+    return fill_weeks(materialize(weekly_sums(scored, score)))
 
 
 def weekly_matrix(weekly: DataFrame, weeks: list) -> DataFrame:

@@ -20,7 +20,7 @@ from harmpulse.functions.classify import (
 )
 from harmpulse.functions.formatting import rounded_level
 from harmpulse.functions.scoring import harm_label
-from harmpulse.operators.aggregates import daily_totals
+from harmpulse.operators.aggregates import daily_totals, grouped_sums, materialize, mean_level, set_rows
 from harmpulse.operators.control import z_score
 from harmpulse.operators.filters import KINETIC_MEASURES
 from harmpulse.operators.hotspots import NOT_AVAILABLE, burden_pick, scalar_of
@@ -109,9 +109,22 @@ def burden_pairs(scored: DataFrame, by: list[str] = ()) -> DataFrame:
 
 
 def executive_dashboard(scored: DataFrame, w: int = 7, k: int = 2, by: list[str] = ()) -> DataFrame:
-    """Verdict, momentum, mean-harm label and burden hotspot per series (one row pooled)."""
+    """Verdict, momentum, mean-harm label and burden hotspot per series (one row pooled).
+
+    The daily series and the burden pairs come from one grouping-set pass
+    over the reports, stored once.
+    """
     by = list(by)
-    return brief_from_parts(control_series(scored, w, k, by), burden_pairs(scored, by), k, by)
+    day_keys = [*by, "day"]
+    pair_keys = list(dict.fromkeys([*by, "unit", "category"]))
+    sums = materialize(grouped_sums(scored, {"day": day_keys, "pair": pair_keys}))
+    daily = set_rows(sums, "day", day_keys)
+    for key in by:
+        daily = daily.where(F.col(key).isNotNull())
+    daily = daily.select(*day_keys, F.col("weighted_score").cast("bigint").alias("weighted_score"), mean_level().alias("raw_level"))
+    pairs = set_rows(sums, "pair", pair_keys).where(F.col("unit").isNotNull() & F.col("category").isNotNull())
+    pairs = pairs.select(*pair_keys, F.col("weighted_score").cast("bigint").alias("total"))
+    return brief_from_parts(control_series_from_daily(daily, w, k, by), pairs, k, by)
 
 
 def brief_from_parts(series: DataFrame, pairs: DataFrame, k: int = 2, by: list[str] = ()) -> DataFrame:

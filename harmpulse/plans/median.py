@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from harmpulse.functions.classify import acceleration_tier, tier_headline, trajectory_direction
-from harmpulse.operators.aggregates import kinetics_rollup, unit_daily_rpn
+from harmpulse.operators.aggregates import grouped_sums, kinetics_rollup, materialize, set_rows, unit_daily_rpn
 from harmpulse.operators.control import is_anomaly
 from harmpulse.operators.filters import drop_warmup, filter_period_timestamps, filter_scope
 from harmpulse.operators.hotspots import (
+    burden_pick,
     hotspot_by_acceleration,
     hotspot_by_burden,
     latest_snapshot,
@@ -98,12 +99,21 @@ def _latest_labels(prefix: str = "last") -> list:
     ]
 
 
+def _panel_and_linear_hotspot(kept: DataFrame, w: int):
+    """The median panel of ``kept`` and its linear burden hotspot (a struct scalar), from one stored pass."""
+    sums = materialize(grouped_sums(kept, {"unit_day": ["unit", "day"], "pair": ["unit", "category"]}))
+    daily = set_rows(sums, "unit_day", ["unit", "day"]).where(F.col("unit").isNotNull())
+    panel = panel_from_daily(daily.select("unit", "day", F.col("level_sum").cast("bigint").alias("total_rpn")), w)
+    pairs = set_rows(sums, "pair", ["unit", "category"]).where(F.col("unit").isNotNull() & F.col("category").isNotNull())
+    hot = burden_pick(pairs.select("unit", "category", F.col("level_sum").alias("total")), "total")
+    return panel, scalar_of(hot, F.struct("unit", "category"))
+
+
 def trend_brief(scored: DataFrame, start: dt.datetime, end: dt.datetime, w: int = 7) -> DataFrame:
     """Whole-hospital roll-up brief over a timestamp period, with the linear burden hotspot."""
-    kept = filter_period_timestamps(scored, start, end)
-    roll = kinetics_rollup(unit_kinetics(kept, w))
+    panel, hot = _panel_and_linear_hotspot(filter_period_timestamps(scored, start, end), w)
+    roll = kinetics_rollup(panel)
     last = roll.agg(F.max_by(F.struct("day", "total_rpn", "rpn_smooth", "acceleration"), "day").alias("last"))
-    hot = scalar_of(hotspot_by_burden(kept, "raw_level"), F.struct("unit", "category"))
     return last.where(F.col("last").isNotNull()).select(
         *_latest_labels(), hot["unit"].alias("hotspot_unit"), hot["category"].alias("hotspot_category")
     )
@@ -113,8 +123,7 @@ def anomaly_brief(
     scored: DataFrame, unit: str, start: dt.datetime, end: dt.datetime, w: int = 15
 ) -> DataFrame:
     """One unit's trend brief with the 2-sigma acceleration band of its view and an anomaly flag."""
-    kept = filter_scope(filter_period_timestamps(scored, start, end), unit)
-    view = unit_kinetics(kept, w)
+    view, hot = _panel_and_linear_hotspot(filter_scope(filter_period_timestamps(scored, start, end), unit), w)
     agg = view.agg(
         F.max_by(F.struct("day", "total_rpn", "rpn_smooth", "acceleration"), "day").alias("last"),
         F.avg("acceleration").alias("accel_mean"),
@@ -125,7 +134,6 @@ def anomaly_brief(
             "upper": F.col("accel_mean") + F.lit(2.0) * F.col("accel_std"),
         }
     )
-    hot = scalar_of(hotspot_by_burden(kept, "raw_level"), F.struct("unit", "category"))
     return agg.where(F.col("last").isNotNull()).select(
         *_latest_labels(),
         "accel_mean",

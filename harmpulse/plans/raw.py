@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harmpulse.functions.classify import short_tier, trajectory_direction
-from harmpulse.operators.aggregates import daily_linear, unit_category_daily_rpn, unit_daily_from_cube
+from harmpulse.operators.aggregates import (
+    daily_linear,
+    grouped_sums,
+    materialize,
+    set_rows,
+    unit_category_daily_rpn,
+    unit_daily_from_cube,
+)
 from harmpulse.operators.filters import drop_warmup
 from harmpulse.operators.hotspots import (
     NOT_AVAILABLE,
@@ -31,12 +38,38 @@ def unit_raw_kinetics(scored: DataFrame, w: int = 7) -> DataFrame:
     return kinematics(daily, "total_rpn", w, ["unit"]).select("unit", "day", "total_rpn", "velocity", "acceleration")
 
 
+def raw_sums(scored: DataFrame) -> DataFrame:
+    """The daily cube, the daily totals and the unit list from one scan, stored once."""
+    sets = {"cube": ["day", "unit", "category"], "day": ["day"], "unit": ["unit"]}
+    return materialize(grouped_sums(scored, sets))
+
+
+def cube_of(sums: DataFrame) -> DataFrame:
+    """The daily (unit, category) cube of linear totals from ``raw_sums``."""
+    cube = set_rows(sums, "cube", ["day", "unit", "category"])
+    return cube.where(F.col("unit").isNotNull() & F.col("category").isNotNull()).select(
+        "day", "unit", "category", F.col("level_sum").cast("bigint").alias("rpn")
+    )
+
+
+def data_date_of(sums: DataFrame) -> Column:
+    """The latest calendar day over all reports, from ``raw_sums``."""
+    return latest_day(set_rows(sums, "day", ["day"]))
+
+
+def units_of(sums: DataFrame) -> DataFrame:
+    """Every non-null unit of the reports, from ``raw_sums``."""
+    return set_rows(sums, "unit", ["unit"]).where(F.col("unit").isNotNull()).select("unit")
+
+
 def priority_drilldown(scored: DataFrame, w: int = 7) -> DataFrame:
     """Latest global acceleration, the raw hotspot unit with its score and primary category, and freshness."""
+    sums = raw_sums(scored)
+    daily = set_rows(sums, "day", ["day"]).select("day", F.col("level_sum").cast("bigint").alias("total_rpn"))
     glob = scalar_of(
-        last_row(global_raw_kinetics(scored, w), ["day", "total_rpn", "velocity", "acceleration"]), "last"
+        last_row(kinematics(daily, "total_rpn", w), ["day", "total_rpn", "velocity", "acceleration"]), "last"
     )
-    cube = unit_category_daily_rpn(scored)
+    cube = cube_of(sums)
     panel = kinematics(unit_daily_from_cube(cube), "total_rpn", w, ["unit"])
     hot = hotspot_by_raw_acceleration(panel)
     on_day = cube.join(F.broadcast(hot.select("unit", F.col("latest_date").alias("day"))), ["unit", "day"], "left_semi")
@@ -59,10 +92,11 @@ def priority_drilldown(scored: DataFrame, w: int = 7) -> DataFrame:
 
 def unit_diagnosis(scored: DataFrame, w: int = 7) -> DataFrame:
     """Every unit's latest raw figures after warm-up, tier, trajectory and primary category."""
-    cube = unit_category_daily_rpn(scored)
+    sums = raw_sums(scored)
+    cube = cube_of(sums)
     panel = drop_warmup(kinematics(unit_daily_from_cube(cube), "total_rpn", w, ["unit"]))
     last = last_row(panel, ["day", "total_rpn", "velocity", "acceleration"], ["unit"])
-    data_date = latest_day(scored)
+    data_date = data_date_of(sums)
     drivers = primary_driver(last.select("unit"), latest_category_breakdown(cube, data_date))
     a = F.col("last.acceleration")
     return last.join(drivers, "unit", "left").select(
@@ -77,3 +111,15 @@ def unit_diagnosis(scored: DataFrame, w: int = 7) -> DataFrame:
         data_date.alias("data_date"),
         "primary_driver",
     )
+
+
+def drivers_on_latest_day(scored: DataFrame) -> DataFrame:
+    """Every unit's primary category on the data's latest day ('N/A' without rows that day)."""
+    sums = raw_sums(scored)
+    return primary_driver(units_of(sums), latest_category_breakdown(cube_of(sums), data_date_of(sums)))
+
+
+def breakdown_on_latest_day(scored: DataFrame) -> DataFrame:
+    """The cube's rows on the data's latest day."""
+    sums = raw_sums(scored)
+    return latest_category_breakdown(cube_of(sums), data_date_of(sums))

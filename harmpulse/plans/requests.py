@@ -28,8 +28,9 @@ from harmpulse.functions.classify import (
     sigma_from_mode,
     tolerance_status,
 )
+from harmpulse.operators.aggregates import grouped_sums, materialize, set_rows
 from harmpulse.operators.control import z_score
-from harmpulse.operators.hotspots import NOT_AVAILABLE, burden_pick, scalar_of
+from harmpulse.operators.hotspots import NOT_AVAILABLE, burden_pick, span_of
 
 OUTPUT_COLUMNS = [
     "request_id", "latest_date", "weighted_score", "z_score", "status", "confidence",
@@ -55,20 +56,18 @@ def _request_days(reqs: DataFrame) -> DataFrame:
     return reqs.where("valid").select("request_id", "scope_unit", "w", "k", F.explode(days).alias("day"))
 
 
-def _scope_days(scored: DataFrame) -> DataFrame:
-    """Daily sums per unit (unit set) and for the whole hospital (unit null)."""
-    per_unit = scored.groupBy("unit", "day").agg(
-        F.coalesce(F.sum("weighted_score"), F.lit(0)).cast("bigint").alias("ws"),
-        F.sum("raw_level").alias("lvl_sum"),
-        F.count("raw_level").alias("lvl_cnt"),
+def _scope_days(unit_days: DataFrame) -> DataFrame:
+    """Daily sums per unit (unit set) and for the whole hospital (unit null), from (unit, day) sums."""
+    per_unit = unit_days.where(F.col("unit").isNotNull()).select(
+        "unit", "day", F.col("weighted_score").alias("ws"), F.col("level_count").alias("lvl_cnt")
     )
-    hospital = per_unit.groupBy("day").agg(
-        F.sum("ws").cast("bigint").alias("ws"), F.sum("lvl_sum").alias("lvl_sum"), F.sum("lvl_cnt").alias("lvl_cnt")
+    hospital = unit_days.groupBy("day").agg(
+        F.sum("weighted_score").cast("bigint").alias("ws"), F.sum("level_count").alias("lvl_cnt")
     ).withColumn("unit", F.lit(None).cast("string"))
-    return per_unit.where(F.col("unit").isNotNull()).unionByName(hospital)
+    return per_unit.unionByName(hospital)
 
 
-def _pair_running_totals(scored: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+def _pair_running_totals(pair_days: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
     """Per (unit, category) and calendar day: running weight sum and running report count.
 
     Every pair gets every calendar day of the data's span, so the total of
@@ -76,10 +75,8 @@ def _pair_running_totals(scored: DataFrame, first_day: Column, last_day: Column)
     Rows are keyed twice: by their unit (for single-unit requests) and with a
     null scope (for whole-hospital requests).
     """
-    pairs = (
-        scored.where(F.col("unit").isNotNull() & F.col("category").isNotNull())
-        .groupBy("unit", "category", "day")
-        .agg(F.coalesce(F.sum("weighted_score"), F.lit(0)).cast("bigint").alias("ws"), F.count(F.lit(1)).alias("reports"))
+    pairs = pair_days.where(F.col("unit").isNotNull() & F.col("category").isNotNull()).select(
+        "unit", "category", "day", F.col("weighted_score").alias("ws"), "reports"
     )
     calendar = pairs.select("unit", "category").distinct().select(
         "unit", "category", F.explode(F.sequence(first_day, last_day, F.expr("INTERVAL 1 DAY"))).alias("day")
@@ -185,18 +182,20 @@ def request_briefs(scored: DataFrame, requests: DataFrame) -> DataFrame:
     Requests with a null or non-positive window, or a mode that is not one of
     the three exact labels, get status 'INVALID REQUEST' and nulls elsewhere.
     """
-    first_day = scalar_of(scored.agg(F.min("day").alias("d")), "d")
-    last_day = scalar_of(scored.agg(F.max("day").alias("d")), "d")
+    sums = materialize(grouped_sums(scored, {"unit_day": ["unit", "day"], "pair_day": ["unit", "category", "day"]}))
+    unit_days = set_rows(sums, "unit_day", ["unit", "day"])
+    first_day, last_day = span_of(unit_days)
     reqs = _requests(requests, first_day, last_day)
     req_days = _request_days(reqs)
 
-    scope = _scope_days(scored)
+    scope = _scope_days(unit_days)
     series = req_days.join(
         scope, (req_days["scope_unit"].eqNullSafe(scope["unit"])) & (req_days["day"] == scope["day"]), "inner"
     ).select("request_id", "w", req_days["day"].alias("day"), "ws", "lvl_cnt")
     verdicts = _verdicts(series)
 
-    burden = _period_burden(reqs, _pair_running_totals(scored, first_day, last_day), first_day, last_day)
+    pair_days = set_rows(sums, "pair_day", ["unit", "category", "day"])
+    burden = _period_burden(reqs, _pair_running_totals(pair_days, first_day, last_day), first_day, last_day)
     hot = burden_pick(burden, "total", ["request_id"])
 
     joined = reqs.select("request_id", "valid", "k").join(verdicts, "request_id", "left").join(

@@ -22,8 +22,18 @@ def test_no_python_evaluation(spark, name):
 
 
 def test_period_filter_reaches_the_scan_and_narrative_is_pruned(spark):
-    text = plan(jobs.executive_brief(spark, data_dir("sf0.001")))
-    assert "PushedFilters: [IsNotNull(occurred_at), GreaterThanOrEqual(occurred_at" in text or "GreaterThanOrEqual(occurred_at" in text
+    import datetime as dt
+
+    from harmpulse.functions.scoring import with_scores
+    from harmpulse.operators.aggregates import grouped_sums
+    from harmpulse.operators.filters import filter_period_days, filter_scope
+    from harmpulse.sources.tables import read_incidents
+
+    rows = filter_scope(filter_period_days(read_incidents(spark, data_dir("sf0.001")), dt.date(2025, 1, 1), dt.date(2025, 12, 31)), "ICU")
+    feeding_the_brief = grouped_sums(with_scores(rows), {"day": ["day"], "pair": ["unit", "category"]})
+    text = plan(feeding_the_brief)
+    pushed = text[text.index("PushedFilters: ["):]
+    assert pushed.startswith("PushedFilters: [IsNotNull(occurred_at), IsNotNull(unit), GreaterThanOrEqual(occurred_at")
     assert "narrative" not in text
 
 

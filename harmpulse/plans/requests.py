@@ -1,6 +1,7 @@
 """Answer every stored brief request with its own scope, period, window and tolerance mode.
 
-All requests are answered in one job. Requests are expanded to the calendar
+All requests are answered in one job, and requests that repeat the same
+scope, period, window and mode share one computation. Requests are expanded to the calendar
 days of their period and joined with daily aggregates of their scope (one
 unit, or the whole hospital), so the work per request is one row per day with
 data, never a rescan of the reports. The burden hotspot of a period reads
@@ -50,10 +51,14 @@ def _requests(requests: DataFrame, first_day: Column, last_day: Column) -> DataF
     ).withColumn("valid", F.coalesce((F.col("w") >= 1) & F.col("k").isNotNull(), F.lit(False)))
 
 
-def _request_days(reqs: DataFrame) -> DataFrame:
-    """One row per valid request and calendar day of its period (none when start > end)."""
+def _parameter_days(reqs: DataFrame) -> DataFrame:
+    """One row per distinct valid parameter set and calendar day of its period (none when start > end).
+
+    Requests repeating the same scope, period, window and mode share one series.
+    """
     days = F.when(F.col("lo") <= F.col("hi"), F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY")))
-    return reqs.where("valid").select("request_id", "scope_unit", "w", "k", F.explode(days).alias("day"))
+    params = reqs.where("valid").select("param_key", "scope_unit", "w", "lo", "hi").distinct()
+    return params.select("param_key", "scope_unit", "w", F.explode(days).alias("day"))
 
 
 def _scope_days(unit_days: DataFrame) -> DataFrame:
@@ -95,16 +100,16 @@ def _pair_running_totals(pair_days: DataFrame, first_day: Column, last_day: Colu
 
 
 def _period_burden(reqs: DataFrame, running: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
-    """Per valid request and (unit, category) with reports in its period: the period's weight total."""
-    bounded = reqs.where("valid").select(
-        "request_id",
+    """Per distinct (scope, period) and (unit, category) with reports in it: the period's weight total."""
+    bounded = reqs.where("valid").select("period_key", "scope_unit", "lo", "hi").distinct().select(
+        "period_key",
         "scope_unit",
         F.greatest(F.col("lo"), first_day).alias("lo"),
         F.least(F.col("hi"), last_day).alias("hi"),
     ).where(F.col("lo") <= F.col("hi"))
-    ends = bounded.select("request_id", "scope_unit", F.col("hi").alias("day"), F.lit(1).alias("sign"))
+    ends = bounded.select("period_key", "scope_unit", F.col("hi").alias("day"), F.lit(1).alias("sign"))
     starts = bounded.where(F.col("lo") > first_day).select(
-        "request_id", "scope_unit", F.date_sub("lo", 1).alias("day"), F.lit(-1).alias("sign")
+        "period_key", "scope_unit", F.date_sub("lo", 1).alias("day"), F.lit(-1).alias("sign")
     )
     lookups = ends.unionByName(starts)
     joined = lookups.join(
@@ -113,7 +118,7 @@ def _period_burden(reqs: DataFrame, running: DataFrame, first_day: Column, last_
         "inner",
     )
     return (
-        joined.groupBy("request_id", "unit", "category")
+        joined.groupBy("period_key", "unit", "category")
         .agg(
             F.sum(F.col("sign") * F.col("cum_ws")).cast("bigint").alias("total"),
             F.sum(F.col("sign") * F.col("cum_reports")).alias("reports"),
@@ -124,8 +129,8 @@ def _period_burden(reqs: DataFrame, running: DataFrame, first_day: Column, last_
 
 def _verdicts(series: DataFrame) -> DataFrame:
     """Per request: the latest complete row, its centred-trend kinetics and the baseline."""
-    order = Window.partitionBy("request_id").orderBy("day")
-    whole = Window.partitionBy("request_id")
+    order = Window.partitionBy("param_key").orderBy("day")
+    whole = Window.partitionBy("param_key")
     w = F.col("w")
     numbered = series.withColumns(
         {
@@ -154,7 +159,7 @@ def _verdicts(series: DataFrame) -> DataFrame:
             F.coalesce(F.max(F.when(F.col("rn") == F.col(f"lo{m}") - 1, F.col("cs"))), F.lit(0)).alias(f"cs_lo{m}"),
             F.max(F.col(f"hi{m}") - F.col(f"lo{m}") + 1).alias(f"rows{m}"),
         ]
-    agg = numbered.groupBy("request_id").agg(
+    agg = numbered.groupBy("param_key").agg(
         F.max("L").alias("L"),
         F.max("w").cast("double").alias("wd"),
         F.max(F.when(F.col("rn") == F.col("L"), F.col("day"))).alias("latest_date"),
@@ -167,7 +172,7 @@ def _verdicts(series: DataFrame) -> DataFrame:
     v0 = (smooth[0] - smooth[1]) / F.col("wd")
     v1 = (smooth[1] - smooth[2]) / F.col("wd")
     return agg.select(
-        "request_id",
+        "param_key",
         "latest_date",
         "weighted_score",
         F.when(F.col("L").isNotNull(), (v0 - v1) / F.col("wd")).alias("acceleration"),
@@ -185,21 +190,28 @@ def request_briefs(scored: DataFrame, requests: DataFrame) -> DataFrame:
     sums = materialize(grouped_sums(scored, {"unit_day": ["unit", "day"], "pair_day": ["unit", "category", "day"]}))
     unit_days = set_rows(sums, "unit_day", ["unit", "day"])
     first_day, last_day = span_of(unit_days)
-    reqs = _requests(requests, first_day, last_day)
-    req_days = _request_days(reqs)
+    reqs = _requests(requests, first_day, last_day).withColumns(
+        {
+            "param_key": F.to_json(F.struct("scope_unit", "lo", "hi", "w", "k")),
+            "period_key": F.to_json(F.struct("scope_unit", "lo", "hi")),
+        }
+    )
+    param_days = _parameter_days(reqs)
 
     scope = _scope_days(unit_days)
-    series = req_days.join(
-        scope, (req_days["scope_unit"].eqNullSafe(scope["unit"])) & (req_days["day"] == scope["day"]), "inner"
-    ).select("request_id", "w", req_days["day"].alias("day"), "ws", "lvl_cnt")
+    series = param_days.join(
+        scope, (param_days["scope_unit"].eqNullSafe(scope["unit"])) & (param_days["day"] == scope["day"]), "inner"
+    ).select("param_key", "w", param_days["day"].alias("day"), "ws", "lvl_cnt")
     verdicts = _verdicts(series)
 
     pair_days = set_rows(sums, "pair_day", ["unit", "category", "day"])
     burden = _period_burden(reqs, _pair_running_totals(pair_days, first_day, last_day), first_day, last_day)
-    hot = burden_pick(burden, "total", ["request_id"])
+    hot = burden_pick(burden, "total", ["period_key"])
 
-    joined = reqs.select("request_id", "valid", "k").join(verdicts, "request_id", "left").join(
-        hot, "request_id", "left"
+    joined = (
+        reqs.select("request_id", "valid", "k", "param_key", "period_key")
+        .join(verdicts, "param_key", "left")
+        .join(hot, "period_key", "left")
     )
     no_data = F.col("latest_date").isNull()
     z = z_score("weighted_score", "mean_val", "std_val")

@@ -75,16 +75,19 @@ def _scope_days(unit_days: DataFrame) -> DataFrame:
 def _pair_running_totals(pair_days: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
     """Per (unit, category) and calendar day: running weight sum and running report count.
 
-    Every pair gets every calendar day of the data's span, so the total of
-    any period is the difference of two rows, read with an equality join.
+    Every pair gets every calendar day from its first report to the end of
+    the data's span, so the total of any period is the difference of two
+    rows, read with an equality join (a day before a pair's first report has
+    no row and counts as zero).
     Rows are keyed twice: by their unit (for single-unit requests) and with a
     null scope (for whole-hospital requests).
     """
     pairs = pair_days.where(F.col("unit").isNotNull() & F.col("category").isNotNull()).select(
         "unit", "category", "day", F.col("weighted_score").alias("ws"), "reports"
     )
-    calendar = pairs.select("unit", "category").distinct().select(
-        "unit", "category", F.explode(F.sequence(first_day, last_day, F.expr("INTERVAL 1 DAY"))).alias("day")
+    starts = pairs.groupBy("unit", "category").agg(F.min("day").alias("start"))
+    calendar = starts.select(
+        "unit", "category", F.explode(F.sequence("start", last_day, F.expr("INTERVAL 1 DAY"))).alias("day")
     )
     running = Window.partitionBy("unit", "category").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     dense = calendar.join(pairs, ["unit", "category", "day"], "left").select(
@@ -94,9 +97,7 @@ def _pair_running_totals(pair_days: DataFrame, first_day: Column, last_day: Colu
         F.sum(F.coalesce("ws", F.lit(0))).over(running).alias("cum_ws"),
         F.sum(F.coalesce("reports", F.lit(0))).over(running).alias("cum_reports"),
     )
-    return dense.withColumn("scope_unit", F.col("unit")).unionByName(
-        dense.withColumn("scope_unit", F.lit(None).cast("string"))
-    )
+    return dense.withColumn("scope_unit", F.explode(F.array(F.col("unit"), F.lit(None).cast("string"))))
 
 
 def _period_burden(reqs: DataFrame, running: DataFrame, first_day: Column, last_day: Column) -> DataFrame:

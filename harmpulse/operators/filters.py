@@ -12,6 +12,11 @@ from harmpulse.functions.scoring import occurrence_day
 KINETIC_MEASURES = ["weighted_score", "raw_level", "smooth", "velocity", "acceleration"]
 
 
+def _ntz(value: dt.datetime):
+    """A TIMESTAMP_NTZ literal, independent of any time zone setting."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def filter_period_days(df: DataFrame, start: dt.date | None, end: dt.date | None, ts: str = "occurred_at") -> DataFrame:
     """Rows whose calendar day of occurrence is in [start, end], at any time of day.
 
@@ -22,12 +27,12 @@ def filter_period_days(df: DataFrame, start: dt.date | None, end: dt.date | None
         return df
     lo = dt.datetime.combine(start, dt.time())
     hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
-    return df.where((F.col(ts) >= F.lit(lo).cast("timestamp_ntz")) & (F.col(ts) < F.lit(hi).cast("timestamp_ntz")))
+    return df.where((F.col(ts) >= _ntz(lo)) & (F.col(ts) < _ntz(hi)))
 
 
 def filter_period_timestamps(df: DataFrame, start: dt.datetime, end: dt.datetime, ts: str = "occurred_at") -> DataFrame:
     """Rows with start <= occurrence <= end compared as timestamps (midnight bounds exclude later times on the end day)."""
-    return df.where(F.col(ts).between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")))
+    return df.where(F.col(ts).between(_ntz(start), _ntz(end)))
 
 
 def filter_scope(df: DataFrame, unit: str | None) -> DataFrame:

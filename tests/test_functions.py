@@ -61,3 +61,25 @@ def test_anomaly_band_tests_only_the_upper_limit(spark):
     band = acceleration_band(fall).first()
     assert band.lower == pytest.approx(1.337722, abs=1e-6)
     assert fall.select(is_anomaly("acceleration", F.lit(band.upper)).alias("a")).where("a").count() == 0
+
+
+def test_period_filters_ignore_the_session_time_zone(spark):
+    import datetime as dt
+
+    from harmpulse.operators.filters import filter_period_days, filter_period_timestamps
+
+    # Made-up reports around the period bounds.
+    rows = [(1, "2024-01-01 00:00:00"), (2, "2024-06-30 00:00:00"), (3, "2024-06-30 13:00:00"), (4, "2023-12-31 23:59:59")]
+    df = spark.createDataFrame(rows, "incident_id bigint, occurred_at string").withColumn(
+        "occurred_at", F.col("occurred_at").cast("timestamp_ntz")
+    )
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            days = filter_period_days(df, dt.date(2024, 1, 1), dt.date(2024, 6, 30))
+            stamps = filter_period_timestamps(df, dt.datetime(2024, 1, 1), dt.datetime(2024, 6, 30))
+            assert sorted(r.incident_id for r in days.collect()) == [1, 2, 3]
+            assert sorted(r.incident_id for r in stamps.collect()) == [1, 2]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

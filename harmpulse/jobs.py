@@ -404,9 +404,10 @@ def number_labels(spark: SparkSession, tables_dir: str, w: int = 7) -> DataFrame
 
 def action_narrative(spark: SparkSession, tables_dir: str, w: int = 7, k: int = 2) -> DataFrame:
     """Title and recommendation text of the whole-hospital brief and of every unit's brief."""
-    scored = scored_incidents(spark, tables_dir)
-    hospital = D.executive_dashboard(scored, w, k).withColumn("scope", F.lit("Whole Hospital"))
-    units = D.executive_dashboard(scored, w, k, ["unit"]).withColumnRenamed("unit", "scope")
+    sets = {"day": ["day"], "unit_day": ["unit", "day"], "pair": ["unit", "category"]}
+    sums = A.materialize(A.grouped_sums(scored_incidents(spark, tables_dir), sets))
+    hospital = D.brief_from_sums(sums, w, k).withColumn("scope", F.lit("Whole Hospital"))
+    units = D.brief_from_sums(sums, w, k, ["unit"], day_set="unit_day").withColumnRenamed("unit", "scope")
     briefs = hospital.unionByName(units)
     title = F.concat(F.col("scope"), F.lit(" Risk Intelligence"))
     recommendation = F.format_string(
@@ -520,7 +521,8 @@ def anomaly_brief(
 
 def hotspot_by_raw_acceleration(spark: SparkSession, tables_dir: str, w: int = 7) -> DataFrame:
     """The unit with the largest raw acceleration on the raw panel's latest day."""
-    return H.hotspot_by_raw_acceleration(R.unit_raw_kinetics(scored_incidents(spark, tables_dir), w))
+    cube = R.cube_of(R.raw_sums(scored_incidents(spark, tables_dir)))
+    return H.hotspot_by_raw_acceleration(R.kinematics(A.unit_daily_from_cube(cube), "total_rpn", w, ["unit"]))
 
 
 def latest_category_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:

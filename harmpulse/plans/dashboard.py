@@ -118,11 +118,19 @@ def executive_dashboard(scored: DataFrame, w: int = 7, k: int = 2, by: list[str]
     day_keys = [*by, "day"]
     pair_keys = list(dict.fromkeys([*by, "unit", "category"]))
     sums = materialize(grouped_sums(scored, {"day": day_keys, "pair": pair_keys}))
-    daily = set_rows(sums, "day", day_keys)
+    return brief_from_sums(sums, w, k, by)
+
+
+def brief_from_sums(sums: DataFrame, w: int, k: int, by: list[str] = (), day_set: str = "day", pair_set: str = "pair") -> DataFrame:
+    """The brief from stored grouping-set sums holding a (by..., day) set and a (by..., unit, category) set."""
+    by = list(by)
+    day_keys = [*by, "day"]
+    pair_keys = list(dict.fromkeys([*by, "unit", "category"]))
+    daily = set_rows(sums, day_set, day_keys)
     for key in by:
         daily = daily.where(F.col(key).isNotNull())
     daily = daily.select(*day_keys, F.col("weighted_score").cast("bigint").alias("weighted_score"), mean_level().alias("raw_level"))
-    pairs = set_rows(sums, "pair", pair_keys).where(F.col("unit").isNotNull() & F.col("category").isNotNull())
+    pairs = set_rows(sums, pair_set, pair_keys).where(F.col("unit").isNotNull() & F.col("category").isNotNull())
     pairs = pairs.select(*pair_keys, F.col("weighted_score").cast("bigint").alias("total"))
     return brief_from_parts(control_series_from_daily(daily, w, k, by), pairs, k, by)
 

@@ -98,16 +98,6 @@ def strategic_status(series: DataFrame, k: int = 2, by: list[str] = ()) -> DataF
     return _labelled(_verdict(series, k, by), k, by).select(*by, *STATUS_COLUMNS)
 
 
-def burden_pairs(scored: DataFrame, by: list[str] = ()) -> DataFrame:
-    """Total weight per series key, unit and category (both non-null)."""
-    keys = list(dict.fromkeys([*by, "unit", "category"]))
-    return (
-        scored.where(F.col("unit").isNotNull() & F.col("category").isNotNull())
-        .groupBy(*keys)
-        .agg(F.coalesce(F.sum("weighted_score"), F.lit(0)).cast("bigint").alias("total"))
-    )
-
-
 def executive_dashboard(scored: DataFrame, w: int = 7, k: int = 2, by: list[str] = ()) -> DataFrame:
     """Verdict, momentum, mean-harm label and burden hotspot per series (one row pooled).
 

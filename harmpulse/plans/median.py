@@ -15,7 +15,6 @@ from harmpulse.operators.filters import drop_warmup, filter_period_timestamps, f
 from harmpulse.operators.hotspots import (
     burden_pick,
     hotspot_by_acceleration,
-    hotspot_by_burden,
     latest_snapshot,
     rows_of_series,
     scalar_of,

@@ -78,15 +78,18 @@ def _pair_running_totals(pair_days: DataFrame, first_day: Column, last_day: Colu
     Every pair gets every calendar day from its first report to the end of
     the data's span, so the total of any period is the difference of two
     rows, read with an equality join (a day before a pair's first report has
-    no row and counts as zero).
+    no row and counts as zero). Rows are keyed twice: by their unit (for
+    single-unit requests) and with a null scope (for whole-hospital requests).
     """
     pairs = pair_days.where(F.col("unit").isNotNull() & F.col("category").isNotNull()).select(
         "unit", "category", "day", F.col("weighted_score").alias("ws"), "reports"
     )
     starts = pairs.groupBy("unit", "category").agg(F.min("day").alias("start"))
+    # The explode multiplies each pair by up to a calendar of days; shuffling after it lets the
+    # window's partitions be sized on the exploded rows, not on the short pair list.
     calendar = starts.select(
         "unit", "category", F.explode(F.sequence("start", last_day, F.expr("INTERVAL 1 DAY"))).alias("day")
-    )
+    ).repartition("unit", "category")
     running = Window.partitionBy("unit", "category").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     dense = calendar.join(pairs, ["unit", "category", "day"], "left").select(
         "unit",
@@ -95,7 +98,7 @@ def _pair_running_totals(pair_days: DataFrame, first_day: Column, last_day: Colu
         F.sum(F.coalesce("ws", F.lit(0))).over(running).alias("cum_ws"),
         F.sum(F.coalesce("reports", F.lit(0))).over(running).alias("cum_reports"),
     )
-    return dense
+    return dense.withColumn("scope_unit", F.explode(F.array(F.col("unit"), F.lit(None).cast("string"))))
 
 
 def _period_burden(reqs: DataFrame, running: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
@@ -111,13 +114,10 @@ def _period_burden(reqs: DataFrame, running: DataFrame, first_day: Column, last_
         "period_key", "scope_unit", F.date_sub("lo", 1).alias("day"), F.lit(-1).alias("sign")
     )
     lookups = ends.unionByName(starts)
-    # A whole-hospital period reads every pair on its end days; a unit's period only that unit's pairs.
-    hospital = lookups.where(F.col("scope_unit").isNull()).join(running, "day")
-    single = lookups.where(F.col("scope_unit").isNotNull()).join(
-        running.withColumnRenamed("unit", "scope_unit"), ["scope_unit", "day"]
-    ).withColumnRenamed("scope_unit", "unit")
-    joined = hospital.select("period_key", "unit", "category", "sign", "cum_ws", "cum_reports").unionByName(
-        single.select("period_key", "unit", "category", "sign", "cum_ws", "cum_reports")
+    joined = lookups.join(
+        running,
+        lookups["scope_unit"].eqNullSafe(running["scope_unit"]) & (lookups["day"] == running["day"]),
+        "inner",
     )
     return (
         joined.groupBy("period_key", "unit", "category")

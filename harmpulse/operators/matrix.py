@@ -4,7 +4,9 @@ The long form (one row per cell) is the primary output: it scales with the
 data and needs no column list on the driver. Dense grids are built by
 exploding a calendar sequence per unit between scalar bounds, then a left
 join of the sums onto that grid, so there is no cross join. The sums are
-materialized once because the bounds, the unit list and the join all read them.
+materialized once because the bounds, the unit list and the join all read them,
+and each exploded grid is shuffled on the join keys right away, so its
+partitions are sized on the grid and not on the short unit list it came from.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ def daily_unit_pivot(scored: DataFrame, score: str = "weighted_score") -> DataFr
     grid = (
         sums.select("unit").distinct()
         .select("unit", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 DAY"))).alias("day"))
+        .repartition("day", "unit")
         .join(days, "day", "left_semi")
     )
     return grid.join(sums, ["day", "unit"], "left").select(
@@ -47,8 +50,11 @@ def weekly_sums(scored: DataFrame, score: str = "weighted_score") -> DataFrame:
 def fill_weeks(sums: DataFrame) -> DataFrame:
     """Every unit x every Sunday between the first and last week of ``sums``; missing weeks 0."""
     first, last = span_of(sums, "week_end")
-    grid = sums.select("unit").distinct().select(
-        "unit", F.explode(F.sequence(first, last, F.expr("INTERVAL 7 DAYS"))).alias("week_end")
+    grid = (
+        sums.select("unit")
+        .distinct()
+        .select("unit", F.explode(F.sequence(first, last, F.expr("INTERVAL 7 DAYS"))).alias("week_end"))
+        .repartition("unit", "week_end")
     )
     return grid.join(sums, ["unit", "week_end"], "left").select(
         "unit", "week_end", F.coalesce(F.col("score"), F.lit(0)).cast("bigint").alias("score")

@@ -33,6 +33,7 @@ from harmpulse.operators.positions import with_position
 from harmpulse.plans import dashboard as D
 from harmpulse.plans import median as MD
 from harmpulse.plans import raw as R
+from harmpulse.plans import quality as Q
 from harmpulse.plans import requests as RQ
 from harmpulse.sources.csv_lines import ingest_incident_lines
 from harmpulse import streaming as ST
@@ -621,3 +622,21 @@ def stream_hotspot_watch(spark: SparkSession, tables_dir: str, w: int = 7) -> Da
     """Stream the reports, refreshing the fastest-accelerating unit after each batch."""
     f = _stream_folders(spark, "stream_hotspot_watch", tables_dir)
     return ST.run_hotspot_watch_stream(spark, tables_dir, f["table_dir"], f["history_dir"], f["checkpoint_dir"], w)
+
+
+# ---- data quality --------------------------------------------------------------------------
+
+
+def deduplicated_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily weighted totals with resubmitted copies counted once."""
+    return Q.deduplicated_daily_totals(scored_incidents(spark, tables_dir))
+
+
+def unit_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit names that differ only by case or edge spaces, with their report counts."""
+    return Q.unit_name_variants(read_incidents(spark, tables_dir))
+
+
+def reporting_lag_by_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late each unit's reports arrive after the event."""
+    return Q.reporting_lag_by_unit(read_incidents(spark, tables_dir))

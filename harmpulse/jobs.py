@@ -637,6 +637,11 @@ def unit_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.unit_name_variants(read_incidents(spark, tables_dir))
 
 
+def category_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories that differ only by case, no-break or edge spaces, with their report counts."""
+    return Q.category_name_variants(read_incidents(spark, tables_dir))
+
+
 def reporting_lag_by_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late each unit's reports arrive after the event."""
     return Q.reporting_lag_by_unit(read_incidents(spark, tables_dir))

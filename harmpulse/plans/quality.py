@@ -22,20 +22,32 @@ def deduplicated_daily_totals(scored: DataFrame) -> DataFrame:
     return daily_totals(scored.dropDuplicates(["incident_id"]))
 
 
-def unit_name_variants(incidents: DataFrame) -> DataFrame:
-    """Unit names that differ from another unit name only by letter case or leading/trailing spaces.
+def name_variants(incidents: DataFrame, column: str) -> DataFrame:
+    """Values of ``column`` that differ from another value only by letter case, no-break spaces
+    (U+00A0) or leading/trailing spaces.
 
-    One row per such name: unit_key (lower case, edge spaces removed), unit as
-    stored, and its report count.
+    One row per such value: ``<column>_key`` (lower case, no-break spaces as
+    spaces, edge spaces removed), the value as stored, and its report count.
     """
-    units = (
-        incidents.where(F.col("unit").isNotNull())
-        .groupBy("unit")
+    key = F.lower(F.regexp_replace(F.regexp_replace(F.col(column), "\u00a0", " "), "^ +| +$", ""))
+    values = (
+        incidents.where(F.col(column).isNotNull())
+        .groupBy(column)
         .agg(F.count(F.lit(1)).alias("reports"))
-        .withColumn("unit_key", F.lower(F.regexp_replace("unit", "^ +| +$", "")))
+        .withColumn(f"{column}_key", key)
     )
-    spelled = units.withColumn("spellings", F.count(F.lit(1)).over(Window.partitionBy("unit_key")))
-    return spelled.where(F.col("spellings") > 1).select("unit_key", "unit", "reports")
+    spelled = values.withColumn("spellings", F.count(F.lit(1)).over(Window.partitionBy(f"{column}_key")))
+    return spelled.where(F.col("spellings") > 1).select(f"{column}_key", column, "reports")
+
+
+def unit_name_variants(incidents: DataFrame) -> DataFrame:
+    """Unit names that differ only by case or spaces: unit_key, unit, reports."""
+    return name_variants(incidents, "unit")
+
+
+def category_name_variants(incidents: DataFrame) -> DataFrame:
+    """Categories that differ only by case or spaces: category_key, category, reports."""
+    return name_variants(incidents, "category")
 
 
 def reporting_lag_by_unit(incidents: DataFrame) -> DataFrame:

@@ -596,7 +596,8 @@ def csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stream_folders(spark: SparkSession, job: str, tables_dir: str) -> dict[str, str]:
-    root = work_folder(spark, job, tables_dir)
+    # The layout version keeps a checkpoint from being resumed by code that keeps different state.
+    root = work_folder(spark, f"{job}-{ST.STATE_LAYOUT}", tables_dir)
     return {"table_dir": f"{root}/table", "checkpoint_dir": f"{root}/checkpoint", "history_dir": f"{root}/history"}
 
 

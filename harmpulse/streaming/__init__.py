@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep daily harm tables and verdicts current as reports arrive."""
 
 from harmpulse.streaming.jobs import (
+    STATE_LAYOUT,
     incident_stream,
     run_control_status_stream,
     run_daily_totals_stream,
@@ -10,6 +11,7 @@ from harmpulse.streaming.jobs import (
 from harmpulse.streaming.upsert import read_current, store_changes
 
 __all__ = [
+    "STATE_LAYOUT",
     "incident_stream",
     "read_current",
     "run_control_status_stream",

@@ -24,6 +24,9 @@ from harmpulse.plans.median import hotspot_brief, panel_from_daily
 from harmpulse.sources.tables import INCIDENT_SCHEMA
 from harmpulse.streaming.upsert import read_current, store_changes
 
+# Version of the state kept by these streams; change it whenever the aggregations change.
+STATE_LAYOUT = "state1"
+
 DAILY_STATE = T.StructType(
     [
         T.StructField("day", T.DateType()),

@@ -54,7 +54,8 @@ def incident_stream(spark: SparkSession, landing_dir: str, pattern: str = "incid
     )
 
 
-def _daily_sums(stream: DataFrame) -> DataFrame:
+def daily_sums(stream: DataFrame) -> DataFrame:
+    """Running weight sum, level sum and level count per day of a report stream."""
     return with_scores(stream).groupBy("day").agg(
         F.sum("weighted_score").cast("bigint").alias("weight_sum"),
         F.sum("raw_level").cast("bigint").alias("level_sum"),
@@ -62,7 +63,8 @@ def _daily_sums(stream: DataFrame) -> DataFrame:
     )
 
 
-def _unit_sums(stream: DataFrame) -> DataFrame:
+def unit_sums(stream: DataFrame) -> DataFrame:
+    """Running level sum per day and unit of a report stream."""
     return (
         with_scores(stream)
         .where(F.col("unit").isNotNull())
@@ -105,7 +107,7 @@ def run_daily_totals_stream(spark: SparkSession, landing_dir: str, table_dir: st
     def on_batch(changed: DataFrame, batch_id: int) -> None:
         store_changes(changed, batch_id, table_dir)
 
-    _run(_daily_sums(incident_stream(spark, landing_dir, **source)), on_batch, checkpoint_dir, "daily_totals")
+    _run(daily_sums(incident_stream(spark, landing_dir, **source)), on_batch, checkpoint_dir, "daily_totals")
     return current_daily_totals(spark, table_dir)
 
 
@@ -115,7 +117,7 @@ def run_unit_daily_stream(spark: SparkSession, landing_dir: str, table_dir: str,
     def on_batch(changed: DataFrame, batch_id: int) -> None:
         store_changes(changed, batch_id, table_dir)
 
-    _run(_unit_sums(incident_stream(spark, landing_dir, **source)), on_batch, checkpoint_dir, "unit_daily_rpn")
+    _run(unit_sums(incident_stream(spark, landing_dir, **source)), on_batch, checkpoint_dir, "unit_daily_rpn")
     return current_unit_daily(spark, table_dir)
 
 
@@ -137,7 +139,7 @@ def run_control_status_stream(
         store_changes(changed, batch_id, table_dir)
         _append_history(verdict(), batch_id, history_dir)
 
-    _run(_daily_sums(incident_stream(spark, landing_dir, **source)), on_batch, checkpoint_dir, "control_status")
+    _run(daily_sums(incident_stream(spark, landing_dir, **source)), on_batch, checkpoint_dir, "control_status")
     return verdict()
 
 
@@ -154,5 +156,5 @@ def run_hotspot_watch_stream(
         store_changes(changed, batch_id, table_dir)
         _append_history(pick(), batch_id, history_dir)
 
-    _run(_unit_sums(incident_stream(spark, landing_dir, **source)), on_batch, checkpoint_dir, "hotspot_watch")
+    _run(unit_sums(incident_stream(spark, landing_dir, **source)), on_batch, checkpoint_dir, "hotspot_watch")
     return pick()

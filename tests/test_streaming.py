@@ -89,3 +89,33 @@ def test_hotspot_watch_final_pick_equals_batch(spark, folders):
     scored = with_scores(read_incidents(spark, data_dir("sf0.001")))
     batch = MD.hotspot_brief(MD.unit_kinetics(scored, 7))
     assert normalized(final.collect()) == normalized(batch.collect())
+
+
+def test_batch_failing_after_its_write_is_replayed_without_double_counting(spark, folders):
+    from harmpulse.streaming.jobs import daily_sums
+    from harmpulse.streaming.upsert import store_changes
+
+    landing, files = landing_copy("sf0.001", 4)
+    arrive(landing, files)
+    failed = []
+
+    def store_then_fail(changed, batch_id):
+        store_changes(changed, batch_id, folders["table_dir"])
+        if batch_id == 2 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("stopped after the write, before the commit")
+
+    query = (
+        daily_sums(ST.incident_stream(spark, landing))
+        .writeStream.outputMode("update")
+        .foreachBatch(store_then_fail)
+        .option("checkpointLocation", folders["checkpoint_dir"])
+        .trigger(availableNow=True)
+        .start()
+    )
+    with pytest.raises(Exception):
+        query.awaitTermination()
+    assert failed == [2]
+    final = ST.run_daily_totals_stream(spark, landing, folders["table_dir"], folders["checkpoint_dir"])
+    batch = A.daily_totals(with_scores(read_incidents(spark, data_dir("sf0.001"))))
+    assert normalized(final.collect()) == normalized(batch.collect())

@@ -22,11 +22,14 @@ from harmpulse.functions.scoring import with_scores
 from harmpulse.plans.dashboard import control_series_from_daily, strategic_status
 from harmpulse.plans.median import hotspot_brief, panel_from_daily
 from harmpulse.sources.tables import INCIDENT_SCHEMA
-from harmpulse.streaming.upsert import read_current, store_changes
+from harmpulse.streaming.upsert import compact, read_current, store_changes
 
 # Version of the state kept by these streams; change it whenever the aggregations change.
 STATE_LAYOUT = "state1"
 
+# Batches between snapshots of a stored table.
+COMPACT_EVERY = 20
+
 DAILY_STATE = T.StructType(
     [
         T.StructField("day", T.DateType()),
@@ -89,6 +92,12 @@ def current_unit_daily(spark: SparkSession, table_dir: str) -> DataFrame:
     return state.select("day", "unit", F.coalesce(F.col("level_sum"), F.lit(0)).cast("bigint").alias("total_rpn"))
 
 
+def _store(spark: SparkSession, changed: DataFrame, batch_id: int, table_dir: str, schema, keys, every: int) -> None:
+    store_changes(changed, batch_id, table_dir)
+    if every and (batch_id + 1) % every == 0:
+        compact(spark, table_dir, schema, keys, batch_id)
+
+
 def _run(sums: DataFrame, on_batch, checkpoint_dir: str, name: str) -> None:
     query = (
         sums.writeStream.outputMode("update")
@@ -101,21 +110,25 @@ def _run(sums: DataFrame, on_batch, checkpoint_dir: str, name: str) -> None:
     query.awaitTermination()
 
 
-def run_daily_totals_stream(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, **source) -> DataFrame:
+def run_daily_totals_stream(
+    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, compact_every: int = COMPACT_EVERY, **source
+) -> DataFrame:
     """Keep the stored whole-hospital daily totals current; returns the stored table."""
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
-        store_changes(changed, batch_id, table_dir)
+        _store(spark, changed, batch_id, table_dir, DAILY_STATE, ["day"], compact_every)
 
     _run(daily_sums(incident_stream(spark, landing_dir, **source)), on_batch, checkpoint_dir, "daily_totals")
     return current_daily_totals(spark, table_dir)
 
 
-def run_unit_daily_stream(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, **source) -> DataFrame:
+def run_unit_daily_stream(
+    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, compact_every: int = COMPACT_EVERY, **source
+) -> DataFrame:
     """Keep the stored per-unit daily linear totals current; returns the stored table."""
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
-        store_changes(changed, batch_id, table_dir)
+        _store(spark, changed, batch_id, table_dir, UNIT_STATE, ["day", "unit"], compact_every)
 
     _run(unit_sums(incident_stream(spark, landing_dir, **source)), on_batch, checkpoint_dir, "unit_daily_rpn")
     return current_unit_daily(spark, table_dir)
@@ -128,7 +141,7 @@ def _append_history(result: DataFrame, batch_id: int, history_dir: str) -> None:
 
 def run_control_status_stream(
     spark: SparkSession, landing_dir: str, table_dir: str, history_dir: str, checkpoint_dir: str,
-    w: int = 7, k: int = 2, **source,
+    w: int = 7, k: int = 2, compact_every: int = COMPACT_EVERY, **source,
 ) -> DataFrame:
     """Refresh the whole-hospital verdict after every batch; returns the final verdict."""
 
@@ -136,7 +149,7 @@ def run_control_status_stream(
         return strategic_status(control_series_from_daily(current_daily_totals(spark, table_dir), w, k), k)
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
-        store_changes(changed, batch_id, table_dir)
+        _store(spark, changed, batch_id, table_dir, DAILY_STATE, ["day"], compact_every)
         _append_history(verdict(), batch_id, history_dir)
 
     _run(daily_sums(incident_stream(spark, landing_dir, **source)), on_batch, checkpoint_dir, "control_status")
@@ -145,7 +158,7 @@ def run_control_status_stream(
 
 def run_hotspot_watch_stream(
     spark: SparkSession, landing_dir: str, table_dir: str, history_dir: str, checkpoint_dir: str,
-    w: int = 7, **source,
+    w: int = 7, compact_every: int = COMPACT_EVERY, **source,
 ) -> DataFrame:
     """Refresh the fastest-accelerating unit after every batch; returns the final pick."""
 
@@ -153,7 +166,7 @@ def run_hotspot_watch_stream(
         return hotspot_brief(panel_from_daily(current_unit_daily(spark, table_dir).select("unit", "day", "total_rpn"), w))
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
-        store_changes(changed, batch_id, table_dir)
+        _store(spark, changed, batch_id, table_dir, UNIT_STATE, ["day", "unit"], compact_every)
         _append_history(pick(), batch_id, history_dir)
 
     _run(unit_sums(incident_stream(spark, landing_dir, **source)), on_batch, checkpoint_dir, "hotspot_watch")

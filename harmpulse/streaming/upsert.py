@@ -6,6 +6,11 @@ folder, ``batch_id=N``, written in overwrite mode: a batch replayed after a
 failure rewrites the same folder with the same rows, so nothing is lost or
 counted twice. The current table is, for every key, its row from the newest
 batch that touched it.
+
+Every few batches the current table is also written whole as a snapshot,
+``_snapshots/upto=N`` (hidden from readers of the batch folders). Readers
+take the newest complete snapshot and only the batch folders after it, so a
+long-running stream does not re-read its whole history on every refresh.
 """
 
 from __future__ import annotations
@@ -15,12 +20,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+SNAPSHOTS = "_snapshots"
+
 
 def store_changes(changed: DataFrame, batch_id: int, table_dir: str) -> None:
     """Store one micro-batch's changed keys with their full values."""
     changed.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch_id={batch_id}")
 
 
+def newest_snapshot(spark: SparkSession, table_dir: str) -> int | None:
+    """Batch id covered by the newest completely written snapshot, if any."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/{SNAPSHOTS}")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return None
+    done = []
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(int(name[len("upto="):]))
+    return max(done) if done else None
+
+
 def read_current(spark: SparkSession, table_dir: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     """The current table: for every key its values from the newest batch that changed it."""
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
@@ -28,6 +50,18 @@ def read_current(spark: SparkSession, table_dir: str, schema: T.StructType, keys
         stored = spark.read.schema(full).parquet(table_dir)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    upto = newest_snapshot(spark, table_dir)
+    if upto is not None:
+        snapshot = spark.read.schema(schema).parquet(f"{table_dir.rstrip('/')}/{SNAPSHOTS}/upto={upto}")
+        stored = stored.where(F.col("batch_id") > upto).unionByName(
+            snapshot.withColumn("batch_id", F.lit(upto).cast("bigint"))
+        )
     values = [f.name for f in schema.fields if f.name not in keys]
     newest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def compact(spark: SparkSession, table_dir: str, schema: T.StructType, keys: list[str], batch_id: int) -> None:
+    """Write the current table as the snapshot of everything up to ``batch_id`` (idempotent)."""
+    current = read_current(spark, table_dir, schema, keys)
+    current.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/{SNAPSHOTS}/upto={batch_id}")

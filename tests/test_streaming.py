@@ -119,3 +119,15 @@ def test_batch_failing_after_its_write_is_replayed_without_double_counting(spark
     final = ST.run_daily_totals_stream(spark, landing, folders["table_dir"], folders["checkpoint_dir"])
     batch = A.daily_totals(with_scores(read_incidents(spark, data_dir("sf0.001"))))
     assert normalized(final.collect()) == normalized(batch.collect())
+
+
+def test_compacted_table_reads_the_same(spark, folders):
+    landing, files = landing_copy("odd", 7)
+    arrive(landing, files[:4])
+    ST.run_daily_totals_stream(spark, landing, folders["table_dir"], folders["checkpoint_dir"], compact_every=2)
+    arrive(landing, files[4:])
+    final = ST.run_daily_totals_stream(spark, landing, folders["table_dir"], folders["checkpoint_dir"], compact_every=2)
+    snapshots = sorted(os.listdir(os.path.join(folders["table_dir"], "_snapshots")))
+    assert snapshots == ["upto=1", "upto=3", "upto=5"]
+    batch = A.daily_totals(with_scores(read_incidents(spark, data_dir("odd"))))
+    assert normalized(final.collect()) == normalized(batch.collect())

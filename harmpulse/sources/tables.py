@@ -42,18 +42,35 @@ def read_brief_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "brief_requests"))
 
 
+# Marker file that identifies an output folder written by replace_table.
+OUTPUT_MARKER = "_HARMPULSE_OUTPUT"
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target, jvm
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path``, replacing what a previous run left there, and read it back.
+    """Write ``df`` to ``path``, replacing what an earlier run of this library left there, and read it back.
 
     Overwrite mode makes a rerun (or a restart after a stop) replace the
     folder instead of appending a second copy; reading back cuts the lineage,
-    so later steps start from the stored files.
+    so later steps start from the stored files. A folder that exists but was
+    not written here (it lacks the marker file) is never replaced.
     """
+    spark = df.sparkSession
+    fs, target, jvm = _hadoop_path(spark, path)
+    marker = jvm.org.apache.hadoop.fs.Path(target, OUTPUT_MARKER)
+    if fs.exists(target) and not fs.exists(marker):
+        raise ValueError(f"{path} exists and was not written by harmpulse; refusing to replace it")
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    fs.create(marker, True).close()
+    return spark.read.parquet(path)
 
 
 def work_folder(spark: SparkSession, job: str, source: str) -> str:
@@ -69,4 +86,4 @@ def work_folder(spark: SparkSession, job: str, source: str) -> str:
         root = tempfile.mkdtemp(prefix="harmpulse-")
         spark.sparkContext.setCheckpointDir(root)
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{root.rstrip('/')}/harmpulse/{job}-{tag}"
+    return f"{root.rstrip('/')}/harmpulse-outputs/{job}-{tag}"

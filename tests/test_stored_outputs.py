@@ -40,3 +40,23 @@ def test_scored_table_is_replaced(spark):
     n = jobs.load_scored_incidents(spark, tables).count()
     assert jobs.load_scored_incidents(spark, tables).count() == n
     assert jobs.load_scored_incidents(spark, tables).where(F.col("raw_level").isNull()).count() >= 0
+
+
+def test_a_foreign_folder_is_never_replaced(spark):
+    import os
+    import tempfile
+
+    import pytest
+
+    from harmpulse.sources.tables import replace_table
+
+    foreign = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # A made-up file standing for someone else's data.
+    with open(os.path.join(foreign, "keep.txt"), "w") as f:
+        f.write("not ours")
+    with pytest.raises(ValueError):
+        replace_table(spark.range(3), foreign)
+    assert os.path.exists(os.path.join(foreign, "keep.txt"))
+    ours = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "table")
+    assert replace_table(spark.range(3), ours).count() == 3
+    assert replace_table(spark.range(5), ours).count() == 5

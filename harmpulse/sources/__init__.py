@@ -9,11 +9,12 @@ from harmpulse.sources.tables import (
     table_path,
     work_folder,
 )
-from harmpulse.sources.csv_lines import MISSING_TOKENS, parse_incident_lines
+from harmpulse.sources.csv_lines import MISSING_TOKENS, ingest_incident_lines, parse_incident_lines
 
 __all__ = [
     "INCIDENT_SCHEMA",
     "MISSING_TOKENS",
+    "ingest_incident_lines",
     "parse_incident_lines",
     "read_brief_requests",
     "read_incident_csv",

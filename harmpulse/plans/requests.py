@@ -86,10 +86,12 @@ def _pair_running_totals(pair_days: DataFrame, first_day: Column, last_day: Colu
     )
     starts = pairs.groupBy("unit", "category").agg(F.min("day").alias("start"))
     # The explode multiplies each pair by up to a calendar of days; shuffling after it lets the
-    # window's partitions be sized on the exploded rows, not on the short pair list.
+    # window's partitions be sized on the exploded rows, not on the short pair list. A range
+    # shuffle is used because a hash shuffle on the keys the pair list already has is dropped
+    # as redundant, and it still keeps each pair in one partition for the window.
     calendar = starts.select(
         "unit", "category", F.explode(F.sequence("start", last_day, F.expr("INTERVAL 1 DAY"))).alias("day")
-    ).repartition("unit", "category")
+    ).repartitionByRange("unit", "category")
     running = Window.partitionBy("unit", "category").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     dense = calendar.join(pairs, ["unit", "category", "day"], "left").select(
         "unit",

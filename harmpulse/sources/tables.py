@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -73,17 +73,40 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return spark.read.parquet(path)
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder that the session names in ``spark.checkpoint.dir``.
+
+    Stored outputs and intermediate tables go there, where the driver and every
+    executor can read them. Without the setting there is no such place, so the
+    caller gets an error that names it.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise RuntimeError(
+            "this job stores intermediate tables: set spark.checkpoint.dir to a folder that the driver "
+            "and all executors share, e.g. SparkSession.builder.config('spark.checkpoint.dir', 'hdfs:///tmp/harmpulse')"
+        )
+    return root.rstrip("/")
+
+
+def store_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared root and read it back, which cuts its lineage.
+
+    The files outlive a lost executor. Every call takes a folder of its own, so
+    results held from an earlier call stay readable.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/harmpulse-tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def work_folder(spark: SparkSession, job: str, source: str) -> str:
     """Shared folder for a job's stored outputs and checkpoints.
 
     It lives under the cluster's ``spark.checkpoint.dir``. The name is stable
     for a given job and source, so a rerun replaces (batch jobs) or resumes
-    (streaming jobs) its own outputs. Only when the session names no
-    checkpoint folder, as in a local trial, a fresh local one is taken.
+    (streaming jobs) its own outputs.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="harmpulse-")
-        spark.sparkContext.setCheckpointDir(root)
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{root.rstrip('/')}/harmpulse-outputs/{job}-{tag}"
+    return f"{shared_root(spark)}/harmpulse-outputs/{job}-{tag}"

@@ -37,12 +37,13 @@ def running_sums(lengths: Column) -> Column:
     return F.flatten(F.transform(parts, part))
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str | Column) -> Column:
     """All leftmost, non-overlapping matches as ``array<struct<start, end, match>>``; null if there is none.
 
     The pattern must not match the empty string.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap))
     # The n-th match ends after n gaps and n matches.
     steps = F.zip_with(gaps, found, lambda gap, match: gap + F.coalesce(F.length(match), F.lit(0)))
@@ -52,7 +53,7 @@ def matches(text: Column, pattern: str) -> Column:
             found, running_sums(lengths), lambda match, end: F.struct((end - F.length(match)).alias("start"), end.alias("end"), match.alias("match"))
         ),
     )
-    return F.when(text.rlike(pattern), F.filter(spans, lambda s: s["match"].isNotNull()))
+    return F.when(F.rlike(text, pattern), F.filter(spans, lambda s: s["match"].isNotNull()))
 
 
 def of_kind(found: Column, kind: str, keep=None) -> Column:

@@ -56,10 +56,10 @@ def find_entities(docs: DataFrame, text_col: str = "text", keep: list[str] | Non
     """The columns named in ``keep`` (all but the text), ``base`` spans, and ``near``: the surroundings of each entity."""
     text = F.coalesce(F.col("_text"), F.lit(""))
     kept = [c for c in docs.columns if c != text_col] if keep is None else keep
-    formats = [("email", EMAIL, None), ("ip", IP, _is_ip), ("card", CARD, _is_card), ("phone", PHONE, lambda s: F.length(_digits(s)).between(9, 15))]
+    formats = [("email", EMAIL, "@", None), ("ip", IP, ".", _is_ip), ("card", CARD, "", _is_card), ("phone", PHONE, "+", lambda s: F.length(_digits(s)).between(9, 15))]
     found = docs.select(*kept, F.col(text_col).alias("_text"))
-    for kind, pattern, valid in formats:
-        found = found.withColumn(f"_{kind}", of_kind(matches(text, pattern), kind, valid))
+    for kind, pattern, needs, valid in formats:
+        found = found.withColumn(f"_{kind}", of_kind(matches(text, pattern, (needs,)), kind, valid))
     around = lambda s: F.struct(
         F.lower(text.substr(s["start"] + 1, s["end"] - s["start"])).alias("entity"),
         F.concat(

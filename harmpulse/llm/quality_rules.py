@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from harmpulse.llm.spans import settled
+
 #: White space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = " \t\n\x0b\f\r"
 SEPARATORS = r"[\x20\x09-\x0D]+"
@@ -38,6 +40,10 @@ RULES: dict[str, Column] = {
 }
 
 
+#: What the ledger holds beside the failure bits.
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_letters", "n_upper", "n_exclamations", "n_stutters", "n_repeat_words"]
+
+
 @dataclass(frozen=True)
 class Policy:
     """A named choice of rules; a document is rejected if it fails any of them."""
@@ -118,7 +124,8 @@ def rule_ledger(docs: DataFrame, text_col: str = "text", keep: list[str] | None
         .withColumn("n_repeat_words", _repeated_words(F.col("_windows"), F.col("n_words")).cast("bigint"))
     )
     bits = sum((F.when(failed, 1 << bit).otherwise(0) for bit, failed in enumerate(RULES.values())), F.lit(0)).cast("bigint")
-    return measured.withColumn("failure_bits", bits).drop("_text", "_words", "_lines", "_letters", "_windows")
+    ledger = settled(measured.drop("_text", "_words", "_lines", "_letters", "_windows"), MEASURES)
+    return ledger.withColumn("failure_bits", bits)
 
 
 def fails(policy: Policy) -> Column:

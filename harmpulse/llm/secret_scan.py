@@ -16,7 +16,7 @@ from harmpulse.llm.spans import as_text, in_text_order, matches, of_kind, once,
 from harmpulse.sources.tables import store_table
 
 KINDS = ["assign", "access", "hex", "random"]
-ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]+"""
+ASSIGN = r"""(?=[PSTApsta])(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]+"""
 ASSIGNED = r"""^(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)$"""
 #: Runs are as long as they can be, so the least length can stand in the pattern.
 ACCESS = r"AKIA[A-Z0-9]{14,}+"
@@ -43,8 +43,8 @@ def find_candidates(docs: DataFrame, text_col: str = "text", keep: list[str] | N
     none = F.array().cast("array<struct<start:int,end:int,match:string>>")
     found = (
         docs.select(*kept, F.col(text_col).alias("_text"))
-        .withColumn("_assign", F.filter(F.coalesce(matches(text, ASSIGN), none), lambda m: F.length(value(m["match"])) >= 12))
-        .withColumn("_access", F.coalesce(matches(text, ACCESS), none))
+        .withColumn("_assign", F.filter(F.coalesce(matches(text, ASSIGN, (":", "=")), none), lambda m: F.length(value(m["match"])) >= 12))
+        .withColumn("_access", F.coalesce(matches(text, ACCESS, ("AKIA",)), none))
         .withColumn("_hex", F.coalesce(matches(text, HEX), none))
         .withColumn("_long", F.coalesce(matches(text, CANDIDATE), none))
     )

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from harmpulse.llm.components import connected_components
 from harmpulse.sources.tables import store_table
@@ -58,9 +59,15 @@ def majority_bits(hashes: pa.Array) -> pa.Array:
     return pa.array(out)
 
 
-def fingerprint(text: Column, width: int = SHINGLE_WORDS) -> Column:
-    """The SimHash of a text; 0 for null texts and those without words."""
-    return F.arrow_udf(majority_bits, "bigint")(shingle_hashes(text, width))
+def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = SHINGLE_WORDS) -> DataFrame:
+    """Rows (id, fingerprint) with the SimHash of every text; 0 for null texts and those without words."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), majority_bits(batch.column(1))], names=[id_col, "fingerprint"])
+
+    schema = T.StructType([docs.schema[id_col], T.StructField("fingerprint", T.LongType())])
+    return docs.select(id_col, shingle_hashes(F.col(text_col), width).alias("hashes")).mapInArrow(summarise, schema)
 
 
 def _blocks(most_bits: int) -> list[int]:
@@ -152,7 +159,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Repeated rows come back as often as they occur, an empty table gives no
     rows, null ids never name a component unless all of it lack one.
     """
-    printed = store_table(docs.select(F.col(id_col), fingerprint(F.col(text_col), width).alias("fingerprint")), "fingerprints")
+    printed = store_table(fingerprints(docs, id_col, text_col, width), "fingerprints")
     codes = store_table(printed.groupBy(F.col("fingerprint").alias("code")).agg(F.min(id_col).alias("first")), "fingerprint-codes")
     links = store_table(close_fingerprints(codes.select("code"), most_bits), "fingerprint-links")
     roots = connected_components(links).withColumnRenamed("node", "code")

@@ -8,8 +8,10 @@ lengths add up to the places of the matches.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Lengths that are added up in one go; longer lists are taken in parts, so that the work stays near linear.
@@ -21,6 +23,16 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def settled(df: DataFrame, names: list[str]) -> DataFrame:
+    """``df`` with the named columns worked out once per row, whatever is filtered or selected afterwards.
+
+    Spark moves filters below the columns they read by repeating these columns'
+    expressions. It does not move them below a generator.
+    """
+    others = [c for c in df.columns if c not in names]
+    return df.select(*others, F.explode(F.array(F.struct(*names))).alias("_settled")).select(*others, *(F.col("_settled")[n].alias(n) for n in names))
+
+
 def running_sums(lengths: Column) -> Column:
     """The sums of an array of numbers up to and with each element; ``lengths`` must be cheap to read."""
     add = lambda total, x: total + x
@@ -37,10 +49,11 @@ def running_sums(lengths: Column) -> Column:
     return F.flatten(F.transform(parts, part))
 
 
-def matches(text: Column, pattern: str | Column) -> Column:
+def matches(text: Column, pattern: str | Column, needs: tuple[str, ...] = ("",)) -> Column:
     """All leftmost, non-overlapping matches as ``array<struct<start, end, match>>``; null if there is none.
 
-    The pattern must not match the empty string.
+    The pattern must not match the empty string. Every match must hold one of
+    the strings in ``needs``: texts without them are passed over quickly.
     """
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
     found = F.regexp_extract_all(text, pattern, F.lit(0))
@@ -53,7 +66,8 @@ def matches(text: Column, pattern: str | Column) -> Column:
             found, running_sums(lengths), lambda match, end: F.struct((end - F.length(match)).alias("start"), end.alias("end"), match.alias("match"))
         ),
     )
-    return F.when(F.rlike(text, pattern), F.filter(spans, lambda s: s["match"].isNotNull()))
+    possible = reduce(or_, (F.contains(text, F.lit(n)) for n in needs))
+    return F.when(possible & F.rlike(text, pattern), F.filter(spans, lambda s: s["match"].isNotNull()))
 
 
 def of_kind(found: Column, kind: str, keep=None) -> Column:

@@ -86,12 +86,12 @@ def status_prompt(status: ColumnOrName, confidence: ColumnOrName) -> Column:
     return (
         F.when(
             s == STATUS_OUTSIDE,
-            F.concat(F.lit("ALERT: harm is beyond the "), as_col(confidence),
-                     F.lit(" stability limit; intervene on the driving unit now.")),
+            F.concat(F.lit("ALERT: today's total lies above the control limit ("), as_col(confidence),
+                     F.lit("). Ask the named hotspot for its open reports today.")),
         )
-        .when(s == STATUS_MARGINAL, F.lit("WATCH: harm is approaching the upper limit; brief unit leads on prevention."))
-        .when(s == STATUS_WITHIN, F.lit("STABLE: harm is within its usual historical range."))
-        .otherwise(F.lit("NO DATA: no complete day in the selected period; widen the dates."))
+        .when(s == STATUS_MARGINAL, F.lit("WATCH: totals have used up most of the allowed spread. Look at the next daily figure before acting."))
+        .when(s == STATUS_WITHIN, F.lit("STABLE: no unusual total. Nothing to do."))
+        .otherwise(F.lit("NO DATA: too few reporting days for a verdict. Choose a longer period."))
     )
 
 

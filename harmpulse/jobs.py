@@ -37,7 +37,7 @@ from harmpulse.plans import quality as Q
 from harmpulse.plans import requests as RQ
 from harmpulse.sources.csv_lines import ingest_incident_lines
 from harmpulse import streaming as ST
-from harmpulse.sources.tables import read_brief_requests, read_incident_csv, read_incidents, replace_table, work_folder
+from harmpulse.sources.tables import read_brief_requests, read_incident_csv, read_incidents, replace_table, table_path, table_signature, work_folder
 
 STORED_COLUMNS = ["incident_id", "occurred_at", "unit", "category", "harm_level"]
 FOCUS_UNIT = "Emergency Dept"
@@ -410,12 +410,12 @@ def action_narrative(spark: SparkSession, tables_dir: str, w: int = 7, k: int =
     hospital = D.brief_from_sums(sums, w, k).withColumn("scope", F.lit("Whole Hospital"))
     units = D.brief_from_sums(sums, w, k, ["unit"], day_set="unit_day").withColumnRenamed("unit", "scope")
     briefs = hospital.unionByName(units)
-    title = F.concat(F.col("scope"), F.lit(" Risk Intelligence"))
+    title = F.concat(F.col("scope"), F.lit(": harm report"))
     recommendation = F.format_string(
         "Status %s (z %s, %s confidence) with %s momentum over a %d-day window. "
-        "Primary driver: %s in %s. Latest daily weighted harm: %s.",
+        "Most harm comes from reports of %s by %s. Latest daily weighted harm: %s.",
         F.col("status"),
-        fixed_decimals("z_score", 2),
+        F.coalesce(fixed_decimals("z_score", 2), F.lit("n/a")),
         F.col("confidence"),
         F.lower(F.col("momentum")),
         F.lit(w),
@@ -596,33 +596,40 @@ def csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stream_folders(spark: SparkSession, job: str, tables_dir: str) -> dict[str, str]:
-    # The layout version keeps a checkpoint from being resumed by code that keeps different state.
-    root = work_folder(spark, f"{job}-{ST.STATE_LAYOUT}", tables_dir)
-    return {"table_dir": f"{root}/table", "checkpoint_dir": f"{root}/checkpoint", "history_dir": f"{root}/history"}
+    """Input and state folders of a stream over the incidents table.
+
+    A rewritten table gets a new state folder, as its reports would count twice
+    in the old one; files that are added to it are taken up where the stream
+    stopped. The layout version keeps a checkpoint from being resumed by code
+    that keeps different state.
+    """
+    incidents = table_path(tables_dir, "incidents")
+    root = work_folder(spark, f"{job}-{ST.STATE_LAYOUT}", f"{tables_dir} {table_signature(spark, incidents)}")
+    return {"incidents": incidents, "table_dir": f"{root}/table", "checkpoint_dir": f"{root}/checkpoint", "history_dir": f"{root}/history"}
 
 
 def stream_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the incident reports of ``tables_dir`` into a stored daily-totals table."""
     f = _stream_folders(spark, "stream_daily_totals", tables_dir)
-    return ST.run_daily_totals_stream(spark, tables_dir, f["table_dir"], f["checkpoint_dir"])
+    return ST.run_daily_totals_stream(spark, f["incidents"], f["table_dir"], f["checkpoint_dir"])
 
 
 def stream_unit_daily_rpn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the incident reports into a stored per-unit daily linear-totals table."""
     f = _stream_folders(spark, "stream_unit_daily_rpn", tables_dir)
-    return ST.run_unit_daily_stream(spark, tables_dir, f["table_dir"], f["checkpoint_dir"])
+    return ST.run_unit_daily_stream(spark, f["incidents"], f["table_dir"], f["checkpoint_dir"])
 
 
 def stream_control_status(spark: SparkSession, tables_dir: str, w: int = 7, k: int = 2) -> DataFrame:
     """Stream the reports, refreshing the whole-hospital verdict after each batch."""
     f = _stream_folders(spark, "stream_control_status", tables_dir)
-    return ST.run_control_status_stream(spark, tables_dir, f["table_dir"], f["history_dir"], f["checkpoint_dir"], w, k)
+    return ST.run_control_status_stream(spark, f["incidents"], f["table_dir"], f["history_dir"], f["checkpoint_dir"], w, k)
 
 
 def stream_hotspot_watch(spark: SparkSession, tables_dir: str, w: int = 7) -> DataFrame:
     """Stream the reports, refreshing the fastest-accelerating unit after each batch."""
     f = _stream_folders(spark, "stream_hotspot_watch", tables_dir)
-    return ST.run_hotspot_watch_stream(spark, tables_dir, f["table_dir"], f["history_dir"], f["checkpoint_dir"], w)
+    return ST.run_hotspot_watch_stream(spark, f["incidents"], f["table_dir"], f["history_dir"], f["checkpoint_dir"], w)
 
 
 # ---- data quality --------------------------------------------------------------------------

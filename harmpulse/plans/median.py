@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from harmpulse.functions.classify import acceleration_tier, tier_headline, trajectory_direction
 from harmpulse.operators.aggregates import grouped_sums, kinetics_rollup, materialize, set_rows, unit_daily_rpn
@@ -64,25 +63,9 @@ def hotspot_history(panel: DataFrame) -> DataFrame:
     ).select(*PANEL_COLUMNS, "hotspot_acceleration", "tier")
 
 
-EXPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("day", T.DateType()),
-        T.StructField("total_rpn", T.LongType()),
-        T.StructField("rpn_smooth", T.DoubleType()),
-        T.StructField("velocity", T.DoubleType()),
-        T.StructField("acceleration", T.DoubleType()),
-        T.StructField("hotspot_acceleration", T.DoubleType()),
-        T.StructField("tier", T.StringType()),
-        T.StructField("unit", T.StringType()),
-    ]
-)
-
-
 def export_hotspot_history(panel: DataFrame, path: str) -> DataFrame:
     """Write the hotspot history to ``path`` partitioned by unit, replacing any earlier export."""
-    replace_table(hotspot_history(panel), path, ["unit"])
-    stored = panel.sparkSession.read.schema(EXPORT_SCHEMA).parquet(path)
-    return stored.select(*PANEL_COLUMNS, "hotspot_acceleration", "tier")
+    return replace_table(hotspot_history(panel), path, ["unit"])
 
 
 def _latest_labels(prefix: str = "last") -> list:

@@ -11,11 +11,10 @@ on the file name.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harmpulse.sources.tables import replace_table
+from harmpulse.sources.tables import replace_table, store_table
 
 # Field values read as missing (the missing-value tokens of common CSV readers).
 MISSING_TOKENS = [
@@ -23,11 +22,12 @@ MISSING_TOKENS = [
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 ]
 
-# A comma separates fields when an even number of quotes follows it on the line.
-FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field with the comma after it, matched from left to right; commas between quotes belong to the field. The line gets a
+# last comma, which ends an unclosed quote too. Nothing is tried twice, so long fields take no extra time or stack.
+FIELD = r'(?:[^",]++|"(?:[^",]++|,(?!\z))*+"?+)*+,'
 
 # Accepted Date layouts: a calendar day, optionally with a time of day.
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
+DATE_PATTERN = r"\A\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
 
 REASON_FIELD_COUNT = "field_count"
 REASON_BAD_DATE = "bad_date"
@@ -47,7 +47,8 @@ def _unquote(field: Column) -> Column:
 
 
 def _fields(text: Column) -> Column:
-    return F.transform(F.split(text, FIELD_SEPARATOR, -1), _unquote)
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(FIELD), F.lit(0))
+    return F.transform(fields, lambda f: _unquote(f.substr(F.lit(1), F.length(f) - 1)))
 
 
 def _missing_to_null(value: Column) -> Column:
@@ -131,11 +132,5 @@ def ingest_incident_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame, Da
     A rerun replaces both tables, so no line is ever counted twice; the
     returned DataFrames read the stored tables.
     """
-    checked = check_incident_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good, rejects = split_checked(checked)
-        parsed = replace_table(good, f"{out_dir}/incidents")
-        quarantined = replace_table(rejects, f"{out_dir}/rejects")
-    finally:
-        checked.unpersist()
-    return parsed, quarantined
+    good, rejects = split_checked(store_table(check_incident_lines(lines), "checked-lines"))
+    return replace_table(good, f"{out_dir}/incidents"), replace_table(rejects, f"{out_dir}/rejects")

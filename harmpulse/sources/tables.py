@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Stored layout of the incident reports.
@@ -42,8 +44,8 @@ def read_brief_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "brief_requests"))
 
 
-# Marker file that identifies an output folder written by replace_table.
-OUTPUT_MARKER = "_HARMPULSE_OUTPUT"
+# Folders in which replace_table keeps the versions of an output start with this.
+VERSION = "harmpulse-version-"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -52,25 +54,51 @@ def _hadoop_path(spark: SparkSession, path: str):
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path`` in the store that it names."""
+    fs, target, _ = _hadoop_path(spark, path)
+    return fs.exists(target)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file."""
+    fs, target, _ = _hadoop_path(spark, path)
+    return fs.exists(target) and fs.getFileStatus(target).isFile()
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """The versions of an output, complete or not, oldest first."""
+    fs, target, _ = _hadoop_path(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(target)] if fs.exists(target) else []
+    ours = sorted(n for n in names if n.startswith(VERSION))
+    if names and not ours:
+        raise ValueError(f"{path} exists and was not written by harmpulse; refusing to replace it")
+    return ours
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """Folder of the newest complete version of an output that ``replace_table`` keeps at ``path``."""
+    done = [v for v in _versions(spark, path) if path_exists(spark, f"{path}/{v}/_SUCCESS")]
+    if not done:
+        raise FileNotFoundError(f"{path} holds no complete output")
+    return f"{path}/{done[-1]}"
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path``, replacing what an earlier run of this library left there, and read it back.
+    """Write ``df`` as the new version of the output at ``path`` and read it back.
 
-    Overwrite mode makes a rerun (or a restart after a stop) replace the
-    folder instead of appending a second copy; reading back cuts the lineage,
-    so later steps start from the stored files. A folder that exists but was
-    not written here (it lacks the marker file) is never replaced.
+    A version counts once it is complete, so after a failed or stopped write the
+    one before it still stands, and the next run succeeds. Results held from
+    earlier versions stay readable; their folders can be deleted once nobody
+    reads them. A folder with other content is never touched. Files keep the
+    columns that they are partitioned by, so empty and odd values survive.
     """
     spark = df.sparkSession
-    fs, target, jvm = _hadoop_path(spark, path)
-    marker = jvm.org.apache.hadoop.fs.Path(target, OUTPUT_MARKER)
-    if fs.exists(target) and not fs.exists(marker):
-        raise ValueError(f"{path} exists and was not written by harmpulse; refusing to replace it")
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    fs.create(marker, True).close()
-    return spark.read.parquet(path)
+    _versions(spark, path)
+    version = f"{path}/{VERSION}{time.time_ns():020}-{uuid.uuid4().hex[:8]}"
+    folders = {f"by_{c}": F.col(c) for c in partition_by or []}
+    df.withColumns(folders).write.partitionBy(*folders).parquet(version) if folders else df.write.parquet(version)
+    return spark.read.schema(df.schema).parquet(version).select(*df.columns)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -110,3 +138,13 @@ def work_folder(spark: SparkSession, job: str, source: str) -> str:
     """
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return f"{shared_root(spark)}/harmpulse-outputs/{job}-{tag}"
+
+
+def table_signature(spark: SparkSession, path: str) -> str:
+    """Name, size and time of a table's oldest file: it changes when a table is rewritten, not when files are added."""
+    fs, target, _ = _hadoop_path(spark, path)
+    if not fs.exists(target):
+        return ""
+    files = [s for s in fs.listStatus(target) if s.isFile() and not s.getPath().getName().startswith(("_", "."))]
+    first = min(((s.getModificationTime(), s.getPath().getName(), s.getLen()) for s in files), default="")
+    return str(first)

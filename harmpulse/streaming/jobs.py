@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from harmpulse.functions.scoring import with_scores
 from harmpulse.plans.dashboard import control_series_from_daily, strategic_status
 from harmpulse.plans.median import hotspot_brief, panel_from_daily
-from harmpulse.sources.tables import INCIDENT_SCHEMA
+from harmpulse.sources.tables import INCIDENT_SCHEMA, is_file
 from harmpulse.streaming.upsert import compact, read_current, store_changes
 
 # Version of the state kept by these streams; change it whenever the aggregations change.
@@ -47,14 +47,19 @@ UNIT_STATE = T.StructType(
 )
 
 
-def incident_stream(spark: SparkSession, landing_dir: str, pattern: str = "incidents*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """Incident reports as a stream of the Parquet files arriving in ``landing_dir``."""
-    return (
-        spark.readStream.schema(INCIDENT_SCHEMA)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+def incident_stream(spark: SparkSession, landing_dir: str, pattern: str | None = None, files_per_batch: int | None = None, bytes_per_batch: int = 4 << 30) -> DataFrame:
+    """Incident reports as a stream of the Parquet files in a folder, or of a table that is a single file.
+
+    Every file counts unless ``pattern`` names some. A batch takes files up to
+    ``bytes_per_batch``, or a fixed number of them if ``files_per_batch`` is set.
+    """
+    stream = spark.readStream.schema(INCIDENT_SCHEMA)
+    if is_file(spark, landing_dir):  # Spark streams folders only: take the file's own, and nothing else in it
+        landing_dir, pattern = landing_dir.rsplit("/", 1)
+    if pattern:
+        stream = stream.option("pathGlobFilter", pattern)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", bytes_per_batch)
+    return stream.option(*limit).parquet(landing_dir)
 
 
 def daily_sums(stream: DataFrame) -> DataFrame:

@@ -15,11 +15,12 @@ long-running stream does not re-read its whole history on every refresh.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from harmpulse.sources.tables import path_exists
+
 SNAPSHOTS = "_snapshots"
 
 
@@ -46,10 +47,9 @@ def newest_snapshot(spark: SparkSession, table_dir: str) -> int | None:
 def read_current(spark: SparkSession, table_dir: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     """The current table: for every key its values from the newest batch that changed it."""
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    try:
-        stored = spark.read.schema(full).parquet(table_dir)
-    except AnalysisException:
+    if not path_exists(spark, table_dir):
         return spark.createDataFrame([], schema)
+    stored = spark.read.schema(full).parquet(table_dir)
     upto = newest_snapshot(spark, table_dir)
     if upto is not None:
         snapshot = spark.read.schema(schema).parquet(f"{table_dir.rstrip('/')}/{SNAPSHOTS}/upto={upto}")

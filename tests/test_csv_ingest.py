@@ -99,3 +99,12 @@ def test_quoted_fields_reordered_header_and_tokens(spark):
     assert got[3].occurred_at == dt.datetime(2024, 1, 5, 13, 0, 0)
     rejected = {r.line_no: (r.reason, r.raw_date) for r in bad.collect()}
     assert rejected == {4: ("bad_date", "2024-02-30"), 5: ("field_count", None)}
+
+
+def test_long_quoted_fields_and_leftover_returns(spark):
+    # Made-up lines: a field of 20,000 doubled quotes, and a date with a second carriage return.
+    rows = [("f", 1, "Date,Unit,Category,Harm_Level"), ("f", 2, '2024-01-05,"' + '""' * 20000 + ',x",Fall,B'), ("f", 3, '"2024-01-05\r",ICU,Fall,B'), ("f", 4, "2024-01-05,ICU,Fall,")]
+    good, bad = parse_incident_lines(spark.createDataFrame(rows, "file_name string, line_no int, line string"))
+    got = {r.line_no: (r.unit, r.harm_level) for r in good.collect()}
+    assert got == {2: ('"' * 20000 + ",x", "B"), 4: ("ICU", None)}
+    assert [(r.line_no, r.reason) for r in bad.collect()] == [(3, "bad_date")]

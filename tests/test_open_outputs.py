@@ -12,10 +12,10 @@ def test_narrative_agrees_with_the_briefs(spark):
     assert set(story) == set(briefs) | {"Whole Hospital"}
     for scope, brief in [*briefs.items(), ("Whole Hospital", hospital)]:
         row = story[scope]
-        assert row.title == f"{scope} Risk Intelligence"
+        assert row.title == f"{scope}: harm report"
         assert row.status == brief.status and row.latest_date == brief.latest_date
         assert row.recommendation.startswith(f"Status {brief.status} ")
-        assert f"Primary driver: {brief.hotspot_category} in {brief.hotspot_unit}." in row.recommendation
+        assert f"reports of {brief.hotspot_category} by {brief.hotspot_unit}." in row.recommendation
 
 
 def test_weekly_matrix_round_trips_to_the_long_form(spark):

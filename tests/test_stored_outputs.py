@@ -1,9 +1,10 @@
 """Jobs that store tables: the stored outputs equal the standalone jobs, and reruns replace them."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from harmpulse import jobs
-from harmpulse.sources.tables import work_folder
+from harmpulse.sources.tables import current_version, read_incidents, replace_table, work_folder
 from tests.support import data_dir, normalized
 
 
@@ -12,17 +13,17 @@ def test_dashboard_side_tables_equal_their_jobs(spark):
     brief = jobs.executive_dashboard(spark, tables).collect()
     assert len(brief) == 1
     out = work_folder(spark, "executive_dashboard", tables)
-    stored = spark.read.parquet(f"{out}/control_series")
+    stored = spark.read.parquet(current_version(spark, f"{out}/control_series"))
     days = stored.count()
     assert normalized(stored.collect()) == normalized(jobs.control_series(spark, tables).collect())
-    weights = spark.read.parquet(f"{out}/category_weights")
+    weights = spark.read.parquet(current_version(spark, f"{out}/category_weights"))
     expected = jobs.category_distribution(spark, tables).select("category", "quadratic_total")
     assert normalized(weights.collect()) == normalized(expected.collect())
-    weekly = spark.read.parquet(f"{out}/weekly_matrix")
+    weekly = spark.read.parquet(current_version(spark, f"{out}/weekly_matrix"))
     assert normalized(weekly.collect()) == normalized(jobs.weekly_resample(spark, tables).collect())
     again = jobs.executive_dashboard(spark, tables).collect()
     assert normalized(again) == normalized(brief)
-    assert spark.read.parquet(f"{out}/control_series").count() == days
+    assert spark.read.parquet(current_version(spark, f"{out}/control_series")).count() == days
 
 
 def test_hotspot_export_is_replaced_not_appended(spark):
@@ -37,19 +38,32 @@ def test_hotspot_export_is_replaced_not_appended(spark):
 
 def test_scored_table_is_replaced(spark):
     tables = data_dir("sf0.001")
-    n = jobs.load_scored_incidents(spark, tables).count()
+    held = jobs.load_scored_incidents(spark, tables)
+    n = read_incidents(spark, tables).count()
     assert jobs.load_scored_incidents(spark, tables).count() == n
-    assert jobs.load_scored_incidents(spark, tables).where(F.col("raw_level").isNull()).count() >= 0
+    assert held.count() == n  # a result of the earlier run stays readable
+
+
+def test_a_failed_write_leaves_the_previous_output(spark, tmp_path):
+    path = str(tmp_path / "table")
+    replace_table(spark.range(3), path)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        replace_table(spark.range(5).select(F.when(F.col("id") < 9, F.raise_error(F.lit("stopped on purpose"))).cast("bigint").alias("id")), path)
+    assert spark.read.parquet(current_version(spark, path)).count() == 3
+    assert replace_table(spark.range(5), path).count() == 5
+    assert spark.read.parquet(current_version(spark, path)).count() == 5
+
+
+def test_empty_tables_and_empty_names_survive_partitioning(spark, tmp_path):
+    rows = spark.createDataFrame([("", 1), (None, 2), ("ICU", 3)], "unit string, n int")
+    assert normalized(replace_table(rows, str(tmp_path / "a"), ["unit"]).collect()) == normalized(rows.collect())
+    assert replace_table(rows.where("false"), str(tmp_path / "b"), ["unit"]).collect() == []
 
 
 def test_a_foreign_folder_is_never_replaced(spark):
     import os
     import tempfile
 
-    import pytest
-
-    from harmpulse.sources.tables import replace_table
-
     foreign = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     # A made-up file standing for someone else's data.
     with open(os.path.join(foreign, "keep.txt"), "w") as f:

@@ -1,6 +1,7 @@
 """Streaming jobs: restart-safe, late reports kept, final tables equal the batch jobs."""
 
 import os
+import shutil
 import tempfile
 
 import pandas as pd
@@ -44,12 +45,12 @@ def folders():
 def test_daily_totals_survive_restart_and_late_reports(spark, folders):
     landing, files = landing_copy("odd", 6)
     arrive(landing, files[:3])
-    first = ST.run_daily_totals_stream(spark, landing, folders["table_dir"], folders["checkpoint_dir"]).count()
+    first = ST.run_daily_totals_stream(spark, landing, folders["table_dir"], folders["checkpoint_dir"], files_per_batch=1).count()
     assert first > 0
     arrive(landing, files[3:])
-    final = ST.run_daily_totals_stream(spark, landing, folders["table_dir"], folders["checkpoint_dir"])
+    final = ST.run_daily_totals_stream(spark, landing, folders["table_dir"], folders["checkpoint_dir"], files_per_batch=1)
     # A run with nothing new changes nothing.
-    again = ST.run_daily_totals_stream(spark, landing, folders["table_dir"], folders["checkpoint_dir"])
+    again = ST.run_daily_totals_stream(spark, landing, folders["table_dir"], folders["checkpoint_dir"], files_per_batch=1)
     batch = A.daily_totals(with_scores(read_incidents(spark, data_dir("odd"))))
     assert normalized(final.collect()) == normalized(batch.collect())
     assert normalized(again.collect()) == normalized(batch.collect())
@@ -60,7 +61,7 @@ def test_daily_totals_survive_restart_and_late_reports(spark, folders):
 def test_unit_daily_stream_equals_batch(spark, folders):
     landing, files = landing_copy("sf0.001", 4)
     arrive(landing, files)
-    final = ST.run_unit_daily_stream(spark, landing, folders["table_dir"], folders["checkpoint_dir"])
+    final = ST.run_unit_daily_stream(spark, landing, folders["table_dir"], folders["checkpoint_dir"], files_per_batch=1)
     batch = A.unit_daily_rpn(with_scores(read_incidents(spark, data_dir("sf0.001"))))
     assert normalized(final.collect()) == normalized(batch.collect())
 
@@ -68,11 +69,10 @@ def test_unit_daily_stream_equals_batch(spark, folders):
 def test_control_status_history_and_final_verdict(spark, folders):
     landing, files = landing_copy("sf0.001", 3)
     arrive(landing, files[:1])
-    ST.run_control_status_stream(spark, landing, folders["table_dir"], folders["history_dir"], folders["checkpoint_dir"])
+    ST.run_control_status_stream(spark, landing, folders["table_dir"], folders["history_dir"], folders["checkpoint_dir"], files_per_batch=1)
     arrive(landing, files[1:])
     final = ST.run_control_status_stream(
-        spark, landing, folders["table_dir"], folders["history_dir"], folders["checkpoint_dir"]
-    )
+        spark, landing, folders["table_dir"], folders["history_dir"], folders["checkpoint_dir"], files_per_batch=1)
     scored = with_scores(read_incidents(spark, data_dir("sf0.001")))
     batch = D.strategic_status(D.control_series(scored, 7, 2), 2)
     assert normalized(final.collect()) == normalized(batch.collect())
@@ -84,8 +84,7 @@ def test_hotspot_watch_final_pick_equals_batch(spark, folders):
     landing, files = landing_copy("sf0.001", 3)
     arrive(landing, files)
     final = ST.run_hotspot_watch_stream(
-        spark, landing, folders["table_dir"], folders["history_dir"], folders["checkpoint_dir"]
-    )
+        spark, landing, folders["table_dir"], folders["history_dir"], folders["checkpoint_dir"], files_per_batch=1)
     scored = with_scores(read_incidents(spark, data_dir("sf0.001")))
     batch = MD.hotspot_brief(MD.unit_kinetics(scored, 7))
     assert normalized(final.collect()) == normalized(batch.collect())
@@ -106,7 +105,7 @@ def test_batch_failing_after_its_write_is_replayed_without_double_counting(spark
             raise RuntimeError("stopped after the write, before the commit")
 
     query = (
-        daily_sums(ST.incident_stream(spark, landing))
+        daily_sums(ST.incident_stream(spark, landing, files_per_batch=1))
         .writeStream.outputMode("update")
         .foreachBatch(store_then_fail)
         .option("checkpointLocation", folders["checkpoint_dir"])
@@ -116,7 +115,7 @@ def test_batch_failing_after_its_write_is_replayed_without_double_counting(spark
     with pytest.raises(Exception):
         query.awaitTermination()
     assert failed == [2]
-    final = ST.run_daily_totals_stream(spark, landing, folders["table_dir"], folders["checkpoint_dir"])
+    final = ST.run_daily_totals_stream(spark, landing, folders["table_dir"], folders["checkpoint_dir"], files_per_batch=1)
     batch = A.daily_totals(with_scores(read_incidents(spark, data_dir("sf0.001"))))
     assert normalized(final.collect()) == normalized(batch.collect())
 
@@ -124,10 +123,30 @@ def test_batch_failing_after_its_write_is_replayed_without_double_counting(spark
 def test_compacted_table_reads_the_same(spark, folders):
     landing, files = landing_copy("odd", 7)
     arrive(landing, files[:4])
-    ST.run_daily_totals_stream(spark, landing, folders["table_dir"], folders["checkpoint_dir"], compact_every=2)
+    ST.run_daily_totals_stream(spark, landing, folders["table_dir"], folders["checkpoint_dir"], compact_every=2, files_per_batch=1)
     arrive(landing, files[4:])
-    final = ST.run_daily_totals_stream(spark, landing, folders["table_dir"], folders["checkpoint_dir"], compact_every=2)
+    final = ST.run_daily_totals_stream(spark, landing, folders["table_dir"], folders["checkpoint_dir"], compact_every=2, files_per_batch=1)
     snapshots = sorted(os.listdir(os.path.join(folders["table_dir"], "_snapshots")))
     assert snapshots == ["upto=1", "upto=3", "upto=5"]
     batch = A.daily_totals(with_scores(read_incidents(spark, data_dir("odd"))))
     assert normalized(final.collect()) == normalized(batch.collect())
+
+
+def test_streams_read_the_whole_table_as_a_file_or_a_folder(spark, tmp_path):
+    from harmpulse import jobs
+    from harmpulse.sources.tables import read_incidents
+
+    rows = read_incidents(spark, data_dir("sf0.001"))
+    for kind in ("folder", "file"):
+        tables = tmp_path / kind
+        tables.mkdir()
+        rows.limit(10).write.parquet(str(tables / "incidents_old.parquet"))  # a neighbour that must not count
+        if kind == "folder":
+            rows.repartition(3).write.parquet(str(tables / "incidents.parquet"))
+        else:
+            shutil.copy(os.path.join(data_dir("sf0.001"), "incidents.parquet"), tables / "incidents.parquet")
+        assert normalized(jobs.stream_daily_totals(spark, str(tables)).collect()) == normalized(jobs.daily_totals(spark, str(tables)).collect())
+    # The file is replaced by a fuller one: nothing of the old table remains.
+    shutil.copy(os.path.join(data_dir("odd"), "incidents.parquet"), tables / "new")
+    os.replace(tables / "new", tables / "incidents.parquet")
+    assert normalized(jobs.stream_daily_totals(spark, str(tables)).collect()) == normalized(jobs.daily_totals(spark, str(tables)).collect())

@@ -27,7 +27,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Words, and pieces of words, that one Python worker remembers before it starts afresh.
-REMEMBERED_WORDS, REMEMBERED_PIECES = 500_000, 1_000_000
+REMEMBERED_WORDS, REMEMBERED_PIECES = 300_000, 600_000
 #: Texts that are turned into one Arrow array at a time inside a task.
 TEXTS_PER_SLICE = 512
 

@@ -22,24 +22,19 @@ SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 5
 
 
-def _share(part: str, whole: str) -> Column:
-    return F.col(part) / F.greatest(F.col(whole), F.lit(1))
-
-
-#: The rules by name, in the order of their bits: a document fails where the condition holds.
-RULES: dict[str, Column] = {
-    "few_words": F.col("n_words") < 10,
-    "repeated_passages": 100 * F.col("n_repeat_words") > 20 * F.col("n_words"),
-    "symbols": _share("n_symbols", "n_words") > 0.1,
-    "repeated_lines": (_share("n_dup_lines", "n_lines") > 0.3) & (F.col("n_dup_lines") >= 3),
-    "shouting": (_share("n_upper", "n_letters") > 0.4) & (F.col("n_letters") >= 20),
-    "exclamations": (_share("n_exclamations", "n_words") > 0.1) & (F.col("n_exclamations") >= 4),
-    "stuttering": _share("n_stutters", "n_words") > 0.3,
-    "no_letters": _share("n_letters", "word_chars") < 0.5,
-    "word_length": ~_share("word_chars", "n_words").between(2, 15),
+#: The rules by name, in the order of their bits, as SQL conditions over the measurements: a document fails where one holds.
+RULES = {
+    "few_words": "n_words < 10",
+    "repeated_passages": "100 * n_repeat_words > 20 * n_words",
+    "symbols": "n_symbols > 0.1 * n_words",
+    "repeated_lines": "n_dup_lines > 0.3 * n_lines AND n_dup_lines >= 3",
+    "shouting": "n_upper > 0.4 * n_letters AND n_letters >= 20",
+    "exclamations": "n_exclamations > 0.1 * n_words AND n_exclamations >= 4",
+    "stuttering": "n_stutters > 0.3 * n_words",
+    "no_letters": "n_letters < 0.5 * word_chars",
+    "word_length": "NOT word_chars BETWEEN 2 * n_words AND 15 * n_words",
 }
 
-
 #: What the ledger holds beside the failure bits.
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_letters", "n_upper", "n_exclamations", "n_stutters", "n_repeat_words"]
 
@@ -123,7 +118,7 @@ def rule_ledger(docs: DataFrame, text_col: str = "text", keep: list[str] | None
         )
         .withColumn("n_repeat_words", _repeated_words(F.col("_windows"), F.col("n_words")).cast("bigint"))
     )
-    bits = sum((F.when(failed, 1 << bit).otherwise(0) for bit, failed in enumerate(RULES.values())), F.lit(0)).cast("bigint")
+    bits = sum((F.when(F.expr(failed), 1 << bit).otherwise(0) for bit, failed in enumerate(RULES.values())), F.lit(0)).cast("bigint")
     ledger = settled(measured.drop("_text", "_words", "_lines", "_letters", "_windows"), MEASURES)
     return ledger.withColumn("failure_bits", bits)
 

@@ -33,8 +33,8 @@ SELECT day, status,
        CASE status WHEN 'OUTSIDE TOLERANCE' THEN 'ALERT' WHEN 'MARGINAL VARIANCE' THEN 'WATCH' WHEN 'WITHIN TOLERANCE' THEN 'STABLE' END AS action,
        CASE status WHEN 'OUTSIDE TOLERANCE' THEN '#FF3B30' WHEN 'MARGINAL VARIANCE' THEN '#FF9500'
                 WHEN 'WITHIN TOLERANCE' THEN '#28A745' WHEN 'NO DATA' THEN '#86868B' END AS color,
-       CASE WHEN status = 'OUTSIDE TOLERANCE' THEN 'ALERT: harm is beyond the ' || '95%' || ' stability limit; intervene on the driving unit now.'
-                WHEN status = 'MARGINAL VARIANCE' THEN 'WATCH: harm is approaching the upper limit; brief unit leads on prevention.'
-                WHEN status = 'WITHIN TOLERANCE' THEN 'STABLE: harm is within its usual historical range.'
-                ELSE 'NO DATA: no complete day in the selected period; widen the dates.' END AS prompt
+       CASE WHEN status = 'OUTSIDE TOLERANCE' THEN 'ALERT: today''s total lies above the control limit (' || '95%' || '). Ask the named hotspot for its open reports today.'
+                WHEN status = 'MARGINAL VARIANCE' THEN 'WATCH: totals have used up most of the allowed spread. Look at the next daily figure before acting.'
+                WHEN status = 'WITHIN TOLERANCE' THEN 'STABLE: no unusual total. Nothing to do.'
+                ELSE 'NO DATA: too few reporting days for a verdict. Choose a longer period.' END AS prompt
 FROM st

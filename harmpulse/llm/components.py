@@ -31,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     itself or with a null end are ignored.
     """
     links = store_table(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    state = lambda t: t.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20)")), F.countDistinct("a")).first()
+    state = lambda t: t.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20)"))).first()
     before = state(links)
     while before[0]:
         links = store_table(_towards_smallest(_towards_smallest(links, True), False), "links")

@@ -3,10 +3,13 @@
 Fingerprints are 64 bits over shingles of words. Documents with one fingerprint
 are taken together first. Two fingerprints that differ in few bits agree on at
 least some of the blocks that the bits are cut into, so only fingerprints that
-agree on two of five blocks meet. They are compared exactly, tile by tile, with
-numpy's exclusive or and bit counts; tiles whose numbers of set bits are too
-far apart are skipped, as no pair in them can be close. Links within a group
-are reduced to one per fingerprint, and connected components join the groups.
+agree on two of five blocks meet. Where too many do, their other bits are cut
+into seven blocks, of which close ones agree on four; at most 18 bits are then
+left in which the members of a group can differ, so no group exceeds 2**18.
+Groups are compared exactly, tile by tile, with numpy's exclusive or and bit
+counts; tiles whose numbers of set bits are too far apart are skipped, as no
+pair in them can be close. Links within a group are reduced to one per
+fingerprint, and connected components join the groups.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ SHINGLE_WORDS = 3
 MOST_BITS = 3
 #: Fingerprints per side of a tile.
 TILE = 512
+#: Groups of more fingerprints than this are cut into finer ones.
+LARGEST_GROUP = 100_000
 _SEPARATORS = r"[\x20\x09-\x0D]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -70,11 +75,11 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return docs.select(id_col, shingle_hashes(F.col(text_col), width).alias("hashes")).mapInArrow(summarise, schema)
 
 
-def _blocks(most_bits: int) -> list[int]:
-    """Masks of which two close fingerprints agree on at least one: pairs out of most_bits + 2 blocks."""
-    edges = np.linspace(0, 64, most_bits + 3).astype(int)
-    blocks = [sum(1 << b for b in range(a, z)) for a, z in zip(edges, edges[1:])]
-    return [a | b for a, b in combinations(blocks, 2)]
+def _masks(bits: int, blocks: int, shared: int) -> list[int]:
+    """Cut the set bits of ``bits`` into blocks; one mask per choice of ``shared`` of them."""
+    own = [1 << b for b in range(64) if bits >> b & 1]
+    cuts = [sum(int(b) for b in block) for block in np.array_split(np.array(own, object), blocks)]
+    return [sum(chosen) for chosen in combinations(cuts, shared)]
 
 
 def _signed(x: int) -> int:
@@ -85,68 +90,73 @@ def group_links(codes: np.ndarray, most_bits: int) -> tuple[np.ndarray, np.ndarr
     """Links that connect what is close within one group; at most one per fingerprint.
 
     ``codes`` are different fingerprints in order of their numbers of set bits.
+    Tiles whose fingerprints are all connected already need no comparison.
     """
     ones, root = np.bitwise_count(codes).astype(int), np.arange(len(codes))
 
     def roots(of: np.ndarray) -> np.ndarray:
         found = root[of]
-        while (further := root[found]).tolist() != found.tolist():
+        while (further := root[found]).tobytes() != found.tobytes():
             found = further
+        root[of] = found
         return found
 
     for a in range(0, len(codes), TILE):
-        rows = codes[a : a + TILE]
+        rows = np.arange(a, min(a + TILE, len(codes)))
         for b in range(a, len(codes), TILE):
-            if ones[b] - ones[min(a + TILE, len(codes)) - 1] > most_bits:
+            if ones[b] - ones[rows[-1]] > most_bits:
                 break  # this tile and all later ones have too many bits set
-            close = np.bitwise_count(rows[:, None] ^ codes[None, b : b + TILE]) <= most_bits
-            for i in np.flatnonzero(close.sum(axis=1) > (a == b)):
-                linked = np.unique(roots(np.append(np.flatnonzero(close[i]) + b, a + i)))
-                root[linked] = linked[0]
+            columns = np.arange(b, min(b + TILE, len(codes)))
+            apart = roots(rows)[:, None] != roots(columns)
+            if not apart.any():
+                continue
+            close = np.bitwise_count(codes[rows, None] ^ codes[columns]) <= most_bits
+            left, right = np.nonzero(close & apart)
+            left, right = left + a, right + b
+            while len(left):
+                left, right = roots(left), roots(right)
+                apart = left != right
+                left, right = left[apart], right[apart]
+                np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
     top = roots(np.arange(len(codes)))
     linked = np.flatnonzero(top != np.arange(len(codes)))
     return codes[linked], codes[top[linked]]
 
 
-def close_fingerprints(codes: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
+def _grouped(codes: DataFrame, most_bits: int, largest_group: int) -> DataFrame:
+    """Rows (group, code) in which all close fingerprints meet in some group of bounded size."""
+    masks = _masks((1 << 64) - 1, most_bits + 2, 2)
+    finer = [[_signed(f | m) for f in _masks(~m & ((1 << 64) - 1), most_bits + 4, 4)] for m in masks]
+    key = lambda mask: F.xxhash64(mask, F.col("code").bitwiseAND(mask))
+    wide = codes.select("code", F.posexplode(F.lit([*map(_signed, masks)])).alias("choice", "mask")).select("code", "choice", key(F.col("mask")).alias("group"))
+    large = wide.groupBy("group").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > largest_group)
+    split = F.transform(F.lit(finer)[F.col("choice")], key)
+    groups = F.when(F.col("size").isNull(), F.array("group")).otherwise(split)
+    return wide.join(large, "group", "left").select(F.explode(groups).alias("group"), "code")
+
+
+def close_fingerprints(codes: DataFrame, most_bits: int = MOST_BITS, largest_group: int = LARGEST_GROUP) -> DataFrame:
     """Links (a, b) that connect all of the different fingerprints ``code`` within reach of one another."""
-    masks = F.array(*(F.struct(F.lit(i).alias("block"), F.lit(_signed(m)).alias("mask")) for i, m in enumerate(_blocks(most_bits))))
-    grouped = (
-        codes.select("code", F.explode(masks).alias("m"))
-        .select("m.block", F.col("code").bitwiseAND(F.col("m.mask")).alias("part"), F.bit_count("code").alias("ones"), "code")
-        .repartition("block", "part")
-        .sortWithinPartitions("block", "part", "ones")
-        .select("block", "part", "code")
-    )
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def linked(groups: list[np.ndarray]) -> pa.RecordBatch:
-            found = [group_links(g, most_bits) for g in groups] or [(np.array([], np.uint64),) * 2]
-            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(side).view(np.int64)) for side in zip(*found)], names=["a", "b"])
+    def linked(group: np.ndarray, code: np.ndarray) -> pa.RecordBatch:
+        starts = np.flatnonzero(np.append(True, group[1:] != group[:-1])) if len(group) else np.array([], int)
+        ends = np.append(starts[1:], len(code))
+        several = np.flatnonzero(ends - starts > 1)
+        found = [group_links(code[starts[g] : ends[g]], most_bits) for g in several] or [(np.array([], np.uint64),) * 2]
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(side).view(np.int64)) for side in zip(*found)], names=["a", "b"])
 
-        last, held = None, []
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, code = np.array([], np.int64), np.array([], np.uint64)
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            block, part, code = (c.to_numpy() for c in batch.columns)
-            code = code.view(np.uint64)
-            starts = np.flatnonzero(np.append(True, (block[1:] != block[:-1]) | (part[1:] != part[:-1])))
-            ends = np.append(starts[1:], len(code))
-            groups = []
-            if (block[0], part[0]) != last and held:
-                groups, held = [np.concatenate(held)], []
-            several = (ends - starts > 1).nonzero()[0].tolist()
-            if len(starts) > 1:
-                if held:
-                    groups, held = [np.concatenate([*held, code[: ends[0]]])], []
-                    several = [g for g in several if g]
-                groups += [code[starts[g] : ends[g]] for g in several if g < len(starts) - 1]
-            held.append(code[starts[-1] :].copy())
-            last = block[-1], part[-1]
-            yield linked(groups)
-        if held:
-            yield linked([np.concatenate(held)])
-
+            group = np.append(group, batch.column(0).to_numpy())
+            code = np.append(code, batch.column(1).to_numpy().view(np.uint64))
+            if len(group):
+                last = np.searchsorted(group, group[-1])  # the last group may go on in the next batch
+                yield linked(group[:last], code[:last])
+                group, code = group[last:], code[last:]
+        yield linked(group, code)
+
+    grouped = _grouped(codes, most_bits, largest_group).repartition("group").sortWithinPartitions("group", F.bit_count("code"))
     return grouped.mapInArrow(link, "a bigint, b bigint")
 
 

@@ -1,19 +1,15 @@
 """Answer every stored brief request with its own scope, period, window and tolerance mode.
 
-All requests are answered in one job, and requests that repeat the same
-scope, period, window and mode share one computation. Requests are expanded to the calendar
-days of their period and joined with daily aggregates of their scope (one
-unit, or the whole hospital), so the work per request is one row per day with
-data, never a rescan of the reports. The burden hotspot of a period reads
-per-pair running totals at the period's two ends, so a whole-hospital request
-costs one row per (unit, category) pair, not one per report in its period. Each request has its own window w, which
-a fixed-offset ``lag`` or row frame cannot express; instead each request's
-days are numbered and carry a running sum of the daily weighted totals, so the
-centred trend at any row is a difference of two running sums divided by the
-number of rows. The verdict needs that trend at three rows only (the latest
-complete row L, L - w and L - 2w), which conditional aggregates pick out in the
-same pass. Everything stays in Spark's built-in operators and runs
-partitioned by request.
+The reports are summed once per unit, category and day. Each scope (a unit, or
+the whole hospital) then gets one row with its history: running totals by row
+number, and how many rows there are up to each calendar day. Any period's
+totals, mean, deviation and centred trends are differences of running totals at
+a few places, so a request costs a handful of look-ups, however long its period
+and whatever its window.
+
+The burden hotspot compares the histories of all (unit, category) pairs of the
+scope at the period's two ends. For the whole hospital the pairs are split into
+buckets; the best pair is picked inside each bucket before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -29,7 +25,7 @@ from harmpulse.functions.classify import (
     sigma_from_mode,
     tolerance_status,
 )
-from harmpulse.operators.aggregates import grouped_sums, materialize, set_rows
+from harmpulse.operators.aggregates import materialize, score_sum
 from harmpulse.operators.control import z_score
 from harmpulse.operators.hotspots import NOT_AVAILABLE, burden_pick, span_of
 
@@ -37,6 +33,8 @@ OUTPUT_COLUMNS = [
     "request_id", "latest_date", "weighted_score", "z_score", "status", "confidence",
     "acceleration", "momentum", "hotspot_unit", "hotspot_category",
 ]
+# Parts into which the hospital's (unit, category) pairs are split when periods are compared with them.
+PAIR_BUCKETS = 128
 
 
 def _requests(requests: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
@@ -44,178 +42,141 @@ def _requests(requests: DataFrame, first_day: Column, last_day: Column) -> DataF
     return requests.select(
         "request_id",
         F.col("unit").alias("scope_unit"),
-        F.col("kinetic_window").alias("w"),
+        F.col("kinetic_window").cast("bigint").alias("w"),
         sigma_from_mode("tolerance_mode").alias("k"),
         F.coalesce(F.col("period_start"), first_day).alias("lo"),
         F.coalesce(F.col("period_end"), last_day).alias("hi"),
     ).withColumn("valid", F.coalesce((F.col("w") >= 1) & F.col("k").isNotNull(), F.lit(False)))
 
 
-def _parameter_days(reqs: DataFrame) -> DataFrame:
-    """One row per distinct valid parameter set and calendar day of its period (none when start > end).
+def _histories(days: DataFrame, keys: list[str], running: dict[str, Column]) -> DataFrame:
+    """One row per series: ``first`` day, ``rows`` with the ``running`` aggregates so far, and ``until``.
 
-    Requests repeating the same scope, period, window and mode share one series.
+    ``until`` has the number of rows up to each calendar day from ``first`` to
+    the series' last day. Both arrays are as long as the data's calendar at most.
     """
-    days = F.when(F.col("lo") <= F.col("hi"), F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY")))
-    params = reqs.where("valid").select("param_key", "scope_unit", "w", "lo", "hi").distinct()
-    return params.select("param_key", "scope_unit", "w", F.explode(days).alias("day"))
+    order = Window.partitionBy(*keys).orderBy("day")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    numbered = days.where(F.col("day").isNotNull()).withColumn("n", F.row_number().over(order)).select(
+        *keys,
+        "n",
+        "day",
+        F.coalesce(F.datediff(F.lead("day").over(order), "day"), F.lit(1)).alias("lasts"),
+        *(total.over(so_far).alias(name) for name, total in running.items()),
+    )
+    rows = F.sort_array(F.collect_list(F.struct("n", "day", "lasts", *running))).alias("rows")
+    return numbered.groupBy(*keys).agg(F.min("day").alias("first"), rows).withColumn(
+        "until", F.flatten(F.transform("rows", lambda r: F.array_repeat(r["n"], r["lasts"])))
+    )
 
 
-def _scope_days(unit_days: DataFrame) -> DataFrame:
-    """Daily sums per unit (unit set) and for the whole hospital (unit null), from (unit, day) sums."""
-    per_unit = unit_days.where(F.col("unit").isNotNull()).select(
-        "unit", "day", F.col("weighted_score").alias("ws"), F.col("level_count").alias("lvl_cnt")
-    )
-    hospital = unit_days.groupBy("day").agg(
-        F.sum("weighted_score").cast("bigint").alias("ws"), F.sum("level_count").alias("lvl_cnt")
-    ).withColumn("unit", F.lit(None).cast("string"))
-    return per_unit.unionByName(hospital)
+def _rows_until(day: Column) -> Column:
+    """How many rows a history has up to and with a calendar day, which may lie outside its span."""
+    at = F.datediff(day, F.col("first"))
+    return F.when(at < 0, F.lit(0)).otherwise(F.get("until", F.least(at, F.size("until") - 1)))
 
 
-def _pair_running_totals(pair_days: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
-    """Per (unit, category) and calendar day: running weight sum and running report count.
+def _total_at(n: Column, name: str) -> Column:
+    """A running total of a history after its first ``n`` rows."""
+    return F.coalesce(F.get("rows", (n - 1).cast("int"))[name], F.lit(0))
 
-    Every pair gets every calendar day from its first report to the end of
-    the data's span, so the total of any period is the difference of two
-    rows, read with an equality join (a day before a pair's first report has
-    no row and counts as zero). Rows are keyed twice: by their unit (for
-    single-unit requests) and with a null scope (for whole-hospital requests).
-    """
-    pairs = pair_days.where(F.col("unit").isNotNull() & F.col("category").isNotNull()).select(
-        "unit", "category", "day", F.col("weighted_score").alias("ws"), "reports"
-    )
-    starts = pairs.groupBy("unit", "category").agg(F.min("day").alias("start"))
-    # The explode multiplies each pair by up to a calendar of days; shuffling after it lets the
-    # window's partitions be sized on the exploded rows, not on the short pair list. A range
-    # shuffle is used because a hash shuffle on the keys the pair list already has is dropped
-    # as redundant, and it still keeps each pair in one partition for the window.
-    calendar = starts.select(
-        "unit", "category", F.explode(F.sequence("start", last_day, F.expr("INTERVAL 1 DAY"))).alias("day")
-    ).repartitionByRange("unit", "category")
-    running = Window.partitionBy("unit", "category").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    dense = calendar.join(pairs, ["unit", "category", "day"], "left").select(
-        "unit",
-        "category",
-        "day",
-        F.sum(F.coalesce("ws", F.lit(0))).over(running).alias("cum_ws"),
-        F.sum(F.coalesce("reports", F.lit(0))).over(running).alias("cum_reports"),
-    )
-    return dense.withColumn("scope_unit", F.explode(F.array(F.col("unit"), F.lit(None).cast("string"))))
-
-
-def _period_burden(reqs: DataFrame, running: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
-    """Per distinct (scope, period) and (unit, category) with reports in it: the period's weight total."""
-    bounded = reqs.where("valid").select("period_key", "scope_unit", "lo", "hi").distinct().select(
-        "period_key",
-        "scope_unit",
-        F.greatest(F.col("lo"), first_day).alias("lo"),
-        F.least(F.col("hi"), last_day).alias("hi"),
-    ).where(F.col("lo") <= F.col("hi"))
-    ends = bounded.select("period_key", "scope_unit", F.col("hi").alias("day"), F.lit(1).alias("sign"))
-    starts = bounded.where(F.col("lo") > first_day).select(
-        "period_key", "scope_unit", F.date_sub("lo", 1).alias("day"), F.lit(-1).alias("sign")
-    )
-    lookups = ends.unionByName(starts)
-    joined = lookups.join(
-        running,
-        lookups["scope_unit"].eqNullSafe(running["scope_unit"]) & (lookups["day"] == running["day"]),
-        "inner",
-    )
-    return (
-        joined.groupBy("period_key", "unit", "category")
-        .agg(
-            F.sum(F.col("sign") * F.col("cum_ws")).cast("bigint").alias("total"),
-            F.sum(F.col("sign") * F.col("cum_reports")).alias("reports"),
-        )
-        .where(F.col("reports") > 0)
-    )
 
+def _total_between(before: Column, last: Column, name: str) -> Column:
+    """What a history's rows ``before`` + 1 to ``last`` add to a running total."""
+    return _total_at(last, name) - _total_at(before, name)
 
-def _verdicts(series: DataFrame) -> DataFrame:
-    """Per request: the latest complete row, its centred-trend kinetics and the baseline."""
-    order = Window.partitionBy("param_key").orderBy("day")
-    whole = Window.partitionBy("param_key")
-    w = F.col("w")
-    numbered = series.withColumns(
-        {
-            "rn": F.row_number().over(order),
-            "cs": F.sum("ws").over(order.rowsBetween(Window.unboundedPreceding, 0)),
-            "n": F.count(F.lit(1)).over(whole),
-        }
-    ).withColumn("L", F.max(F.when((F.col("rn") > 2 * w) & (F.col("lvl_cnt") > 0), F.col("rn"))).over(whole))
-
-    # Centred frame of row j: rows max(1, j - floor(w/2)) .. min(n, j + floor((w-1)/2)).
-    before, after = F.floor(w / 2), F.floor((w - 1) / 2)
-    bounds = {}
-    for m in range(3):
-        j = F.col("L") - m * w
-        bounds[f"hi{m}"] = F.least(F.col("n"), j + after)
-        bounds[f"lo{m}"] = F.greatest(F.lit(1), j - before)
-    numbered = numbered.withColumns(bounds)
-
-    def running_sum_at(index: str) -> Column:
-        return F.coalesce(F.max(F.when(F.col("rn") == F.col(index), F.col("cs"))), F.lit(0))
-
-    picks = []
-    for m in range(3):
-        picks += [
-            running_sum_at(f"hi{m}").alias(f"cs_hi{m}"),
-            F.coalesce(F.max(F.when(F.col("rn") == F.col(f"lo{m}") - 1, F.col("cs"))), F.lit(0)).alias(f"cs_lo{m}"),
-            F.max(F.col(f"hi{m}") - F.col(f"lo{m}") + 1).alias(f"rows{m}"),
-        ]
-    agg = numbered.groupBy("param_key").agg(
-        F.max("L").alias("L"),
-        F.max("w").cast("double").alias("wd"),
-        F.max(F.when(F.col("rn") == F.col("L"), F.col("day"))).alias("latest_date"),
-        F.max(F.when(F.col("rn") == F.col("L"), F.col("ws"))).alias("weighted_score"),
-        F.avg("ws").alias("mean_val"),
-        F.stddev_samp("ws").alias("std_val"),
-        *picks,
+
+def _verdicts(reqs: DataFrame, unit_days: DataFrame) -> DataFrame:
+    """The requests with their latest complete row, its centred-trend acceleration and the baseline."""
+    square = F.col("ws").cast("decimal(18,0)") * F.col("ws").cast("decimal(18,0)")
+    running = {
+        "total": F.sum("ws"),
+        "squares": F.sum(square),
+        "complete": F.max(F.when(F.col("levels") > 0, F.col("n"))),
+    }
+    hospital = unit_days.groupBy("day").agg(F.sum("ws").alias("ws"), F.sum("levels").alias("levels"))
+    hospital = _histories(hospital.withColumn("scope", F.lit(True)), ["scope"], running)
+    units = _histories(unit_days.where(F.col("unit").isNotNull()), ["unit"], running)
+    # The hospital's history is a single row, as long as the calendar.
+    series = (
+        reqs.where(F.col("scope_unit").isNull())
+        .join(F.broadcast(hospital), F.col("scope_unit").isNull() == F.col("scope"), "left")
+        .drop("scope")
+        .unionByName(reqs.join(units, F.col("scope_unit") == F.col("unit")).drop("unit"))
     )
-    smooth = [(F.col(f"cs_hi{m}") - F.col(f"cs_lo{m}")) / F.col(f"rows{m}").cast("double") for m in range(3)]
-    v0 = (smooth[0] - smooth[1]) / F.col("wd")
-    v1 = (smooth[1] - smooth[2]) / F.col("wd")
-    return agg.select(
-        "param_key",
-        "latest_date",
-        "weighted_score",
-        F.when(F.col("L").isNotNull(), (v0 - v1) / F.col("wd")).alias("acceleration"),
-        "mean_val",
-        "std_val",
+
+    w, n, latest = F.col("w"), F.col("n"), F.col("latest")
+    placed = series.select(
+        "request_id", "w", "first", "rows", "until",
+        _rows_until(F.date_sub("lo", 1)).cast("bigint").alias("before"),
+        _rows_until(F.col("hi")).cast("bigint").alias("end"),
+    ).withColumn("n", F.col("end") - F.col("before"))
+    complete = _total_at(F.col("end"), "complete") - F.col("before")
+    placed = placed.withColumn("latest", F.when(complete > 2 * w, complete)).where("latest IS NOT NULL")
+
+    def centred(row: Column) -> Column:
+        """Mean of the rows max(1, row - floor(w / 2)) to min(n, row + floor((w - 1) / 2)) of the period."""
+        start, stop = F.greatest(F.lit(1), row - F.floor(w / 2)), F.least(n, row + F.floor((w - 1) / 2))
+        return _total_between(F.col("before") + start - 1, F.col("before") + stop, "total") / (stop - start + 1)
+
+    smooth = [centred(latest - m * w) for m in range(3)]
+    total = _total_between(F.col("before"), F.col("end"), "total")
+    squares = _total_between(F.col("before"), F.col("end"), "squares")
+    # In whole numbers, so that a constant series has a deviation of exactly 0.
+    spread = n.cast("decimal(10,0)") * squares - total.cast("decimal(19,0)") * total.cast("decimal(19,0)")
+    at = F.col("before") + latest
+    return placed.select(
+        "request_id",
+        F.get("rows", (at - 1).cast("int"))["day"].alias("latest_date"),
+        _total_between(at - 1, at, "total").alias("weighted_score"),
+        (((smooth[0] - smooth[1]) / w - (smooth[1] - smooth[2]) / w) / w).alias("acceleration"),
+        (total / n).alias("mean_val"),
+        F.sqrt(spread.cast("double") / n / (n - 1)).alias("std_val"),
     )
 
 
+def _hotspots(reqs: DataFrame, cube: DataFrame) -> DataFrame:
+    """Per distinct scope and period: the (unit, category) with the largest total among those with reports in it."""
+    pairs = _histories(
+        cube.where(F.col("unit").isNotNull() & F.col("category").isNotNull()),
+        ["unit", "category"],
+        {"total": F.sum("ws"), "reports": F.sum("reports")},
+    ).withColumn("bucket", F.pmod(F.hash("unit", "category"), F.lit(PAIR_BUCKETS)))
+    periods = reqs.select("period_key", "scope_unit", "lo", "hi").distinct()
+    buckets = F.explode(F.sequence(F.lit(0), F.lit(PAIR_BUCKETS - 1))).alias("bucket")
+
+    def totals(scope: DataFrame) -> DataFrame:
+        before, end = _rows_until(F.date_sub("lo", 1)), _rows_until(F.col("hi"))
+        return scope.select(
+            "period_key", "unit", "category",
+            _total_between(before, end, "total").alias("total"),
+            _total_between(before, end, "reports").alias("reports"),
+        ).where("reports > 0")
+
+    hospital = periods.where(F.col("scope_unit").isNull()).select("*", buckets).join(pairs, "bucket")
+    one_unit = periods.join(pairs, F.col("scope_unit") == F.col("unit"))
+    return burden_pick(totals(hospital).unionByName(totals(one_unit)), "total", ["period_key"])
+
+
 def request_briefs(scored: DataFrame, requests: DataFrame) -> DataFrame:
     """One brief per request_id: verdict, momentum and burden hotspot of its own scope and period.
 
     Requests with a null or non-positive window, or a mode that is not one of
     the three exact labels, get status 'INVALID REQUEST' and nulls elsewhere.
     """
-    sums = materialize(grouped_sums(scored, {"unit_day": ["unit", "day"], "pair_day": ["unit", "category", "day"]}))
-    unit_days = set_rows(sums, "unit_day", ["unit", "day"])
-    first_day, last_day = span_of(unit_days)
-    reqs = _requests(requests, first_day, last_day).withColumns(
-        {
-            "param_key": F.to_json(F.struct("scope_unit", "lo", "hi", "w", "k")),
-            "period_key": F.to_json(F.struct("scope_unit", "lo", "hi")),
-        }
+    cube = materialize(
+        scored.groupBy("unit", "category", "day").agg(
+            score_sum("weighted_score").alias("ws"), F.count("raw_level").alias("levels"), F.count(F.lit(1)).alias("reports")
+        )
     )
-    param_days = _parameter_days(reqs)
-
-    scope = _scope_days(unit_days)
-    series = param_days.join(
-        scope, (param_days["scope_unit"].eqNullSafe(scope["unit"])) & (param_days["day"] == scope["day"]), "inner"
-    ).select("param_key", "w", param_days["day"].alias("day"), "ws", "lvl_cnt")
-    verdicts = _verdicts(series)
-
-    pair_days = set_rows(sums, "pair_day", ["unit", "category", "day"])
-    burden = _period_burden(reqs, _pair_running_totals(pair_days, first_day, last_day), first_day, last_day)
-    hot = burden_pick(burden, "total", ["period_key"])
-
+    unit_days = cube.groupBy("unit", "day").agg(F.sum("ws").alias("ws"), F.sum("levels").alias("levels"))
+    first_day, last_day = span_of(cube)
+    reqs = _requests(requests, first_day, last_day).withColumn("period_key", F.to_json(F.struct("scope_unit", "lo", "hi")))
+    asked = reqs.where("valid")
     joined = (
-        reqs.select("request_id", "valid", "k", "param_key", "period_key")
-        .join(verdicts, "param_key", "left")
-        .join(hot, "period_key", "left")
+        reqs.select("request_id", "valid", "k", "period_key")
+        .join(_verdicts(asked, unit_days), "request_id", "left")
+        .join(_hotspots(asked, cube), "period_key", "left")
     )
     no_data = F.col("latest_date").isNull()
     z = z_score("weighted_score", "mean_val", "std_val")

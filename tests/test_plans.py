@@ -46,21 +46,11 @@ def test_unit_windows_are_hash_partitioned_by_unit(spark):
 def test_exploded_grids_are_shuffled_after_the_explode(spark):
     from harmpulse.functions.scoring import with_scores
     from harmpulse.operators import matrix as M
-    from harmpulse.operators.aggregates import grouped_sums, set_rows
-    from harmpulse.operators.hotspots import span_of
-    from harmpulse.plans.requests import _pair_running_totals
     from harmpulse.sources.tables import read_incidents
 
     scored = with_scores(read_incidents(spark, data_dir("sf0.001")))
-    sums = grouped_sums(scored, {"pair_day": ["unit", "category", "day"]})
-    first, last = span_of(scored)
-    plans = [
-        plan(_pair_running_totals(set_rows(sums, "pair_day", ["unit", "category", "day"]), first, last)),
-        plan(M.fill_weeks(M.weekly_sums(scored))),
-    ]
-    for text in plans:
-        lines = text.split("\n")
-        generate = max(i for i, line in enumerate(lines) if "Generate explode" in line)
-        # Plans print parents above children: the shuffle right above the explode sizes the grid.
-        above = [line for line in lines[:generate] if "Exchange" in line]
-        assert above and ("hashpartitioning" in above[-1] or "rangepartitioning" in above[-1])
+    lines = plan(M.fill_weeks(M.weekly_sums(scored))).split("\n")
+    generate = max(i for i, line in enumerate(lines) if "Generate explode" in line)
+    # Plans print parents above children: the shuffle right above the explode sizes the grid.
+    above = [line for line in lines[:generate] if "Exchange" in line]
+    assert above and ("hashpartitioning" in above[-1] or "rangepartitioning" in above[-1])

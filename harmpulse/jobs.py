@@ -43,9 +43,12 @@ STORED_COLUMNS = ["incident_id", "occurred_at", "unit", "category", "harm_level"
 FOCUS_UNIT = "Emergency Dept"
 
 
-def scored_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Incidents with day, raw_level and weighted_score attached."""
-    return with_scores(read_incidents(spark, tables_dir))
+def scored_incidents(
+    spark: SparkSession, tables_dir: str, unit: str | None = None, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """Incidents of a unit and day period (by default all) with day, raw_level and weighted_score attached."""
+    kept = FL.filter_scope(FL.filter_period_days(read_incidents(spark, tables_dir), start, end), unit)
+    return with_scores(kept)
 
 
 # ---- scoring and filters -------------------------------------------------------------------
@@ -130,9 +133,11 @@ def unit_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.unit_category_totals(scored_incidents(spark, tables_dir))
 
 
-def category_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Period totals per category with both scores: the harm distribution."""
-    return A.category_distribution(scored_incidents(spark, tables_dir))
+def category_distribution(
+    spark: SparkSession, tables_dir: str, unit: str | None = None, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """Totals per category with both scores: the harm distribution of a unit and day period."""
+    return A.category_distribution(scored_incidents(spark, tables_dir, unit, start, end))
 
 
 def kinetics_rollup(spark: SparkSession, tables_dir: str, w: int = 7) -> DataFrame:
@@ -174,14 +179,28 @@ def daily_unit_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.daily_unit_pivot(scored_incidents(spark, tables_dir))
 
 
-def weekly_resample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monday-to-Sunday weighted totals per unit, empty weeks 0."""
-    return M.weekly_resample(scored_incidents(spark, tables_dir))
+def weekly_resample(
+    spark: SparkSession,
+    tables_dir: str,
+    unit: str | None = None,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    score: str = "weighted_score",
+) -> DataFrame:
+    """Monday-to-Sunday totals per unit, empty weeks 0; ``score`` may be ``raw_level`` for linear ones."""
+    return M.weekly_resample(scored_incidents(spark, tables_dir, unit, start, end), score)
 
 
-def weekly_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Wide unit x week intensity matrix, one column per week of the data's span."""
-    weekly = M.weekly_resample(scored_incidents(spark, tables_dir))
+def weekly_matrix(
+    spark: SparkSession,
+    tables_dir: str,
+    unit: str | None = None,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    score: str = "weighted_score",
+) -> DataFrame:
+    """Wide unit x week intensity matrix, one column per week of the kept reports' span."""
+    weekly = weekly_resample(spark, tables_dir, unit, start, end, score)
     span = weekly.agg(F.min("week_end").alias("lo"), F.max("week_end").alias("hi")).first()
     weeks = []
     if span["lo"] is not None:
@@ -254,9 +273,17 @@ def complete_rows(spark: SparkSession, tables_dir: str, w: int = 7) -> DataFrame
 # ---- control chart -------------------------------------------------------------------------
 
 
-def control_series(spark: SparkSession, tables_dir: str, w: int = 7, k: int = 2) -> DataFrame:
-    """The whole-hospital control-chart table."""
-    return D.control_series(scored_incidents(spark, tables_dir), w, k)
+def control_series(
+    spark: SparkSession,
+    tables_dir: str,
+    w: int = 7,
+    k: int = 2,
+    unit: str | None = None,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+) -> DataFrame:
+    """The control-chart table of a unit and day period, by default the whole hospital's."""
+    return D.control_series(scored_incidents(spark, tables_dir, unit, start, end), w, k)
 
 
 def unit_control_series(spark: SparkSession, tables_dir: str, w: int = 7, k: int = 2) -> DataFrame:
@@ -500,20 +527,21 @@ def trend_brief(
     start: dt.datetime = dt.datetime(2022, 1, 1),
     end: dt.datetime = dt.datetime(2026, 12, 1),
     w: int = 7,
+    unit: str | None = None,
 ) -> DataFrame:
-    """Whole-hospital median trend brief over a timestamp-bounded period."""
-    return MD.trend_brief(scored_incidents(spark, tables_dir), start, end, w)
+    """Median trend brief of one unit or the whole hospital over a timestamp-bounded period."""
+    return MD.trend_brief(scored_incidents(spark, tables_dir), start, end, w, unit)
 
 
 def anomaly_brief(
     spark: SparkSession,
     tables_dir: str,
-    unit: str = FOCUS_UNIT,
+    unit: str | None = FOCUS_UNIT,
     start: dt.datetime = dt.datetime(2024, 1, 1),
     end: dt.datetime = dt.datetime(2025, 12, 31),
     w: int = 15,
 ) -> DataFrame:
-    """One unit's trend brief with its acceleration band and anomaly flag."""
+    """The trend brief of one unit, or of the whole hospital with None, with its acceleration band and anomaly flag."""
     return MD.anomaly_brief(scored_incidents(spark, tables_dir), unit, start, end, w)
 
 
@@ -561,9 +589,16 @@ def category_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_position(dist, ["quadratic_total", "category"]).select("position", "category", "quadratic_total")
 
 
-def hotspot_by_burden(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The (unit, category) with the largest quadratic harm over the period."""
-    return H.hotspot_by_burden(scored_incidents(spark, tables_dir))
+def hotspot_by_burden(
+    spark: SparkSession,
+    tables_dir: str,
+    unit: str | None = None,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    score: str = "weighted_score",
+) -> DataFrame:
+    """The (unit, category) with the largest harm over a unit and day period, quadratic unless ``score`` says otherwise."""
+    return H.hotspot_by_burden(scored_incidents(spark, tables_dir, unit, start, end), score)
 
 
 # ---- requests ------------------------------------------------------------------------------

@@ -53,18 +53,9 @@ def complete_rows(series: DataFrame, measures: list[str] = KINETIC_MEASURES) ->
     return series.where(cond)
 
 
-def day_in_period(day_col: str, start, end):
-    """Condition: ``day_col`` within [start, end], a null bound not limiting (Columns or values)."""
-    s = start if not isinstance(start, (dt.date, type(None))) else F.lit(start).cast("date")
-    e = end if not isinstance(end, (dt.date, type(None))) else F.lit(end).cast("date")
-    day = F.col(day_col) if isinstance(day_col, str) else day_col
-    return (s.isNull() | (day >= s)) & (e.isNull() | (day <= e))
-
-
 __all__ = [
     "KINETIC_MEASURES",
     "complete_rows",
-    "day_in_period",
     "drop_warmup",
     "filter_period_days",
     "filter_period_timestamps",

@@ -100,15 +100,15 @@ def latest_category_breakdown(cube: DataFrame, data_date: Column) -> DataFrame:
 
 
 def primary_driver(units: DataFrame, breakdown: DataFrame) -> DataFrame:
-    """Per unit, the category with the largest rpn in ``breakdown``; 'N/A' when it has none.
+    """``units`` with the category of each unit's largest rpn in ``breakdown``; 'N/A' when it has none.
 
-    ``units`` holds one row per unit to report.
+    ``units`` holds one row per unit to report; its other columns are kept.
     """
     top = breakdown.groupBy("unit").agg(
         F.min_by(F.col("category"), F.struct((-F.col("rpn")).alias("r"), F.col("category").alias("c"))).alias("driver")
     )
     return units.join(top, "unit", "left").select(
-        "unit", F.coalesce(F.col("driver"), F.lit(NOT_AVAILABLE)).alias("primary_driver")
+        *units.columns, F.coalesce(F.col("driver"), F.lit(NOT_AVAILABLE)).alias("primary_driver")
     )
 
 

@@ -81,31 +81,31 @@ def _latest_labels(prefix: str = "last") -> list:
     ]
 
 
-def _panel_and_linear_hotspot(kept: DataFrame, w: int):
-    """The median panel of ``kept`` and its linear burden hotspot (a struct scalar), from one stored pass."""
+def _trend_and_linear_hotspot(scored: DataFrame, unit: str | None, start: dt.datetime, end: dt.datetime, w: int):
+    """A unit's median panel, or the roll-up of all units, with the linear burden hotspot as a struct scalar."""
+    kept = filter_scope(filter_period_timestamps(scored, start, end), unit)
     sums = materialize(grouped_sums(kept, {"unit_day": ["unit", "day"], "pair": ["unit", "category"]}))
     daily = set_rows(sums, "unit_day", ["unit", "day"]).where(F.col("unit").isNotNull())
     panel = panel_from_daily(daily.select("unit", "day", F.col("level_sum").cast("bigint").alias("total_rpn")), w)
     pairs = set_rows(sums, "pair", ["unit", "category"]).where(F.col("unit").isNotNull() & F.col("category").isNotNull())
     hot = burden_pick(pairs.select("unit", "category", F.col("level_sum").alias("total")), "total")
-    return panel, scalar_of(hot, F.struct("unit", "category"))
+    return panel if unit is not None else kinetics_rollup(panel), scalar_of(hot, F.struct("unit", "category"))
 
 
-def trend_brief(scored: DataFrame, start: dt.datetime, end: dt.datetime, w: int = 7) -> DataFrame:
-    """Whole-hospital roll-up brief over a timestamp period, with the linear burden hotspot."""
-    panel, hot = _panel_and_linear_hotspot(filter_period_timestamps(scored, start, end), w)
-    roll = kinetics_rollup(panel)
-    last = roll.agg(F.max_by(F.struct("day", "total_rpn", "rpn_smooth", "acceleration"), "day").alias("last"))
+def trend_brief(scored: DataFrame, start: dt.datetime, end: dt.datetime, w: int = 7, unit: str | None = None) -> DataFrame:
+    """Brief on one unit or the whole hospital over a timestamp period, with the linear burden hotspot."""
+    view, hot = _trend_and_linear_hotspot(scored, unit, start, end, w)
+    last = view.agg(F.max_by(F.struct("day", "total_rpn", "rpn_smooth", "acceleration"), "day").alias("last"))
     return last.where(F.col("last").isNotNull()).select(
         *_latest_labels(), hot["unit"].alias("hotspot_unit"), hot["category"].alias("hotspot_category")
     )
 
 
 def anomaly_brief(
-    scored: DataFrame, unit: str, start: dt.datetime, end: dt.datetime, w: int = 15
+    scored: DataFrame, unit: str | None, start: dt.datetime, end: dt.datetime, w: int = 15
 ) -> DataFrame:
-    """One unit's trend brief with the 2-sigma acceleration band of its view and an anomaly flag."""
-    view, hot = _panel_and_linear_hotspot(filter_scope(filter_period_timestamps(scored, start, end), unit), w)
+    """The trend brief with the 2-sigma acceleration band of its unit or the whole hospital and an anomaly flag."""
+    view, hot = _trend_and_linear_hotspot(scored, unit, start, end, w)
     agg = view.agg(
         F.max_by(F.struct("day", "total_rpn", "rpn_smooth", "acceleration"), "day").alias("last"),
         F.avg("acceleration").alias("accel_mean"),

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harmpulse.functions.classify import short_tier, trajectory_direction
 from harmpulse.operators.aggregates import (
     daily_linear,
-    grouped_sums,
+    distinct_units,
     materialize,
-    set_rows,
+    score_sum,
     unit_category_daily_rpn,
     unit_daily_from_cube,
 )
@@ -39,33 +39,19 @@ def unit_raw_kinetics(scored: DataFrame, w: int = 7) -> DataFrame:
 
 
 def raw_sums(scored: DataFrame) -> DataFrame:
-    """The daily cube, the daily totals and the unit list from one scan, stored once."""
-    sets = {"cube": ["day", "unit", "category"], "day": ["day"], "unit": ["unit"]}
-    return materialize(grouped_sums(scored, sets))
+    """Linear totals per day, unit and category, null keys kept, from one scan and stored once."""
+    return materialize(scored.groupBy("day", "unit", "category").agg(score_sum("raw_level").alias("rpn")))
 
 
 def cube_of(sums: DataFrame) -> DataFrame:
     """The daily (unit, category) cube of linear totals from ``raw_sums``."""
-    cube = set_rows(sums, "cube", ["day", "unit", "category"])
-    return cube.where(F.col("unit").isNotNull() & F.col("category").isNotNull()).select(
-        "day", "unit", "category", F.col("level_sum").cast("bigint").alias("rpn")
-    )
-
-
-def data_date_of(sums: DataFrame) -> Column:
-    """The latest calendar day over all reports, from ``raw_sums``."""
-    return latest_day(set_rows(sums, "day", ["day"]))
-
-
-def units_of(sums: DataFrame) -> DataFrame:
-    """Every non-null unit of the reports, from ``raw_sums``."""
-    return set_rows(sums, "unit", ["unit"]).where(F.col("unit").isNotNull()).select("unit")
+    return sums.where(F.col("unit").isNotNull() & F.col("category").isNotNull())
 
 
 def priority_drilldown(scored: DataFrame, w: int = 7) -> DataFrame:
     """Latest global acceleration, the raw hotspot unit with its score and primary category, and freshness."""
     sums = raw_sums(scored)
-    daily = set_rows(sums, "day", ["day"]).select("day", F.col("level_sum").cast("bigint").alias("total_rpn"))
+    daily = sums.groupBy("day").agg(F.sum("rpn").alias("total_rpn"))
     glob = scalar_of(
         last_row(kinematics(daily, "total_rpn", w), ["day", "total_rpn", "velocity", "acceleration"]), "last"
     )
@@ -96,10 +82,9 @@ def unit_diagnosis(scored: DataFrame, w: int = 7) -> DataFrame:
     cube = cube_of(sums)
     panel = drop_warmup(kinematics(unit_daily_from_cube(cube), "total_rpn", w, ["unit"]))
     last = last_row(panel, ["day", "total_rpn", "velocity", "acceleration"], ["unit"])
-    data_date = data_date_of(sums)
-    drivers = primary_driver(last.select("unit"), latest_category_breakdown(cube, data_date))
+    data_date = latest_day(sums)
     a = F.col("last.acceleration")
-    return last.join(drivers, "unit", "left").select(
+    return primary_driver(last, latest_category_breakdown(cube, data_date)).select(
         "unit",
         F.col("last.day").alias("as_of_date"),
         F.col("last.total_rpn").cast("bigint").alias("total_rpn"),
@@ -115,11 +100,10 @@ def unit_diagnosis(scored: DataFrame, w: int = 7) -> DataFrame:
 
 def drivers_on_latest_day(scored: DataFrame) -> DataFrame:
     """Every unit's primary category on the data's latest day ('N/A' without rows that day)."""
-    sums = raw_sums(scored)
-    return primary_driver(units_of(sums), latest_category_breakdown(cube_of(sums), data_date_of(sums)))
+    return primary_driver(distinct_units(scored), breakdown_on_latest_day(scored))
 
 
 def breakdown_on_latest_day(scored: DataFrame) -> DataFrame:
-    """The cube's rows on the data's latest day."""
-    sums = raw_sums(scored)
-    return latest_category_breakdown(cube_of(sums), data_date_of(sums))
+    """The cube's rows on the data's latest day; only that day's reports are read and summed."""
+    midnight = latest_day(scored).cast("timestamp_ntz")
+    return unit_category_daily_rpn(scored.where(F.col("occurred_at") >= midnight))

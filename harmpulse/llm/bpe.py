@@ -51,24 +51,24 @@ def merge_symbols(symbols: list[int], ranks: dict[tuple[int, int], int], merged:
     ``ranks`` gives the rank of a pair of symbols that can merge, ``merged``
     the resulting symbol by rank.
     """
-    symbols, end = list(symbols), len(symbols)
-    before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+    end, rank_of = len(symbols), ranks.get
+    symbols = [*symbols, -1]  # merges with nothing, so that the last symbol needs no special case
+    before, after = list(range(-1, end)), list(range(1, end + 2))
     # A queue entry is rank * end + place of the left symbol, which orders as the pair of the two would.
-    queue = [ranks[pair] * end + i for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]
+    queue = [rank * end + i for i, rank in enumerate(map(rank_of, zip(symbols, symbols[1:]))) if rank is not None]
     heapq.heapify(queue)
     while queue:
         rank, left = divmod(heapq.heappop(queue), end)
         right = after[left]
-        if right == end or ranks.get((symbols[left], symbols[right])) != rank:
+        if rank_of((symbols[left], symbols[right])) != rank:
             continue  # one of the two has been merged since
         symbols[left], symbols[right] = merged[rank], -1
         following = after[left] = after[right]
-        if following < end:
-            before[following] = left
-            if (pair := (symbols[left], symbols[following])) in ranks:
-                heapq.heappush(queue, ranks[pair] * end + left)
-        if (previous := before[left]) >= 0 and (pair := (symbols[previous], symbols[left])) in ranks:
-            heapq.heappush(queue, ranks[pair] * end + previous)
+        before[following] = left
+        if (new := rank_of((symbols[left], symbols[following]))) is not None:
+            heapq.heappush(queue, new * end + left)
+        if (previous := before[left]) >= 0 and (new := rank_of((symbols[previous], symbols[left]))) is not None:
+            heapq.heappush(queue, new * end + previous)
     return [s for s in symbols if s >= 0]
 
 

@@ -3,13 +3,18 @@
 Two first-order Markov models over characters are trained from labelled
 strings, one from secrets and one from ordinary identifiers and long words. A
 string is taken for a secret where the log-likelihood ratio of the two models
-exceeds a threshold. Everything runs as DataFrame functions.
+exceeds a threshold. The secrets are those of known formats in the texts. The
+ordinary strings are a fixed sample that comes with this module, so strings that
+are still to be judged teach neither model, however many of them there are.
+Everything runs as DataFrame functions.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harmpulse.llm.spans import as_text, in_text_order, matches, of_kind, once, replace_spans
@@ -28,6 +33,11 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}+"
 ALPHABET = "^?ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: A secret must be this many times (as a natural logarithm) likelier under the model of secrets.
 LEAST_RATIO = 12.0
+#: How many steps from a character the general frequency of the next one weighs as much as.
+FALLBACK_STEPS = 20
+#: About 4,400 strings known to be ordinary: words of four languages, also in capitals, names and
+#: paths of Python's standard library, numbers, dates, alphabets and ruled lines.
+ORDINARY_STRINGS = Path(__file__).with_name("ordinary_strings.txt")
 _SPAN = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -70,6 +80,13 @@ def _steps(string: Column) -> Column:
     return once(_codes(string), lambda c: F.zip_with(F.slice(c, F.lit(1), F.size(c) - 1), F.slice(c, F.lit(2), F.size(c) - 1), step))
 
 
+def labelled_strings(spark: SparkSession, found: DataFrame) -> DataFrame:
+    """Rows (string, secret): the ``known`` secrets of the texts, and the fixed sample of ordinary strings."""
+    words = F.split(F.lit(" ".join(ORDINARY_STRINGS.read_text(encoding="ascii").split())), " ")
+    ordinary = spark.range(1).select(F.explode(words).alias("string"), F.lit(False).alias("secret"))
+    return found.select(F.explode("known").alias("string"), F.lit(True).alias("secret")).unionByName(ordinary)
+
+
 def train_models(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of every character step, from rows (string, secret).
 
@@ -96,7 +113,7 @@ def train_models(samples: DataFrame) -> list[float]:
         counts[[row["step"] for row in steps]] = [row[kind] for row in steps]
         counts = np.maximum(counts - 1, 0).reshape(size, size)  # a step met once may stem from a stray string of the other class
         common = (counts.sum(0) + 0.5) / (counts.sum() + 0.5 * size)
-        return (counts + size * common) / (counts.sum(1, keepdims=True) + size)
+        return (counts + FALLBACK_STEPS * common) / (counts.sum(1, keepdims=True) + FALLBACK_STEPS)
 
     secret = 0.5 * probabilities("secret") + 0.5 / size
     return np.log(secret / probabilities("ordinary")).ravel().tolist()
@@ -123,16 +140,12 @@ def scan_secrets(docs: DataFrame, text_col: str = "text", keep: list[str] | None
     Returns the columns named in ``keep`` (by default all but the text), ``base``
     with the spans of known formats and ``spans`` with all of them, in text
     order. ``samples`` may give labelled strings (string, secret); without it,
-    secrets of known formats and all other long strings of these texts serve.
+    secrets of known formats in these texts and ``ORDINARY_STRINGS`` serve.
     A null or empty text has no spans. Repeated rows are scanned alike, and an
     empty table gives an empty result. Columns named like a result are replaced.
     """
     found = store_table(find_candidates(docs, text_col, keep), "secret-candidates")
-    if samples is None:
-        samples = found.select(F.explode("known").alias("string"), F.lit(True).alias("secret")).unionByName(
-            found.select(F.explode("unknown.match").alias("string"), F.lit(False).alias("secret"))
-        )
-    model = train_models(samples)
+    model = train_models(labelled_strings(docs.sparkSession, found) if samples is None else samples)
     random = random_spans(F.col("unknown"), model)
     spans = F.when(F.size("unknown") > 0, in_text_order(F.concat("base", random), KINDS)).otherwise(F.col("base"))
     return found.withColumn("spans", spans).drop("known", "unknown")
@@ -141,22 +154,10 @@ def scan_secrets(docs: DataFrame, text_col: str = "text", keep: list[str] | None
 def redact_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents with every secret replaced by its kind, as in ``[HEX]``; all columns and rows stay.
 
-    The texts are scanned where they lie and not moved: only the long strings
-    outside known formats are gathered, to train the models.
+    The texts are scanned where they lie and not moved: only the secrets of
+    known formats are gathered, to train the models.
     """
-    found = find_candidates(docs, text_col, [])
-    strings = store_table(
-        found.select(
-            F.explode(
-                F.concat(
-                    F.transform("known", lambda s: F.struct(s.alias("string"), F.lit(True).alias("secret"))),
-                    F.transform("unknown", lambda m: F.struct(m["match"].alias("string"), F.lit(False).alias("secret"))),
-                )
-            ).alias("s")
-        ).select("s.*"),
-        "secret-samples",
-    )
-    model = train_models(strings)
+    model = train_models(labelled_strings(docs.sparkSession, find_candidates(docs, text_col, [])))
     scanned = find_candidates(docs.withColumn("_original", F.struct(*docs.columns)), text_col, ["_original"])
     random = random_spans(F.col("unknown"), model)
     text = F.col("_original")[text_col]

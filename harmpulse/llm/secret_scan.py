@@ -129,9 +129,8 @@ def log_ratio(string: Column, model: list[float]) -> Column:
 
 
 def random_spans(unknown: Column, model: list[float]) -> Column:
-    """Spans of the strings that hold letters and digits and that the models take for secrets."""
-    mixed = lambda s: s.rlike("[0-9]") & s.rlike("[A-Za-z]")
-    return of_kind(unknown, "random", lambda s: mixed(s) & (log_ratio(s, model) >= LEAST_RATIO))
+    """Spans of the strings that the models take for secrets, whatever characters they hold."""
+    return of_kind(unknown, "random", lambda s: log_ratio(s, model) >= LEAST_RATIO)
 
 
 def scan_secrets(docs: DataFrame, text_col: str = "text", keep: list[str] | None = None, samples: DataFrame | None = None) -> DataFrame:

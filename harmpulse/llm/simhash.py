@@ -180,7 +180,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
-    """The documents without those that have a near-duplicate of smaller id; ids must be unique."""
-    found = near_duplicates(docs, id_col, text_col, width, most_bits)
-    dropped = found.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(dropped, id_col, "left_anti")
+    """One document of every group of near-duplicates: that of the smallest id, then of the smallest hash of its text.
+
+    Rows are told apart by id and text together, so different texts may share an
+    id. Null ids come last. Of rows that agree in both, one stays. An empty
+    table gives no rows.
+    """
+    text = F.xxhash64(text_col)
+    row = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), text.alias("text"))
+    found = near_duplicates(docs.select(row.alias("row"), F.col(text_col).alias("text")), "row", "text", width, most_bits)
+    first = F.col("row") == F.col("component_id")
+    dropped = found.where(~first).select(F.col("row.id").alias("_dropped_id"), F.col("row.text").alias("_dropped_text"))
+    rows = docs.withColumn("_text_hash", text)
+    if not found.where(first).groupBy("row").count().where("count > 1").isEmpty():
+        rows = rows.dropDuplicates([id_col, "_text_hash"])
+    same = F.col(id_col).eqNullSafe(F.col("_dropped_id")) & (F.col("_text_hash") == F.col("_dropped_text"))
+    return rows.join(dropped, same, "left_anti").drop("_text_hash")

@@ -11,6 +11,7 @@ hospital, whole period.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ from harmpulse.plans import quality as Q
 from harmpulse.plans import requests as RQ
 from harmpulse.sources.csv_lines import ingest_incident_lines
 from harmpulse import streaming as ST
-from harmpulse.sources.tables import read_brief_requests, read_incident_csv, read_incidents, replace_table, table_path, table_signature, work_folder
+from harmpulse.sources.tables import note_files, read_brief_requests, read_incident_csv, read_incidents, replace_table, stream_state, table_path, work_folder
 
 STORED_COLUMNS = ["incident_id", "occurred_at", "unit", "category", "harm_level"]
 FOCUS_UNIT = "Emergency Dept"
@@ -630,41 +631,41 @@ def csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- streaming -----------------------------------------------------------------------------
 
 
-def _stream_folders(spark: SparkSession, job: str, tables_dir: str) -> dict[str, str]:
-    """Input and state folders of a stream over the incidents table.
+def _stream(spark: SparkSession, job: str, tables_dir: str, run: Callable[[str, str], DataFrame]) -> DataFrame:
+    """Run a stream over the incidents table; ``run`` takes the table and the folder for the stream's state.
 
-    A rewritten table gets a new state folder, as its reports would count twice
-    in the old one; files that are added to it are taken up where the stream
-    stopped. The layout version keeps a checkpoint from being resumed by code
-    that keeps different state.
+    When a file that was read has changed or gone, the stream starts anew, as
+    reports would be missed or count twice in the old state; files that are
+    added are taken up where the stream stopped. The layout version keeps a
+    checkpoint from being resumed by code that keeps different state.
     """
     incidents = table_path(tables_dir, "incidents")
-    root = work_folder(spark, f"{job}-{ST.STATE_LAYOUT}", f"{tables_dir} {table_signature(spark, incidents)}")
-    return {"incidents": incidents, "table_dir": f"{root}/table", "checkpoint_dir": f"{root}/checkpoint", "history_dir": f"{root}/history"}
+    state = stream_state(spark, work_folder(spark, f"{job}-{ST.STATE_LAYOUT}", tables_dir), incidents)
+    result = run(incidents, state)
+    note_files(spark, state, incidents)  # files that came while the stream was starting
+    return result
 
 
 def stream_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the incident reports of ``tables_dir`` into a stored daily-totals table."""
-    f = _stream_folders(spark, "stream_daily_totals", tables_dir)
-    return ST.run_daily_totals_stream(spark, f["incidents"], f["table_dir"], f["checkpoint_dir"])
+    return _stream(spark, "stream_daily_totals", tables_dir, lambda incidents, state: ST.run_daily_totals_stream(spark, incidents, f"{state}/table", f"{state}/checkpoint"))
 
 
 def stream_unit_daily_rpn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the incident reports into a stored per-unit daily linear-totals table."""
-    f = _stream_folders(spark, "stream_unit_daily_rpn", tables_dir)
-    return ST.run_unit_daily_stream(spark, f["incidents"], f["table_dir"], f["checkpoint_dir"])
+    return _stream(spark, "stream_unit_daily_rpn", tables_dir, lambda incidents, state: ST.run_unit_daily_stream(spark, incidents, f"{state}/table", f"{state}/checkpoint"))
 
 
 def stream_control_status(spark: SparkSession, tables_dir: str, w: int = 7, k: int = 2) -> DataFrame:
     """Stream the reports, refreshing the whole-hospital verdict after each batch."""
-    f = _stream_folders(spark, "stream_control_status", tables_dir)
-    return ST.run_control_status_stream(spark, f["incidents"], f["table_dir"], f["history_dir"], f["checkpoint_dir"], w, k)
+    run = lambda incidents, state: ST.run_control_status_stream(spark, incidents, f"{state}/table", f"{state}/history", f"{state}/checkpoint", w, k)
+    return _stream(spark, "stream_control_status", tables_dir, run)
 
 
 def stream_hotspot_watch(spark: SparkSession, tables_dir: str, w: int = 7) -> DataFrame:
     """Stream the reports, refreshing the fastest-accelerating unit after each batch."""
-    f = _stream_folders(spark, "stream_hotspot_watch", tables_dir)
-    return ST.run_hotspot_watch_stream(spark, f["incidents"], f["table_dir"], f["history_dir"], f["checkpoint_dir"], w)
+    run = lambda incidents, state: ST.run_hotspot_watch_stream(spark, incidents, f"{state}/table", f"{state}/history", f"{state}/checkpoint", w)
+    return _stream(spark, "stream_hotspot_watch", tables_dir, run)
 
 
 # ---- data quality --------------------------------------------------------------------------

@@ -140,11 +140,44 @@ def work_folder(spark: SparkSession, job: str, source: str) -> str:
     return f"{shared_root(spark)}/harmpulse-outputs/{job}-{tag}"
 
 
-def table_signature(spark: SparkSession, path: str) -> str:
-    """Name, size and time of a table's oldest file: it changes when a table is rewritten, not when files are added."""
+_FILES = "name string, size long, time long"
+
+
+def table_files(spark: SparkSession, path: str) -> set[tuple[str, int, int]]:
+    """Name, size and time of every data file of a table, in subfolders too."""
     fs, target, _ = _hadoop_path(spark, path)
-    if not fs.exists(target):
-        return ""
-    files = [s for s in fs.listStatus(target) if s.isFile() and not s.getPath().getName().startswith(("_", "."))]
-    first = min(((s.getModificationTime(), s.getPath().getName(), s.getLen()) for s in files), default="")
-    return str(first)
+    found = set()
+    if fs.exists(target):
+        top = fs.getFileStatus(target).getPath().toString()
+        files = fs.listFiles(target, True)
+        while files.hasNext():
+            file = files.next()
+            name = file.getPath().toString().removeprefix(top).lstrip("/")
+            if not any(part.startswith(("_", ".")) for part in name.split("/")):
+                found.add((name, file.getLen(), file.getModificationTime()))
+    return found
+
+
+def _files_read(spark: SparkSession, state: str) -> set[tuple[str, int, int]]:
+    return {tuple(row) for row in spark.read.schema(_FILES).parquet(f"{state}/files").collect()} if path_exists(spark, f"{state}/files") else set()
+
+
+def note_files(spark: SparkSession, state: str, table: str) -> None:
+    """Note in the state folder of a stream which files the table has now; earlier notes stay."""
+    new = table_files(spark, table) - _files_read(spark, state)
+    if new:
+        spark.createDataFrame(sorted(new), _FILES).coalesce(1).write.mode("append").parquet(f"{state}/files")
+
+
+def stream_state(spark: SparkSession, root: str, table: str) -> str:
+    """The folder under ``root`` in which a stream over ``table`` keeps its state.
+
+    It is the newest one, as long as all files noted there are unchanged. Once
+    one was replaced, merged into another or deleted, a new folder is begun.
+    """
+    fs, target, _ = _hadoop_path(spark, root)
+    last = max((int(s.getPath().getName().removeprefix("run-")) for s in fs.listStatus(target)), default=0) if fs.exists(target) else 0
+    fresh = last == 0 or not _files_read(spark, f"{root}/run-{last}") <= table_files(spark, table)
+    state = f"{root}/run-{last + fresh}"
+    note_files(spark, state, table)
+    return state

@@ -150,3 +150,30 @@ def test_streams_read_the_whole_table_as_a_file_or_a_folder(spark, tmp_path):
     shutil.copy(os.path.join(data_dir("odd"), "incidents.parquet"), tables / "new")
     os.replace(tables / "new", tables / "incidents.parquet")
     assert normalized(jobs.stream_daily_totals(spark, str(tables)).collect()) == normalized(jobs.daily_totals(spark, str(tables)).collect())
+
+
+def test_replaced_and_merged_parts_start_a_stream_anew(spark, tmp_path):
+    from harmpulse import jobs
+
+    table = tmp_path / "incidents.parquet"
+    table.mkdir()
+    rows = read_incidents(spark, data_dir("sf0.001")).toPandas()
+
+    def put(name, part):
+        part.to_parquet(tmp_path / "new", coerce_timestamps="us")
+        os.replace(tmp_path / "new", table / name)
+
+    def current():
+        return normalized(jobs.stream_daily_totals(spark, str(tmp_path)).collect()) == normalized(jobs.daily_totals(spark, str(tmp_path)).collect())
+
+    put("a.parquet", rows[:100])
+    put("b.parquet", rows[100:200])
+    assert current()
+    put("c.parquet", rows[200:300])  # added: the stream goes on
+    assert current()
+    put("b.parquet", rows[300:500])  # replaced under its own name
+    assert current()
+    put("d.parquet", rows[200:500])  # later parts merged into a new file
+    os.remove(table / "b.parquet")
+    os.remove(table / "c.parquet")
+    assert current()

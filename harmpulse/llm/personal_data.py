@@ -2,8 +2,8 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
 their formats. Each of them is a protected entity. A word that keeps standing
-next to one entity, and hardly anywhere else in the corpus, tells who is meant
-even where the entity itself has been removed. How much of the entity's
+near one entity, in its sentence or in one next to it, and hardly anywhere else
+in the corpus, tells who is meant even where the entity itself has been removed. How much of the entity's
 information such a word discloses is estimated from co-occurrence over the whole
 corpus; words above a threshold are found in all texts as well. Everything runs
 as DataFrame functions.
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harmpulse.llm.spans import in_text_order, matches, of_kind, once, replace_spans
+from harmpulse.llm.spans import in_text_order, matches, of_kind, once, replace_spans, running_sums
 from harmpulse.sources.tables import store_table
 
 KINDS = ["email", "ip", "card", "phone", "term"]
@@ -25,9 +25,9 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?+[0-9]){11,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
-#: Characters on either side of an entity whose words count as its neighbours.
-CONTEXT_CHARS = 48
-#: A word must stand next to an entity in this many different contexts, so that copies of one passage prove nothing.
+#: Sentences end before what follows a full stop, question or exclamation mark and white space, or a line break.
+SENTENCE_START = r"(?<=\s)(?=\S)(?<=[.!?]\s{1,8}|[\r\n]\s{0,8})"
+#: A word must stand near an entity in this many different contexts, so that copies of one passage prove nothing.
 LEAST_CONTEXTS = 3
 #: Share of an entity's information that a word may disclose.
 MOST_DISCLOSED = 0.85
@@ -52,23 +52,47 @@ def _is_card(s: Column) -> Column:
     return once(_digits(s), lambda digits: F.when(F.length(digits).between(12, 19), luhn(digits)).otherwise(False))
 
 
+def sentences_near(text: Column, spans: Column) -> Column:
+    """The sentences that hold an entity or stand next to one that does.
+
+    Each comes with the entities that it holds (``own``), those of it and its
+    neighbours (``entities``), its different words outside e-mail addresses (``terms``) and a hash of the
+    passage up to two sentences away (``context``). A long sentence is kept once,
+    however many entities it holds.
+    """
+
+    def number(parts: Column) -> Column:
+        """The place of every entity's sentence, with the entity."""
+        ends = running_sums(F.transform(parts, lambda p: F.length(p)))
+        entity = lambda s: F.lower(text.substr(s["start"] + 1, s["end"] - s["start"])).alias("entity")
+        return once(ends, lambda e: F.transform(spans, lambda s: F.struct(F.size(F.filter(e, lambda end: end <= s["start"])).alias("at"), entity(s))))
+
+    def near(parts: Column, placed: Column) -> Column:
+        within = lambda i, reach: F.array_distinct(F.transform(F.filter(placed, lambda p: F.abs(p["at"] - i) <= reach), lambda p: p["entity"]))
+        around = lambda i: F.slice(parts, F.greatest(i - 1, F.lit(1)), i + 3 - F.greatest(i - 1, F.lit(1)) + 1)
+        wanted = F.array_distinct(F.flatten(F.transform(placed, lambda p: F.array(p["at"] - 1, p["at"], p["at"] + 1))))
+        others = lambda sentence: F.array_distinct(_words(F.regexp_replace(sentence, EMAIL, " ")))  # no other kind holds letters
+        return F.transform(
+            F.filter(wanted, lambda i: (i >= 0) & (i < F.size(parts))),
+            lambda i: F.struct(
+                within(i, 0).alias("own"), within(i, 1).alias("entities"), others(parts[i]).alias("terms"), F.xxhash64(F.array_join(around(i), "")).alias("context")
+            ),
+        )
+
+    return once(F.split(text, SENTENCE_START), lambda parts: once(number(parts), lambda placed: near(parts, placed)))
+
+
 def find_entities(docs: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """The columns named in ``keep`` (all but the text), ``base`` spans, and ``near``: the surroundings of each entity."""
+    """The columns named in ``keep`` (all but the text), ``base`` spans, and ``near``: the sentences around entities."""
     text = F.coalesce(F.col("_text"), F.lit(""))
     kept = [c for c in docs.columns if c != text_col] if keep is None else keep
     formats = [("email", EMAIL, "@", None), ("ip", IP, ".", _is_ip), ("card", CARD, "", _is_card), ("phone", PHONE, "+", lambda s: F.length(_digits(s)).between(9, 15))]
     found = docs.select(*kept, F.col(text_col).alias("_text"))
     for kind, pattern, needs, valid in formats:
         found = found.withColumn(f"_{kind}", of_kind(matches(text, pattern, (needs,)), kind, valid))
-    around = lambda s: F.struct(
-        F.lower(text.substr(s["start"] + 1, s["end"] - s["start"])).alias("entity"),
-        F.concat(
-            text.substr(F.greatest(s["start"] + 1 - CONTEXT_CHARS, F.lit(1)), F.least(s["start"], F.lit(CONTEXT_CHARS))), F.lit(" | "), text.substr(s["end"] + 1, F.lit(CONTEXT_CHARS))
-        ).alias("context"),
-    )
     return (
         found.withColumn("base", in_text_order(F.concat("_email", "_ip", "_card", "_phone"), KINDS))
-        .withColumn("near", F.transform("base", around))
+        .withColumn("near", F.when(F.size("base") > 0, sentences_near(text, F.col("base"))))
         .drop("_text", "_email", "_ip", "_card", "_phone")
     )
 
@@ -81,14 +105,13 @@ def disclosing_terms(docs: DataFrame, entities: DataFrame, id_col: str = "doc_id
     """Rows (id, terms): the words in each document that disclose an entity; None if no word does.
 
     A word's disclosure is the pointwise mutual information of word and entity
-    over the information of the entity: 1 if the word stands only next to it.
+    over the information of the entity: 1 if the word stands only near it.
     Words are counted over all documents.
     """
-    near = entities.select(F.explode("near").alias("n")).select("n.entity", "n.context")
-    # The first and the last word may be cut off; they are not used.
-    inner = F.regexp_replace("context", r"^\p{L}+|\p{L}+$", "")
+    near = entities.select(F.explode("near").alias("n")).select("n.*")
     pairs = store_table(
-        near.select("entity", "context", F.explode(F.array_distinct(_words(inner))).alias("term"))
+        near.select("entities", "context", F.explode("terms").alias("term"))
+        .select(F.explode("entities").alias("entity"), "context", "term")
         .groupBy("entity", "term")
         .agg(F.count(F.lit(1)).alias("together"), F.countDistinct("context").alias("contexts"))
         .where(F.col("contexts") >= LEAST_CONTEXTS),
@@ -101,7 +124,7 @@ def disclosing_terms(docs: DataFrame, entities: DataFrame, id_col: str = "doc_id
     found = store_table(words.join(wanted, "term", "left_semi").groupBy("_id", "term").agg(F.count(F.lit(1)).alias("n")), "term-counts")
     total = docs.agg(F.sum(F.length(text_col))).first()[0] / 6  # words, near enough for a logarithm
     counts = found.groupBy("term").agg(F.sum("n").alias("everywhere"))
-    mentions = near.groupBy("entity").agg(F.count(F.lit(1)).alias("mentions"))
+    mentions = near.select(F.explode("own").alias("entity")).groupBy("entity").agg(F.count(F.lit(1)).alias("mentions"))
     information = F.log2(F.lit(total) / F.col("mentions"))
     disclosed = 1 + F.log2(F.least(F.col("together") / F.col("everywhere"), F.lit(1.0))) / F.greatest(information, F.lit(1.0))
     terms = store_table(pairs.join(counts, "term").join(mentions, "entity").where(disclosed > MOST_DISCLOSED).select("term").distinct(), "disclosing-terms")

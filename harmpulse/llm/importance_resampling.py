@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harmpulse.llm.spans import once
+from harmpulse.sources.tables import store_table
 
 BUCKETS = 10_000
 #: At most so many labelled documents are used, those with the smallest hashes of their ids.
@@ -121,7 +122,7 @@ def best_cut(keys: np.ndarray, good: np.ndarray) -> float:
     return -math.inf if at == 0 else math.inf if at == len(keys) else float(keys[at - 1] + keys[at]) / 2
 
 
-def classify_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", labelled: int = LABELLED_DOCUMENTS) -> DataFrame:
+def classify_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", labelled: int = LABELLED_DOCUMENTS, k: int | None = None) -> DataFrame:
     """All documents with ``log_importance``, ``key`` and ``kept``.
 
     ``labels`` has the id and ``quality``, 1 for good and 0 for bad; at most
@@ -129,6 +130,9 @@ def classify_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     null or empty text has importance 1 (logarithm 0). Without labels of both
     kinds every document is kept. Documents with a null id are judged like
     others, repeated rows alike. Columns named like a result are replaced.
+
+    With ``k``, the k documents of the largest keys are kept instead, and those
+    that tie with the last of them.
     """
     sample = (
         labels.where(F.col(id_col).isNotNull() & F.col("quality").isin(0, 1))
@@ -137,6 +141,9 @@ def classify_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         .limit(labelled)
     )
     ratios = bucket_ratios(docs, sample.where("_good"), id_col, text_col)
+    if k is not None:
+        keys = store_table(with_keys(docs.select(id_col, text_col), ratios, id_col, text_col).select("key"), "sampling-keys")
+        return with_keys(docs, ratios, id_col, text_col).withColumn("kept", F.col("key") >= F.lit(key_of_rank(keys, k)))
     known = with_keys(docs.select(id_col, text_col).join(F.broadcast(sample), id_col), ratios, id_col, text_col).select("key", "_good").toPandas()
     cut = best_cut(known["key"].to_numpy(float), known["_good"].to_numpy(bool))
     return with_keys(docs, ratios, id_col, text_col).withColumn("kept", F.col("key") >= F.lit(cut))

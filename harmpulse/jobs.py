@@ -31,14 +31,18 @@ from harmpulse.operators.control import baseline_stats as baseline_of
 from harmpulse.operators.control import is_anomaly, upper_control_limits, z_score as z_of
 from harmpulse.operators.kinetics import centered_mean, rate, trailing_median
 from harmpulse.operators.positions import with_position
+from harmpulse.plans import cleaning as CL
 from harmpulse.plans import dashboard as D
 from harmpulse.plans import median as MD
 from harmpulse.plans import raw as R
 from harmpulse.plans import quality as Q
 from harmpulse.plans import requests as RQ
+from harmpulse.plans import surges as SG
+from harmpulse.plans.replay import verdict_replay as replay_verdicts
+from harmpulse.sources.csv_files import read_csv_lines
 from harmpulse.sources.csv_lines import ingest_incident_lines
 from harmpulse import streaming as ST
-from harmpulse.sources.tables import note_files, read_brief_requests, read_incident_csv, read_incidents, replace_table, stream_state, table_path, work_folder
+from harmpulse.sources.tables import current_version, note_files, read_brief_requests, read_incident_csv, read_incidents, replace_table, stream_state, table_path, work_folder
 
 STORED_COLUMNS = ["incident_id", "occurred_at", "unit", "category", "harm_level"]
 FOCUS_UNIT = "Emergency Dept"
@@ -368,24 +372,17 @@ def unit_executive_briefs(spark: SparkSession, tables_dir: str, w: int = 7, k: i
 def executive_dashboard(spark: SparkSession, tables_dir: str, w: int = 7, k: int = 2) -> DataFrame:
     """The whole-hospital dashboard run; stores its control series, category weights and weekly matrix.
 
-    The reports are scanned once: one grouping-set aggregate gives the daily,
-    (unit, category), (unit, week) and category sums, stored as a small
-    table that every output then reads. The control series is stored next and
-    the verdict is read from it. A rerun replaces all outputs.
+    The reports are scanned once, into a stored cube of daily sums that every
+    output then reads. The control series is stored next and the verdict is
+    read from it. A rerun replaces all outputs.
     """
     out = work_folder(spark, "executive_dashboard", tables_dir)
-    rollups = replace_table(A.harm_rollups(scored_incidents(spark, tables_dir)), f"{out}/rollups")
-    series = replace_table(
-        D.control_series_from_daily(A.daily_totals_from_rollups(rollups), w, k), f"{out}/control_series"
-    )
-    categories = A.rollup_rows(rollups, "category").where(F.col("category").isNotNull())
-    replace_table(
-        categories.select("category", F.col("weighted_score").alias("quadratic_total")), f"{out}/category_weights"
-    )
-    unit_weeks = A.rollup_rows(rollups, "unit_week").where(F.col("unit").isNotNull())
-    replace_table(M.fill_weeks(unit_weeks.withColumnRenamed("weighted_score", "score")), f"{out}/weekly_matrix")
-    pairs = A.rollup_rows(rollups, "pair").where(F.col("unit").isNotNull() & F.col("category").isNotNull())
-    return D.brief_from_parts(series, pairs.select("unit", "category", F.col("weighted_score").alias("total")), k)
+    return D.stored_dashboard(scored_incidents(spark, tables_dir), out, w, k)
+
+
+def verdict_replay(spark: SparkSession, tables_dir: str, w: int = 7, k: int = 2) -> DataFrame:
+    """The hospital's verdict as shown on every past reporting day, beside the one that late reports have since settled."""
+    return replay_verdicts(scored_incidents(spark, tables_dir), w, k)
 
 
 # ---- labels --------------------------------------------------------------------------------
@@ -433,10 +430,9 @@ def number_labels(spark: SparkSession, tables_dir: str, w: int = 7) -> DataFrame
 
 def action_narrative(spark: SparkSession, tables_dir: str, w: int = 7, k: int = 2) -> DataFrame:
     """Title and recommendation text of the whole-hospital brief and of every unit's brief."""
-    sets = {"day": ["day"], "unit_day": ["unit", "day"], "pair": ["unit", "category"]}
-    sums = A.materialize(A.grouped_sums(scored_incidents(spark, tables_dir), sets))
-    hospital = D.brief_from_sums(sums, w, k).withColumn("scope", F.lit("Whole Hospital"))
-    units = D.brief_from_sums(sums, w, k, ["unit"], day_set="unit_day").withColumnRenamed("unit", "scope")
+    cube = A.materialize(A.harm_cube(scored_incidents(spark, tables_dir)))
+    hospital = D.brief_from_cube(cube, w, k).withColumn("scope", F.lit("Whole Hospital"))
+    units = D.brief_from_cube(cube, w, k, ["unit"]).withColumnRenamed("unit", "scope")
     briefs = hospital.unionByName(units)
     title = F.concat(F.col("scope"), F.lit(": harm report"))
     recommendation = F.format_string(
@@ -546,6 +542,23 @@ def anomaly_brief(
     return MD.anomaly_brief(scored_incidents(spark, tables_dir), unit, start, end, w)
 
 
+def trend_dashboard(
+    spark: SparkSession, tables_dir: str, start: dt.datetime = dt.datetime(2023, 1, 1), end: dt.datetime = dt.datetime(2027, 1, 1), w: int = 7
+) -> DataFrame:
+    """The median dashboard of the whole hospital and every unit; stores each scope's view and the totals behind it."""
+    return MD.trend_dashboard(scored_incidents(spark, tables_dir), start, end, work_folder(spark, "trend_dashboard", tables_dir), w)
+
+
+def surge_register(spark: SparkSession, tables_dir: str, w: int = 7) -> DataFrame:
+    """Every past and running surge of every unit, with its length, peak, harm and main category."""
+    return SG.surge_register(scored_incidents(spark, tables_dir), w)
+
+
+def early_warning_backtest(spark: SparkSession, tables_dir: str, w: int = 7, horizon: int = 7) -> DataFrame:
+    """How often each unit's acceleration tiers were followed by a sentinel event within ``horizon`` days."""
+    return SG.early_warning_backtest(scored_incidents(spark, tables_dir), w, horizon)
+
+
 # ---- raw pipeline --------------------------------------------------------------------------
 
 
@@ -575,6 +588,11 @@ def unit_diagnosis(spark: SparkSession, tables_dir: str, w: int = 7) -> DataFram
     return R.unit_diagnosis(scored_incidents(spark, tables_dir), w)
 
 
+def audit_worklist(spark: SparkSession, tables_dir: str, w: int = 7, days: int = 3) -> DataFrame:
+    """The last days' reports in the primary category of every accelerating unit."""
+    return R.audit_worklist(scored_incidents(spark, tables_dir), w, days)
+
+
 # ---- ordering ------------------------------------------------------------------------------
 
 
@@ -610,6 +628,12 @@ def request_briefs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RQ.request_briefs(scored_incidents(spark, tables_dir), read_brief_requests(spark, tables_dir))
 
 
+def request_dashboards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The control chart behind every valid request, stored with each request's harm distribution."""
+    out = work_folder(spark, "request_dashboards", tables_dir)
+    return RQ.request_dashboards(scored_incidents(spark, tables_dir), read_brief_requests(spark, tables_dir), out)
+
+
 # ---- CSV exports ---------------------------------------------------------------------------
 
 
@@ -628,6 +652,26 @@ def csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingest_csv(spark, tables_dir)[1]
 
 
+def csv_folder_dashboard(spark: SparkSession, folder: str, out: str | None = None, w: int = 7, k: int = 2) -> DataFrame:
+    """The executive dashboard straight from a folder of CSV export files, with the numbers of files and lines read.
+
+    Each file's columns are bound by its own header. The accepted rows, the
+    rejected lines with file and reason, and the dashboard's tables are stored
+    under ``out``, by default the job's own folder; a rerun replaces them.
+    """
+    out = out or work_folder(spark, "csv_folder_dashboard", folder)
+    lines = read_csv_lines(spark, folder)
+    incidents, rejects = ingest_incident_lines(lines, out)
+    rows = lambda df: H.scalar_of(df.agg(F.count(F.lit(1)).alias("n")), "n")
+    brief = D.stored_dashboard(with_scores(incidents), out, w, k)
+    return brief.select(
+        H.scalar_of(lines.agg(F.count_distinct("file_name").alias("n")), "n").alias("files"),
+        rows(incidents).alias("rows_loaded"),
+        rows(rejects).alias("rows_rejected"),
+        *brief.columns,
+    )
+
+
 # ---- streaming -----------------------------------------------------------------------------
 
 
@@ -686,6 +730,16 @@ def category_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.category_name_variants(read_incidents(spark, tables_dir))
 
 
+def clean_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each incident once, names in one spelling and grades repaired; stored where every job can read it (``cleaned_tables``)."""
+    return CL.clean_incidents(read_incidents(spark, tables_dir), work_folder(spark, "clean_incidents", tables_dir))
+
+
+def cleaned_tables(spark: SparkSession, tables_dir: str) -> str:
+    """The folder with the newest output of ``clean_incidents``, to be given to other jobs as their ``tables_dir``."""
+    return current_version(spark, work_folder(spark, "clean_incidents", tables_dir))
+
+
 def reporting_lag_by_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late each unit's reports arrive after the event."""
     return Q.reporting_lag_by_unit(read_incidents(spark, tables_dir))

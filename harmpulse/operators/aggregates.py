@@ -102,6 +102,14 @@ def distinct_units(scored: DataFrame) -> DataFrame:
     return _keyed(scored, ["unit"]).select("unit").distinct()
 
 
+def one_row_per_incident(incidents: DataFrame, columns: list[str]) -> DataFrame:
+    """``incident_id`` and the named columns, one row per id.
+
+    Copies of a report are equal. Should rows of one id differ, the smallest is
+    taken, compared column by column in the order given, so every run and every
+    shorter list of the same columns takes the same one.
+    """
+    return incidents.groupBy("incident_id").agg(F.min(F.struct(*columns)).alias("_row")).select("incident_id", "_row.*")
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -119,38 +127,24 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def grouped_sums(scored: DataFrame, sets: dict[str, list[str]]) -> DataFrame:
-    """Weight sums, level sums, level counts and report counts for several groupings in one pass.
+def harm_cube(scored: DataFrame) -> DataFrame:
+    """Weight sum, level sum, level count and report count per day, unit and category, null keys kept.
 
-    Spark expands each report once per grouping set and aggregates partially
-    on the map side, so the reports are scanned a single time; ``rollup``
-    names the set of each output row. Keys a set does not group by are null;
-    null keys of the data stay as their own groups, and each reader drops
-    those it must.
+    All other sums of a report follow from these rows (``sums_by``), so it
+    scans its reports once and stores this table, which is as long as the
+    calendar times the pairs of names.
     """
-    keys = list(dict.fromkeys(c for cols in sets.values() for c in cols))
-    n = len(keys)
-    ids = {name: sum(1 << (n - 1 - i) for i, c in enumerate(keys) if c not in cols) for name, cols in sets.items()}
-    label = None
-    for name, gid in ids.items():
-        label = F.when(F.col("_gid") == gid, F.lit(name)) if label is None else label.when(F.col("_gid") == gid, F.lit(name))
-    return (
-        scored.groupingSets([[F.col(c) for c in cols] for cols in sets.values()], *keys)
-        .agg(
-            score_sum("weighted_score").alias("weighted_score"),
-            score_sum("raw_level").alias("level_sum"),
-            F.count("raw_level").alias("level_count"),
-            F.count(F.lit(1)).alias("reports"),
-            F.grouping_id().alias("_gid"),
-        )
-        .withColumn("rollup", label)
-        .drop("_gid")
+    return scored.groupBy("day", "unit", "category").agg(
+        score_sum("weighted_score").alias("weighted_score"),
+        score_sum("raw_level").alias("level_sum"),
+        F.count("raw_level").alias("level_count"),
+        F.count(F.lit(1)).alias("reports"),
     )
 
 
-def set_rows(sums: DataFrame, name: str, keys: list[str]) -> DataFrame:
-    """The rows of grouping set ``name`` of ``grouped_sums``, with its keys and measures."""
-    return sums.where(F.col("rollup") == name).select(*keys, "weighted_score", "level_sum", "level_count", "reports")
+def sums_by(cube: DataFrame, keys: list[str]) -> DataFrame:
+    """The measures of ``harm_cube`` summed per ``keys``; null keys stay as their own groups."""
+    return cube.groupBy(*keys).agg(*(F.sum(c).cast("bigint").alias(c) for c in ("weighted_score", "level_sum", "level_count", "reports")))
 
 
 def mean_level() -> Column:
@@ -158,29 +152,12 @@ def mean_level() -> Column:
     return F.col("level_sum") / F.when(F.col("level_count") > 0, F.col("level_count"))
 
 
-# The report families of the dashboard, as grouping sets over one scan of the reports.
-ROLLUP_SETS = {
-    "day": ["day"],
-    "pair": ["unit", "category"],
-    "unit_week": ["unit", "week_end"],
-    "category": ["category"],
-}
-ROLLUP_KEYS = ["day", "unit", "category", "week_end"]
-
+def daily_totals_of(cube: DataFrame, by: list[str] = ()) -> DataFrame:
+    """``daily_totals`` from the cube."""
+    return _keyed(sums_by(cube, [*by, "day"]), list(by)).select(*by, "day", "weighted_score", mean_level().alias("raw_level"))
 
-def harm_rollups(scored: DataFrame) -> DataFrame:
-    """The dashboard's grouping sets (``ROLLUP_SETS``) over one scan of the reports."""
-    rows = scored.withColumn("week_end", F.next_day(F.date_sub("day", 1), "SUN"))
-    return grouped_sums(rows, ROLLUP_SETS)
 
-
-def rollup_rows(rollups: DataFrame, name: str) -> DataFrame:
-    """The rows of one dashboard grouping set, with its keys and measures."""
-    return set_rows(rollups, name, ROLLUP_SETS[name])
-
-
-def daily_totals_from_rollups(rollups: DataFrame) -> DataFrame:
-    """daily_totals read from the day set of ``harm_rollups``."""
-    return rollup_rows(rollups, "day").select(
-        "day", F.col("weighted_score").cast("bigint").alias("weighted_score"), mean_level().alias("raw_level")
-    )
+def pair_totals_of(cube: DataFrame, score: str = "weighted_score", by: list[str] = ()) -> DataFrame:
+    """Total ``score`` of every (unit, category) with both names, within each ``by`` series."""
+    keys = list(dict.fromkeys([*by, "unit", "category"]))
+    return _keyed(sums_by(cube, keys), ["unit", "category"]).select(*keys, F.col(score).alias("total"))

@@ -16,6 +16,21 @@ def z_score(value: str | Column, mean: str | Column, std: str | Column) -> Colum
     return F.when(s != 0, F.try_divide(v - m, s))
 
 
+def squared(value: str | Column) -> Column:
+    """The exact square of a whole number."""
+    v = (F.col(value) if isinstance(value, str) else value).cast("decimal(18,0)")
+    return v * v
+
+
+def deviation_of_sums(n: Column, total: Column, squares: Column) -> Column:
+    """Sample standard deviation of ``n`` whole numbers from their sum and sum of squares; null for fewer than two.
+
+    The difference is taken in whole numbers, so a constant series has a deviation of exactly 0.
+    """
+    spread = n.cast("decimal(10,0)") * squares - total.cast("decimal(19,0)") * total.cast("decimal(19,0)")
+    return F.sqrt(F.when(n > 1, spread.cast("double") / n / (n - 1)))
+
+
 def baseline_stats(daily: DataFrame, value: str = "weighted_score") -> DataFrame:
     """One row: mean and sample standard deviation of the unsmoothed daily totals, and the day count."""
     return daily.agg(

@@ -99,15 +99,17 @@ def latest_category_breakdown(cube: DataFrame, data_date: Column) -> DataFrame:
     return cube.where(F.col("day") == data_date)
 
 
+def top_category(breakdown: DataFrame) -> DataFrame:
+    """Per unit the category of its largest rpn, as ``driver``; ties by name."""
+    return breakdown.groupBy("unit").agg(F.min_by("category", F.struct((-F.col("rpn")).alias("r"), F.col("category").alias("c"))).alias("driver"))
+
+
 def primary_driver(units: DataFrame, breakdown: DataFrame) -> DataFrame:
     """``units`` with the category of each unit's largest rpn in ``breakdown``; 'N/A' when it has none.
 
     ``units`` holds one row per unit to report; its other columns are kept.
     """
-    top = breakdown.groupBy("unit").agg(
-        F.min_by(F.col("category"), F.struct((-F.col("rpn")).alias("r"), F.col("category").alias("c"))).alias("driver")
-    )
-    return units.join(top, "unit", "left").select(
+    return units.join(top_category(breakdown), "unit", "left").select(
         *units.columns, F.coalesce(F.col("driver"), F.lit(NOT_AVAILABLE)).alias("primary_driver")
     )
 

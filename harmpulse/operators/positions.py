@@ -14,14 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from harmpulse.sources.tables import store_table
+
 
 def with_position(df: DataFrame, order: list, name: str = "position") -> DataFrame:
     """``df`` plus ``name`` = 1-based rank in ``order``, which must be a total order."""
-    sorted_rows = (
+    sorted_rows = store_table(
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_index", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
-        .checkpoint()
+        .withColumn("_index", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)),
+        "sorted-rows",
     )
     counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(

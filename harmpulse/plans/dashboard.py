@@ -20,11 +20,13 @@ from harmpulse.functions.classify import (
 )
 from harmpulse.functions.formatting import rounded_level
 from harmpulse.functions.scoring import harm_label
-from harmpulse.operators.aggregates import daily_totals, grouped_sums, materialize, mean_level, set_rows
+from harmpulse.operators.aggregates import daily_totals, daily_totals_of, harm_cube, materialize, pair_totals_of, sums_by
 from harmpulse.operators.control import z_score
 from harmpulse.operators.filters import KINETIC_MEASURES
 from harmpulse.operators.hotspots import NOT_AVAILABLE, burden_pick, scalar_of
 from harmpulse.operators.kinetics import centered_mean, kinematics, whole_series
+from harmpulse.operators.matrix import weekly_resample
+from harmpulse.sources.tables import replace_table
 
 SERIES_COLUMNS = ["day", "weighted_score", "raw_level", "smooth", "velocity", "acceleration", "mean_val", "std_val", "ucl"]
 STATUS_COLUMNS = ["latest_date", "weighted_score", "acceleration", "z_score", "status", "confidence", "color", "prompt"]
@@ -101,28 +103,25 @@ def strategic_status(series: DataFrame, k: int = 2, by: list[str] = ()) -> DataF
 def executive_dashboard(scored: DataFrame, w: int = 7, k: int = 2, by: list[str] = ()) -> DataFrame:
     """Verdict, momentum, mean-harm label and burden hotspot per series (one row pooled).
 
-    The daily series and the burden pairs come from one grouping-set pass
-    over the reports, stored once.
+    The daily series and the burden pairs come from one cube of sums, stored once.
     """
-    by = list(by)
-    day_keys = [*by, "day"]
-    pair_keys = list(dict.fromkeys([*by, "unit", "category"]))
-    sums = materialize(grouped_sums(scored, {"day": day_keys, "pair": pair_keys}))
-    return brief_from_sums(sums, w, k, by)
+    return brief_from_cube(materialize(harm_cube(scored)), w, k, by)
 
 
-def brief_from_sums(sums: DataFrame, w: int, k: int, by: list[str] = (), day_set: str = "day", pair_set: str = "pair") -> DataFrame:
-    """The brief from stored grouping-set sums holding a (by..., day) set and a (by..., unit, category) set."""
+def brief_from_cube(cube: DataFrame, w: int, k: int, by: list[str] = ()) -> DataFrame:
+    """The brief per series from a stored ``harm_cube``."""
     by = list(by)
-    day_keys = [*by, "day"]
-    pair_keys = list(dict.fromkeys([*by, "unit", "category"]))
-    daily = set_rows(sums, day_set, day_keys)
-    for key in by:
-        daily = daily.where(F.col(key).isNotNull())
-    daily = daily.select(*day_keys, F.col("weighted_score").cast("bigint").alias("weighted_score"), mean_level().alias("raw_level"))
-    pairs = set_rows(sums, pair_set, pair_keys).where(F.col("unit").isNotNull() & F.col("category").isNotNull())
-    pairs = pairs.select(*pair_keys, F.col("weighted_score").cast("bigint").alias("total"))
-    return brief_from_parts(control_series_from_daily(daily, w, k, by), pairs, k, by)
+    return brief_from_parts(control_series_from_daily(daily_totals_of(cube, by), w, k, by), pair_totals_of(cube, by=by), k, by)
+
+
+def stored_dashboard(scored: DataFrame, out: str, w: int = 7, k: int = 2) -> DataFrame:
+    """The whole-hospital brief, with its control series, category weights and weekly matrix written under ``out``."""
+    cube = replace_table(harm_cube(scored), f"{out}/daily_sums")
+    series = replace_table(control_series_from_daily(daily_totals_of(cube), w, k), f"{out}/control_series")
+    categories = sums_by(cube.where(F.col("category").isNotNull()), ["category"])
+    replace_table(categories.select("category", F.col("weighted_score").alias("quadratic_total")), f"{out}/category_weights")
+    replace_table(weekly_resample(cube), f"{out}/weekly_matrix")
+    return brief_from_parts(series, pair_totals_of(cube), k)
 
 
 def brief_from_parts(series: DataFrame, pairs: DataFrame, k: int = 2, by: list[str] = ()) -> DataFrame:

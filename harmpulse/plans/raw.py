@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harmpulse.functions.classify import short_tier, trajectory_direction
+from harmpulse.functions.classify import rounded, short_tier, trajectory_direction
 from harmpulse.operators.aggregates import (
     daily_linear,
     distinct_units,
     materialize,
+    one_row_per_incident,
     score_sum,
     unit_category_daily_rpn,
     unit_daily_from_cube,
@@ -23,8 +24,10 @@ from harmpulse.operators.hotspots import (
     latest_day,
     primary_driver,
     scalar_of,
+    top_category,
 )
 from harmpulse.operators.kinetics import kinematics
+from harmpulse.sources.tables import store_table
 
 
 def global_raw_kinetics(scored: DataFrame, w: int = 7) -> DataFrame:
@@ -76,15 +79,20 @@ def priority_drilldown(scored: DataFrame, w: int = 7) -> DataFrame:
     )
 
 
-def unit_diagnosis(scored: DataFrame, w: int = 7) -> DataFrame:
-    """Every unit's latest raw figures after warm-up, tier, trajectory and primary category."""
+def _latest_figures(scored: DataFrame, w: int) -> tuple[DataFrame, DataFrame, Column]:
+    """Every unit's last figures after warm-up, the cube's rows on the data's latest day, and that day."""
     sums = raw_sums(scored)
     cube = cube_of(sums)
     panel = drop_warmup(kinematics(unit_daily_from_cube(cube), "total_rpn", w, ["unit"]))
-    last = last_row(panel, ["day", "total_rpn", "velocity", "acceleration"], ["unit"])
     data_date = latest_day(sums)
+    return last_row(panel, ["day", "total_rpn", "velocity", "acceleration"], ["unit"]), latest_category_breakdown(cube, data_date), data_date
+
+
+def unit_diagnosis(scored: DataFrame, w: int = 7) -> DataFrame:
+    """Every unit's latest raw figures after warm-up, tier, trajectory and primary category."""
+    last, breakdown, data_date = _latest_figures(scored, w)
     a = F.col("last.acceleration")
-    return primary_driver(last, latest_category_breakdown(cube, data_date)).select(
+    return primary_driver(last, breakdown).select(
         "unit",
         F.col("last.day").alias("as_of_date"),
         F.col("last.total_rpn").cast("bigint").alias("total_rpn"),
@@ -98,6 +106,22 @@ def unit_diagnosis(scored: DataFrame, w: int = 7) -> DataFrame:
     )
 
 
+def audit_worklist(scored: DataFrame, w: int = 7, days: int = 3) -> DataFrame:
+    """The reports to audit now: the last ``days`` calendar days of every accelerating unit's primary category.
+
+    The verdicts come from daily sums. Only then are whole reports read, and of
+    those only the last days'. Copies of a report give one row.
+    """
+    last, breakdown, data_date = _latest_figures(scored, w)
+    rising = last.where(rounded("last.acceleration") > 0).select("unit", F.col("last.acceleration").alias("acceleration"))
+    picks = store_table(rising.join(top_category(breakdown), "unit").withColumnRenamed("driver", "category"), "audit-picks")
+    recent = scored.where(F.col("occurred_at") >= F.date_sub(data_date, days - 1).cast("timestamp_ntz"))
+    found = one_row_per_incident(recent, ["unit", "category", "occurred_at", "reported_at", "harm_level", "narrative"])
+    return found.join(picks, ["unit", "category"]).select(
+        "incident_id", "unit", "category", "acceleration", "occurred_at", "reported_at", "harm_level", "narrative"
+    )
+
+
 def drivers_on_latest_day(scored: DataFrame) -> DataFrame:
     """Every unit's primary category on the data's latest day ('N/A' without rows that day)."""
     return primary_driver(distinct_units(scored), breakdown_on_latest_day(scored))

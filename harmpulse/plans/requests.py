@@ -26,8 +26,9 @@ from harmpulse.functions.classify import (
     tolerance_status,
 )
 from harmpulse.operators.aggregates import materialize, score_sum
-from harmpulse.operators.control import z_score
+from harmpulse.operators.control import deviation_of_sums, squared, z_score
 from harmpulse.operators.hotspots import NOT_AVAILABLE, burden_pick, span_of
+from harmpulse.sources.tables import replace_table
 
 OUTPUT_COLUMNS = [
     "request_id", "latest_date", "weighted_score", "z_score", "status", "confidence",
@@ -86,12 +87,15 @@ def _total_between(before: Column, last: Column, name: str) -> Column:
     return _total_at(last, name) - _total_at(before, name)
 
 
-def _verdicts(reqs: DataFrame, unit_days: DataFrame) -> DataFrame:
-    """The requests with their latest complete row, its centred-trend acceleration and the baseline."""
-    square = F.col("ws").cast("decimal(18,0)") * F.col("ws").cast("decimal(18,0)")
+def _placed(reqs: DataFrame, unit_days: DataFrame) -> DataFrame:
+    """The requests with the history of their scope and the rows of it that their period keeps.
+
+    These are the ``n`` rows after the first ``before`` ones, up to row ``end``.
+    Requests on a unit without reports are left out.
+    """
     running = {
         "total": F.sum("ws"),
-        "squares": F.sum(square),
+        "squares": F.sum(squared("ws")),
         "complete": F.max(F.when(F.col("levels") > 0, F.col("n"))),
     }
     hospital = unit_days.groupBy("day").agg(F.sum("ws").alias("ws"), F.sum("levels").alias("levels"))
@@ -104,37 +108,68 @@ def _verdicts(reqs: DataFrame, unit_days: DataFrame) -> DataFrame:
         .drop("scope")
         .unionByName(reqs.join(units, F.col("scope_unit") == F.col("unit")).drop("unit"))
     )
-
-    w, n, latest = F.col("w"), F.col("n"), F.col("latest")
-    placed = series.select(
-        "request_id", "w", "first", "rows", "until",
+    return series.select(
+        "request_id", "w", "k", "first", "rows", "until",
         _rows_until(F.date_sub("lo", 1)).cast("bigint").alias("before"),
         _rows_until(F.col("hi")).cast("bigint").alias("end"),
     ).withColumn("n", F.col("end") - F.col("before"))
-    complete = _total_at(F.col("end"), "complete") - F.col("before")
-    placed = placed.withColumn("latest", F.when(complete > 2 * w, complete)).where("latest IS NOT NULL")
 
-    def centred(row: Column) -> Column:
-        """Mean of the rows max(1, row - floor(w / 2)) to min(n, row + floor((w - 1) / 2)) of the period."""
-        start, stop = F.greatest(F.lit(1), row - F.floor(w / 2)), F.least(n, row + F.floor((w - 1) / 2))
-        return _total_between(F.col("before") + start - 1, F.col("before") + stop, "total") / (stop - start + 1)
 
-    smooth = [centred(latest - m * w) for m in range(3)]
+def _centred(row: Column) -> Column:
+    """Mean of the rows max(1, row - floor(w / 2)) to min(n, row + floor((w - 1) / 2)) of the period."""
+    w, n = F.col("w"), F.col("n")
+    start, stop = F.greatest(F.lit(1), row - F.floor(w / 2)), F.least(n, row + F.floor((w - 1) / 2))
+    return _total_between(F.col("before") + start - 1, F.col("before") + stop, "total") / (stop - start + 1)
+
+
+def _acceleration(row: Column) -> Column:
+    """Acceleration of the centred trend at a row of the period; null on its first 2w rows."""
+    w = F.col("w")
+    smooth = [_centred(row - m * w) for m in range(3)]
+    return F.when(row > 2 * w, ((smooth[0] - smooth[1]) / w - (smooth[1] - smooth[2]) / w) / w)
+
+
+def _baseline() -> tuple[Column, Column]:
+    """Mean and sample standard deviation of the daily totals in the period."""
     total = _total_between(F.col("before"), F.col("end"), "total")
     squares = _total_between(F.col("before"), F.col("end"), "squares")
-    # In whole numbers, so that a constant series has a deviation of exactly 0.
-    spread = n.cast("decimal(10,0)") * squares - total.cast("decimal(19,0)") * total.cast("decimal(19,0)")
-    at = F.col("before") + latest
+    return total / F.col("n"), deviation_of_sums(F.col("n"), total, squares)
+
+
+def _verdicts(reqs: DataFrame, unit_days: DataFrame) -> DataFrame:
+    """The requests with their latest complete row, its centred-trend acceleration and the baseline."""
+    complete = _total_at(F.col("end"), "complete") - F.col("before")
+    placed = _placed(reqs, unit_days).withColumn("latest", F.when(complete > 2 * F.col("w"), complete)).where("latest IS NOT NULL")
+    at = F.col("before") + F.col("latest")
+    mean_val, std_val = _baseline()
     return placed.select(
         "request_id",
         F.get("rows", (at - 1).cast("int"))["day"].alias("latest_date"),
         _total_between(at - 1, at, "total").alias("weighted_score"),
-        (((smooth[0] - smooth[1]) / w - (smooth[1] - smooth[2]) / w) / w).alias("acceleration"),
-        (total / n).alias("mean_val"),
-        F.sqrt(spread.cast("double") / n / (n - 1)).alias("std_val"),
+        _acceleration(F.col("latest")).alias("acceleration"),
+        mean_val.alias("mean_val"),
+        std_val.alias("std_val"),
     )
 
 
+def _charts(reqs: DataFrame, unit_days: DataFrame) -> DataFrame:
+    """The control chart of every request: one row per day with reports in its scope and period."""
+    mean_val, std_val = _baseline()
+    before = F.col("before")
+
+    def point(row: Column) -> Column:
+        return F.struct(
+            F.get("rows", (before + row - 1).cast("int"))["day"].alias("day"),
+            _total_between(before + row - 1, before + row, "total").cast("bigint").alias("weighted_score"),
+            _centred(row).alias("smooth"),
+            _acceleration(row).alias("acceleration"),
+        )
+
+    points = F.transform(F.sequence(F.lit(1).cast("bigint"), F.col("n")), point)
+    kept = _placed(reqs, unit_days).where("n > 0")
+    return kept.select("request_id", (mean_val + F.col("k") * std_val).alias("ucl"), F.explode(points).alias("point")).select("request_id", "point.*", "ucl")
+
+
 def _hotspots(reqs: DataFrame, cube: DataFrame) -> DataFrame:
     """Per distinct scope and period: the (unit, category) with the largest total among those with reports in it."""
     pairs = _histories(
@@ -158,12 +193,32 @@ def _hotspots(reqs: DataFrame, cube: DataFrame) -> DataFrame:
     return burden_pick(totals(hospital).unionByName(totals(one_unit)), "total", ["period_key"])
 
 
-def request_briefs(scored: DataFrame, requests: DataFrame) -> DataFrame:
-    """One brief per request_id: verdict, momentum and burden hotspot of its own scope and period.
+def _distributions(reqs: DataFrame, cube: DataFrame) -> DataFrame:
+    """Quadratic total of every category with reports in a request's scope and period."""
+    named = cube.where(F.col("category").isNotNull())
+    running = {"total": F.sum("ws"), "reports": F.sum("reports")}
+    everywhere = named.groupBy("category", "day").agg(F.sum("ws").alias("ws"), F.sum("reports").alias("reports"))
+    hospital = _histories(everywhere, ["category"], running).withColumn("bucket", F.pmod(F.hash("category"), F.lit(PAIR_BUCKETS)))
+    units = _histories(named.where(F.col("unit").isNotNull()), ["unit", "category"], running)
+    periods = reqs.select("period_key", "scope_unit", "lo", "hi").distinct()
+    buckets = F.explode(F.sequence(F.lit(0), F.lit(PAIR_BUCKETS - 1))).alias("bucket")
 
-    Requests with a null or non-positive window, or a mode that is not one of
-    the three exact labels, get status 'INVALID REQUEST' and nulls elsewhere.
-    """
+    def totals(scope: DataFrame) -> DataFrame:
+        before, end = _rows_until(F.date_sub("lo", 1)), _rows_until(F.col("hi"))
+        return scope.select(
+            "period_key", "category",
+            _total_between(before, end, "total").cast("bigint").alias("quadratic_total"),
+            _total_between(before, end, "reports").alias("reports"),
+        ).where("reports > 0").drop("reports")
+
+    found = totals(periods.where(F.col("scope_unit").isNull()).select("*", buckets).join(hospital, "bucket")).unionByName(
+        totals(periods.join(units, F.col("scope_unit") == F.col("unit")))
+    )
+    return reqs.select("request_id", "period_key").join(found, "period_key").select("request_id", "category", "quadratic_total")
+
+
+def _prepared(scored: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The requests, the reports summed per unit, category and day, and those sums per unit and day."""
     cube = materialize(
         scored.groupBy("unit", "category", "day").agg(
             score_sum("weighted_score").alias("ws"), F.count("raw_level").alias("levels"), F.count(F.lit(1)).alias("reports")
@@ -172,6 +227,31 @@ def request_briefs(scored: DataFrame, requests: DataFrame) -> DataFrame:
     unit_days = cube.groupBy("unit", "day").agg(F.sum("ws").alias("ws"), F.sum("levels").alias("levels"))
     first_day, last_day = span_of(cube)
     reqs = _requests(requests, first_day, last_day).withColumn("period_key", F.to_json(F.struct("scope_unit", "lo", "hi")))
+    return reqs, cube, unit_days
+
+
+def request_dashboards(scored: DataFrame, requests: DataFrame, out: str) -> DataFrame:
+    """The control chart behind every valid request, day by day, with its own scope, period, window and limit.
+
+    Smoothing, warm-up and baseline restart inside the request's period. The
+    charts are written under ``out`` with ``distributions``, each request's
+    quadratic total per category. Invalid requests, and those that keep no
+    reports, have no rows. A rerun replaces both tables.
+    """
+    reqs, cube, unit_days = _prepared(scored, requests)
+    asked = reqs.where("valid")
+    replace_table(_distributions(asked, cube), f"{out}/distributions")
+    charts = _charts(asked, unit_days).select("request_id", "day", "weighted_score", "smooth", "acceleration", "ucl")
+    return replace_table(charts, f"{out}/charts")
+
+
+def request_briefs(scored: DataFrame, requests: DataFrame) -> DataFrame:
+    """One brief per request_id: verdict, momentum and burden hotspot of its own scope and period.
+
+    Requests with a null or non-positive window, or a mode that is not one of
+    the three exact labels, get status 'INVALID REQUEST' and nulls elsewhere.
+    """
+    reqs, cube, unit_days = _prepared(scored, requests)
     asked = reqs.where("valid")
     joined = (
         reqs.select("request_id", "valid", "k", "period_key")

@@ -84,6 +84,27 @@ def current_version(spark: SparkSession, path: str) -> str:
     return f"{path}/{done[-1]}"
 
 
+def _new_version(spark: SparkSession, path: str) -> str:
+    _versions(spark, path)
+    return f"{path}/{VERSION}{time.time_ns():020}-{uuid.uuid4().hex[:8]}"
+
+
+def replace_tables(tables: dict[str, DataFrame], path: str) -> dict[str, DataFrame]:
+    """Write several tables as one new version of the output at ``path`` and read them back.
+
+    The version counts once all of them are complete. Its folder
+    (``current_version``) is laid out as a folder of tables, so any job can run
+    on it in place of the original one.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    version = _new_version(spark, path)
+    for name, df in tables.items():
+        df.write.parquet(table_path(version, name))
+    fs, done, _ = _hadoop_path(spark, f"{version}/_SUCCESS")
+    fs.create(done).close()
+    return {name: spark.read.schema(df.schema).parquet(table_path(version, name)) for name, df in tables.items()}
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as the new version of the output at ``path`` and read it back.
 
@@ -94,8 +115,7 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     columns that they are partitioned by, so empty and odd values survive.
     """
     spark = df.sparkSession
-    _versions(spark, path)
-    version = f"{path}/{VERSION}{time.time_ns():020}-{uuid.uuid4().hex[:8]}"
+    version = _new_version(spark, path)
     folders = {f"by_{c}": F.col(c) for c in partition_by or []}
     df.withColumns(folders).write.partitionBy(*folders).parquet(version) if folders else df.write.parquet(version)
     return spark.read.schema(df.schema).parquet(version).select(*df.columns)

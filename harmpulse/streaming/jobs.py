@@ -30,6 +30,9 @@ STATE_LAYOUT = "state1"
 # Batches between snapshots of a stored table.
 COMPACT_EVERY = 20
 
+# Spark passes over files that are older than the newest one by more than this.
+OLDEST_FILE = "36500d"
+
 DAILY_STATE = T.StructType(
     [
         T.StructField("day", T.DateType()),
@@ -50,7 +53,8 @@ UNIT_STATE = T.StructType(
 def incident_stream(spark: SparkSession, landing_dir: str, pattern: str | None = None, files_per_batch: int | None = None, bytes_per_batch: int = 4 << 30) -> DataFrame:
     """Incident reports as a stream of the Parquet files in a folder, or of a table that is a single file.
 
-    Every file counts unless ``pattern`` names some. A batch takes files up to
+    Every file counts unless ``pattern`` names some, however old its date is: a
+    copied or restored file keeps the date it had before. A batch takes files up to
     ``bytes_per_batch``, or a fixed number of them if ``files_per_batch`` is set.
     """
     stream = spark.readStream.schema(INCIDENT_SCHEMA)
@@ -59,7 +63,7 @@ def incident_stream(spark: SparkSession, landing_dir: str, pattern: str | None =
     if pattern:
         stream = stream.option("pathGlobFilter", pattern)
     limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", bytes_per_batch)
-    return stream.option(*limit).parquet(landing_dir)
+    return stream.option(*limit).option("maxFileAge", OLDEST_FILE).parquet(landing_dir)
 
 
 def daily_sums(stream: DataFrame) -> DataFrame:

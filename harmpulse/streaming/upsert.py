@@ -44,18 +44,29 @@ def newest_snapshot(spark: SparkSession, table_dir: str) -> int | None:
     return max(done) if done else None
 
 
+def later_batches(spark: SparkSession, table_dir: str, upto: int) -> list[str]:
+    """Folders of the batches after ``upto``."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(table_dir)
+    names = [s.getPath().getName() for s in folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)]
+    return [f"{table_dir.rstrip('/')}/{n}" for n in names if n.startswith("batch_id=") and int(n.removeprefix("batch_id=")) > upto]
+
+
 def read_current(spark: SparkSession, table_dir: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The current table: for every key its values from the newest batch that changed it."""
+    """The current table: for every key its values from the newest batch that changed it.
+
+    Only the newest snapshot and the folders of the batches after it are opened.
+    """
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    stored = spark.createDataFrame([], full)
     if not path_exists(spark, table_dir):
-        return spark.createDataFrame([], schema)
-    stored = spark.read.schema(full).parquet(table_dir)
+        return stored.drop("batch_id")
     upto = newest_snapshot(spark, table_dir)
+    if batches := later_batches(spark, table_dir, -1 if upto is None else upto):
+        stored = spark.read.schema(full).option("basePath", table_dir).parquet(*batches)
     if upto is not None:
         snapshot = spark.read.schema(schema).parquet(f"{table_dir.rstrip('/')}/{SNAPSHOTS}/upto={upto}")
-        stored = stored.where(F.col("batch_id") > upto).unionByName(
-            snapshot.withColumn("batch_id", F.lit(upto).cast("bigint"))
-        )
+        stored = stored.unionByName(snapshot.withColumn("batch_id", F.lit(upto).cast("bigint")))
     values = [f.name for f in schema.fields if f.name not in keys]
     newest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])

@@ -25,12 +25,12 @@ def test_period_filter_reaches_the_scan_and_narrative_is_pruned(spark):
     import datetime as dt
 
     from harmpulse.functions.scoring import with_scores
-    from harmpulse.operators.aggregates import grouped_sums
+    from harmpulse.operators.aggregates import harm_cube
     from harmpulse.operators.filters import filter_period_days, filter_scope
     from harmpulse.sources.tables import read_incidents
 
     rows = filter_scope(filter_period_days(read_incidents(spark, data_dir("sf0.001")), dt.date(2025, 1, 1), dt.date(2025, 12, 31)), "ICU")
-    feeding_the_brief = grouped_sums(with_scores(rows), {"day": ["day"], "pair": ["unit", "category"]})
+    feeding_the_brief = harm_cube(with_scores(rows))
     text = plan(feeding_the_brief)
     pushed = text[text.index("PushedFilters: ["):]
     assert pushed.startswith("PushedFilters: [IsNotNull(occurred_at), IsNotNull(unit), GreaterThanOrEqual(occurred_at")
@@ -54,3 +54,13 @@ def test_exploded_grids_are_shuffled_after_the_explode(spark):
     # Plans print parents above children: the shuffle right above the explode sizes the grid.
     above = [line for line in lines[:generate] if "Exchange" in line]
     assert above and ("hashpartitioning" in above[-1] or "rangepartitioning" in above[-1])
+
+
+def test_reports_are_summed_once_not_copied_per_grouping(spark):
+    from harmpulse.functions.scoring import with_scores
+    from harmpulse.operators import aggregates as A
+    from harmpulse.sources.tables import read_incidents
+
+    cube = A.harm_cube(with_scores(read_incidents(spark, data_dir("sf0.001"))))
+    for part in (A.daily_totals_of(cube, ["unit"]), A.pair_totals_of(cube), A.sums_by(cube, ["category"])):
+        assert "Expand" not in plan(part)

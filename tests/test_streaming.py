@@ -177,3 +177,18 @@ def test_replaced_and_merged_parts_start_a_stream_anew(spark, tmp_path):
     os.remove(table / "b.parquet")
     os.remove(table / "c.parquet")
     assert current()
+
+
+def test_an_added_file_with_an_old_date_is_read(spark, tmp_path):
+    from harmpulse import jobs
+
+    table = tmp_path / "incidents.parquet"
+    table.mkdir()
+    rows = read_incidents(spark, data_dir("sf0.001")).toPandas()
+    rows[:700].to_parquet(table / "a.parquet", coerce_timestamps="us")
+    jobs.stream_daily_totals(spark, str(tmp_path))
+    rows[700:].to_parquet(tmp_path / "restored", coerce_timestamps="us")
+    os.utime(tmp_path / "restored", (946684800, 946684800))  # a backup keeps its date, here the year 2000
+    os.replace(tmp_path / "restored", table / "b.parquet")
+    for job in ("daily_totals", "unit_daily_rpn"):
+        assert normalized(getattr(jobs, f"stream_{job}")(spark, str(tmp_path)).collect()) == normalized(getattr(jobs, job)(spark, str(tmp_path)).collect())

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harmpulse.llm import bpe, personal_data, quality_rules, secret_scan, simhash
+from harmpulse.llm import alignment, bpe, personal_data, quality_rules, secret_scan, simhash
 from harmpulse.llm.importance_resampling import classify_quality
 from harmpulse.llm.order_minhash import compare_with_next
 from harmpulse.llm.packing import pack_documents
+from harmpulse.llm.pitman_yor import score_texts
 from harmpulse.llm.sharding import assign_shards
 from harmpulse.llm.spans import as_text
 from harmpulse.llm.warc_index import archive_and_read_back
+from harmpulse.llm.whitening import whiten
 from harmpulse.sources.tables import table_path
 
 
@@ -88,3 +92,21 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard of every document, none of them above 16 MB of text."""
     return assign_shards(_read(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 16 leading components of every embedding, whitened."""
+    return whiten(_read(spark, tables_dir, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log-probability of every document under a model learnt from nine tenths of them."""
+    tenth = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10
+    return score_texts(_read(spark, tables_dir, "documents"), tenth == 0)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary fall together in every document."""
+    vocabularies = alignment.read_vocabularies(os.environ["TOKENIZER_DIR"])
+    found = alignment.align_and_weigh(_read(spark, tables_dir, "documents"), *vocabularies)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

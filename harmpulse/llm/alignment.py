@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +32,25 @@ from harmpulse.llm.frequent import add_up_rest, first_row_number, most_frequent
 from harmpulse.sources.tables import store_table
 
 #: Window alignments that one Python worker remembers before it starts afresh.
-REMEMBERED_WINDOWS = 200_000
+REMEMBERED_WINDOWS = 500_000
 #: Pairs of ids whose counts are sent to all tasks.
 PAIRS_SENT = 1 << 20
 #: How byte-level vocabularies of this kind split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+class Windows(dict):
+    """Alignments by window, the ids of A and of B in it as bytes; each is worked out when it is first asked for."""
+
+    def __init__(self, work_out: Callable[[list[int], list[int]], tuple[str, int, bytes]]):
+        super().__init__()
+        self.work_out = work_out
+
+    def __missing__(self, window: tuple[bytes, bytes]) -> tuple[str, int, bytes]:
+        found = self[window] = self.work_out(*(array("i", ids).tolist() for ids in window))
+        return found
+
+
 class Aligner:
     """A byte-level vocabulary (A), from its JSON text, and a piece vocabulary (B), from its model file's bytes."""
 
@@ -50,39 +64,47 @@ class Aligner:
         strings = {i: token for token, i in ranks.items()}
         self.a_bytes = [strings.get(i, b"") for i in range(max(strings) + 1)]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode("utf-8") for i, p in enumerate(map(self.b.id_to_piece, range(self.b_size)))]
-        self.a_lengths, self.b_lengths = (np.array([*map(len, t)]) for t in (self.a_bytes, self.b_bytes))
+        self.a_sizes, self.b_sizes = [*map(len, self.a_bytes)], [*map(len, self.b_bytes)]
+        self.a_names, self.b_names = ([*map(str, range(len(t)))] for t in (self.a_bytes, self.b_bytes))
+        self.a_lengths, self.b_lengths = (np.array(sizes) for sizes in (self.a_sizes, self.b_sizes))
         self.a_spaced, self.b_spaced = (np.array([t.startswith(b" ") for t in strings]) for strings in (self.a_bytes, self.b_bytes))
-        self.windows: dict[tuple[bytes, bytes], tuple[str, int, bytes]] = {}
+        self.windows = Windows(self.align_window)
 
-    def align_window(self, a: np.ndarray, b: np.ndarray) -> tuple[str, int, bytes]:
+    def align_window(self, a: list[int], b: list[int]) -> tuple[str, int, bytes]:
         """The groups of a window as text, their number, and all linked pairs of ids as whole numbers."""
-        a_ends, b_ends = self.a_lengths[a].cumsum(), self.b_lengths[b].cumsum()
-        shared = np.intersect1d(a_ends, b_ends)
-        a, b = (np.split(ids, np.searchsorted(ends, shared[:-1], side="right")) for ids, ends in ((a, a_ends), (b, b_ends)))
-        text = ";".join(",".join(map(str, x.tolist())) + "|" + ",".join(map(str, y.tolist())) for x, y in zip(a, b))
-        pairs = np.concatenate([np.add.outer(x.astype(np.int64) * self.b_size, y).ravel() for x, y in zip(a, b)])
-        return text, len(a), pairs.tobytes()
+        a_names, b_names, size = [*map(self.a_names.__getitem__, a)], [*map(self.b_names.__getitem__, b)], self.b_size
+        b_at = dict(zip(accumulate(map(self.b_sizes.__getitem__, b)), range(1, len(b) + 1)))
+        texts, pairs, i, j = [], [], 0, 0
+        for i_next, end in enumerate(accumulate(map(self.a_sizes.__getitem__, a)), 1):
+            j_next = b_at.get(end)
+            if j_next is None:
+                continue
+            if i_next - i == j_next - j == 1:
+                texts.append(a_names[i] + "|" + b_names[j])
+                pairs.append(a[i] * size + b[j])
+            else:
+                texts.append(",".join(a_names[i:i_next]) + "|" + ",".join(b_names[j:j_next]))
+                pairs += [x * size + y for x in a[i:i_next] for y in b[j:j_next]]
+            i, j = i_next, j_next
+        return ";".join(texts), len(texts), array("q", pairs).tobytes()
 
     def align(self, text: str, b_ids: list[int]) -> tuple[int, int, int, str, np.ndarray] | None:
         """Numbers of A tokens, B tokens and groups, the groups as text, and all linked pairs; None without tokens."""
         a_ids, raw = self.a.encode_ordinary(" " + text), b" " + text.encode("utf-8")
-        if not text or b"".join(map(self.a_bytes.__getitem__, a_ids)) != raw or b"".join(map(self.b_bytes.__getitem__, b_ids)) != raw:
+        if not text or b"".join(map(self.b_bytes.__getitem__, b_ids)) != raw:  # A is cut from the bytes themselves
             return None
         a, b = np.array(a_ids, np.int32), np.array(b_ids, np.int32)
         a_ends, b_ends = self.a_lengths[a].cumsum(), self.b_lengths[b].cumsum()
+        if a_ends[-1] != len(raw):
+            return None
         # Anchors: a token of A that starts with a space, at whose start a token of B starts with one too.
         at = np.flatnonzero(self.a_spaced[a[1:]]) + 1
         other = np.searchsorted(b_ends, a_ends[at - 1])
         both = (b_ends[other] == a_ends[at - 1]) & self.b_spaced[b[np.minimum(other + 1, len(b) - 1)]]
-        a_cuts, b_cuts = [0, *at[both].tolist(), len(a)], [0, *(other[both] + 1).tolist(), len(b)]
-        a_raw, b_raw, found, windows = a.tobytes(), b.tobytes(), [], self.windows
-        for i, j, k, m in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:]):
-            key = a_raw[4 * i : 4 * j], b_raw[4 * k : 4 * m]
-            window = windows.get(key)
-            if window is None:
-                window = windows[key] = self.align_window(a[i:j], b[k:m])
-            found.append(window)
-        texts, groups, pairs = zip(*found)
+        a_cuts, b_cuts = ((4 * np.concatenate([[0], cuts[both], [len(ids)]])).tolist() for cuts, ids in ((at, a), (other + 1, b)))
+        a_raw, b_raw = a.tobytes(), b.tobytes()
+        windows = [(a_raw[i:j], b_raw[k:m]) for i, j, k, m in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])]
+        texts, groups, pairs = zip(*map(self.windows.__getitem__, windows))
         return len(a), len(b), sum(groups), ";".join(texts), np.frombuffer(b"".join(pairs), np.int64)
 
     def trim(self) -> None:

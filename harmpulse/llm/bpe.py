@@ -15,6 +15,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import string
 import unicodedata
 from array import array
 from collections.abc import Callable
@@ -22,9 +23,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 #: Words, and pieces of words, that one Python worker remembers before it starts afresh.
 REMEMBERED_WORDS, REMEMBERED_PIECES = 300_000, 600_000
@@ -45,30 +48,47 @@ def byte_characters() -> list[str]:
     return [chr(b if b in shown else next(spare)) for b in range(256)]
 
 
-def merge_symbols(symbols: list[int], ranks: dict[tuple[int, int], int], merged: list[int]) -> list[int]:
+#: Ids of symbols are below this, so that a pair of them makes one whole number.
+SYMBOLS = 1 << 20
+
+
+def merge_symbols(symbols: list[int], ranks: dict[int, int], merged: list[int]) -> list[int]:
     """Apply the merges, lowest rank first and leftmost first among equals, until none is left.
 
-    ``ranks`` gives the rank of a pair of symbols that can merge, ``merged``
-    the resulting symbol by rank.
+    ``ranks`` gives the rank of a pair of symbols that can merge, by left *
+    ``SYMBOLS`` + right, and ``merged`` the resulting symbol by rank.
     """
     end, rank_of = len(symbols), ranks.get
     symbols = [*symbols, -1]  # merges with nothing, so that the last symbol needs no special case
-    before, after = list(range(-1, end)), list(range(1, end + 2))
+    before, after = [*range(-1, end)], [*range(1, end + 2)]
     # A queue entry is rank * end + place of the left symbol, which orders as the pair of the two would.
-    queue = [rank * end + i for i, rank in enumerate(map(rank_of, zip(symbols, symbols[1:]))) if rank is not None]
+    queue = []
+    left = symbols[0]
+    for i in range(1, end):
+        right = symbols[i]
+        rank = rank_of(left * SYMBOLS + right)
+        if rank is not None:
+            queue.append(rank * end + i - 1)
+        left = right
     heapq.heapify(queue)
+    pop, push = heapq.heappop, heapq.heappush
     while queue:
-        rank, left = divmod(heapq.heappop(queue), end)
+        rank, left = divmod(pop(queue), end)
         right = after[left]
-        if rank_of((symbols[left], symbols[right])) != rank:
+        if rank_of(symbols[left] * SYMBOLS + symbols[right]) != rank:
             continue  # one of the two has been merged since
-        symbols[left], symbols[right] = merged[rank], -1
+        symbols[left] = new = merged[rank]
+        symbols[right] = -1
         following = after[left] = after[right]
         before[following] = left
-        if (new := rank_of((symbols[left], symbols[following]))) is not None:
-            heapq.heappush(queue, new * end + left)
-        if (previous := before[left]) >= 0 and (new := rank_of((symbols[previous], symbols[left]))) is not None:
-            heapq.heappush(queue, new * end + previous)
+        rank = rank_of(new * SYMBOLS + symbols[following])
+        if rank is not None:
+            push(queue, rank * end + left)
+        previous = before[left]
+        if previous >= 0:
+            rank = rank_of(symbols[previous] * SYMBOLS + new)
+            if rank is not None:
+                push(queue, rank * end + previous)
     return [s for s in symbols if s >= 0]
 
 
@@ -107,11 +127,13 @@ class Vocabulary:
         vocab, suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"] or ""
         pairs = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
         self.merged = [vocab[a + b] for a, b in pairs]
-        self.ranks = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self.ranks = {vocab[a] * SYMBOLS + vocab[b]: rank for rank, (a, b) in enumerate(pairs)}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         strings = {i: s for s, i in (vocab | self.special).items()}
-        self.strings = [strings.get(i, "") for i in range(max(strings) + 1)]
-        characters = byte_characters()
+        self.strings = pa.array([strings.get(i, "") for i in range(max(strings) + 1)])
+        self.library = Tokenizer.from_str(source)  # for characters that this Python does not know yet
+        characters = self.characters = byte_characters()
+        self.byte_of = {c: b for b, c in enumerate(characters)}
         self.inner, self.last = [vocab[c] for c in characters], [vocab[c + suffix] for c in characters]
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pieces = regex.compile(pattern.replace(r"\s", r"\p{White_Space}"))
@@ -125,9 +147,19 @@ class Vocabulary:
         return array("I", merge_symbols(symbols, self.ranks, self.merged)).tobytes()
 
     def encode_word(self, word: str) -> bytes:
+        if not word.isascii() and "Cn" in map(unicodedata.category, word):
+            return self.encode_newer(word)
         plain = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()  # lower() alone would make a final Σ a ς
+        stem = plain.rstrip(string.punctuation)
+        if stem.isalpha():  # most words: letters are one piece, signs after them another
+            return self.of_piece[stem] + (self.of_piece[plain[len(stem) :]] if len(stem) < len(plain) else b"")
         return b"".join([self.of_piece[p] for p in self.pieces.findall(plain)])
 
+    def encode_newer(self, word: str) -> bytes:
+        """A word with characters that Python's tables lack: the library, whose tables are newer, cuts it into pieces."""
+        pieces = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(word))
+        return b"".join([self.of_piece[bytes(map(self.byte_of.__getitem__, p)).decode("utf-8")] for p, _ in pieces])
+
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, as little-endian unsigned 32-bit integers."""
         if self.marks and self.marks.search(text):
@@ -135,15 +167,30 @@ class Vocabulary:
             return b"".join(self.special[p].to_bytes(4, "little") if i % 2 else self.encode(p) for i, p in enumerate(parts))
         return b"".join(map(self.of_word.__getitem__, split_words(text)))
 
-    def decode(self, ids: list[int]) -> str:
-        """The vocabulary's strings of ``ids``, with a space between them as this kind of vocabulary has no decoder."""
-        return " ".join(map(self.strings.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The vocabulary's strings of each list of ids, with a space between them as this kind of vocabulary has no decoder."""
+        starts = pc.subtract(ids.offsets, ids.offsets[0])
+        return pc.binary_join(pa.ListArray.from_arrays(starts, self.strings.take(ids.flatten())), " ")
 
     def trim(self) -> None:
         self.of_piece.trim()
         self.of_word.trim()
 
 
+class LibraryVocabulary(Vocabulary):
+    """The same vocabulary with the merges left to the tokenizers library, for jobs that only need the ids soon."""
+
+    def encode_piece(self, piece: str) -> bytes:
+        shown = piece if piece.isascii() and piece.isprintable() else "".join(map(self.characters.__getitem__, piece.encode("utf-8")))
+        return array("I", [t.id for t in self.library.model.tokenize(shown)]).tobytes()
+
+
+@lru_cache(maxsize=2)
+def library_vocabulary(source: str) -> LibraryVocabulary:
+    """The vocabulary made from a file's text, kept by the Python worker from task to task."""
+    return LibraryVocabulary(source)
+
+
 @lru_cache(maxsize=2)
 def vocabulary(source: str) -> Vocabulary:
     """The vocabulary made from a file's text, kept by the Python worker from task to task."""
@@ -171,9 +218,9 @@ def decode(ids: Column, source: str) -> Column:
 
     @F.arrow_udf("string")
     def decode_ids(arrays: pa.Array) -> pa.Array:
-        vocab, texts = vocabulary(source), []
+        vocab, texts = vocabulary(source), [pa.array([], pa.string())]
         for start in range(0, len(arrays), TEXTS_PER_SLICE):
-            texts += [vocab.decode(i or []) for i in arrays.slice(start, TEXTS_PER_SLICE).to_pylist()]
-        return pa.array(texts, pa.string())
+            texts.append(vocab.decode(arrays.slice(start, TEXTS_PER_SLICE).fill_null([])))
+        return pa.concat_arrays(texts)
 
     return decode_ids(ids)

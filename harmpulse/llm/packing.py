@@ -18,11 +18,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from harmpulse.llm.bpe import vocabulary
+from harmpulse.llm.bpe import TEXTS_PER_SLICE, library_vocabulary
+from harmpulse.operators.positions import with_position
 from harmpulse.sources.tables import store_table
 
 SEQUENCE_TOKENS = 4096
@@ -114,30 +115,28 @@ def cut_documents(docs: DataFrame, source: str, id_col: str = "doc_id", text_col
     """Tokenise whole texts, end each with the end mark, and cut those that exceed a sequence.
 
     One row per piece: the document's id, ``piece`` from 0, ``start``,
-    ``length`` and ``ids_crc32``; ``part`` and ``rank`` number the pieces of
-    one length within the task that made them.
+    ``length`` and ``ids_crc32``; ``part`` and ``row`` tell the task that made it
+    and its turn there, so that no two rows are alike.
     """
     kind = docs.schema[id_col].dataType
-    fields = [("piece", T.IntegerType()), ("start", T.LongType()), ("length", T.LongType()), ("ids_crc32", T.LongType()), ("part", T.LongType()), ("rank", T.LongType())]
+    fields = [("piece", T.IntegerType()), ("start", T.LongType()), ("length", T.LongType()), ("ids_crc32", T.LongType()), ("part", T.LongType()), ("row", T.LongType())]
     schema = T.StructType([T.StructField(id_col, kind), *(T.StructField(n, t) for n, t in fields)])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocab, seen, part = vocabulary(source), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
+        vocab, part, made = library_vocabulary(source), TaskContext.get().partitionId(), 0
         end = END_OF_DOCUMENT.to_bytes(4, "little")
         for batch in batches:
-            rows = []
-            for i, text in enumerate(batch.column(1)):
-                ids = vocab.encode(text.as_py() or "") + end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    own = ids[at : at + 4 * capacity]
-                    length = len(own) // 4
-                    rows.append((i, piece, at // 4, length, zlib.crc32(own), part, seen[length]))
-                    seen[length] += 1
-                if i % 512 == 0:
-                    vocab.trim()
-            if rows:
+            for first in range(0, len(batch), TEXTS_PER_SLICE):
+                some, rows = batch.slice(first, TEXTS_PER_SLICE), []
+                for i, text in enumerate(some.column(1).to_pylist()):
+                    ids = vocab.encode(text or "") + end
+                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        own = ids[at : at + 4 * capacity]
+                        rows.append((i, piece, at // 4, len(own) // 4, zlib.crc32(own), part, made))
+                        made += 1
+                vocab.trim()
                 which, *values = zip(*rows)
-                columns = [batch.column(0).take(pa.array(which)), pa.array(values[0], pa.int32()), *(pa.array(v, pa.int64()) for v in values[1:])]
+                columns = [some.column(0).take(pa.array(which)), pa.array(values[0], pa.int32()), *(pa.array(v, pa.int64()) for v in values[1:])]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return docs.select(id_col, text_col).mapInArrow(cut, schema)
@@ -153,28 +152,23 @@ def pack_documents(docs: DataFrame, source: str, id_col: str = "doc_id", text_co
     rows, and other columns are left out, whatever their names.
     """
     pieces = store_table(cut_documents(docs, source, id_col, text_col, capacity), "pieces")
-    by_part = pieces.groupBy("part", "length").agg(F.count(F.lit(1)).alias("pieces"))
-    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    by_part = store_table(by_part.withColumn("before", F.coalesce(F.sum("pieces").over(earlier), F.lit(0))), "piece-counts")
     counts = np.zeros(capacity + 1, np.int64)
-    for row in by_part.groupBy("length").agg(F.sum("pieces").alias("pieces")).collect():  # at most `capacity` rows
+    for row in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("pieces")).collect():  # at most `capacity` rows
         counts[row["length"]] = row["pieces"]
     places = plan_sequences(counts)
     places = places[np.argsort(places[:, 0], kind="stable")]
     pieces_at = places[:, 1] * places[:, 2]
     firsts = np.cumsum(pieces_at) - pieces_at  # pieces in order of length, numbered through
-    base = np.cumsum(counts) - counts
 
-    schema = T.StructType([*(pieces.schema[c] for c in (id_col, "piece", "start", "length", "ids_crc32")), T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
+    named = [id_col, "piece", "start", "length", "ids_crc32"]
+    schema = T.StructType([*(pieces.schema[c] for c in named), T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            length = batch.column("length").to_numpy()
-            number = base[length] + batch.column("rank").to_numpy() + batch.column("before").to_numpy()
+            length, number = batch.column("length").to_numpy(), batch.column("_number").to_numpy() - 1
             at = np.searchsorted(firsts, number, side="right") - 1
             _, repeats, _, first, offset = places[at].T
             copy, turn = np.divmod(number - firsts[at], repeats)
             yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(first + copy), pa.array(offset + turn * length)], names=schema.names)
 
-    numbered = pieces.join(by_part.select("part", "length", "before"), ["part", "length"])
-    return numbered.select(id_col, "piece", "start", "length", "ids_crc32", "rank", "before").mapInArrow(place, schema)
+    return with_position(pieces, ["length", "part", "row"], "_number").select(*named, "_number").mapInArrow(place, schema)

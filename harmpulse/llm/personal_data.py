@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harmpulse.llm.spans import in_text_order, matches, of_kind, once, replace_spans, running_sums
+from harmpulse.llm.spans import chunks_of, count_below, in_text_order, matches, of_kind, once, outside, piece_of, replace_spans, running_sums
 from harmpulse.sources.tables import store_table
 
 KINDS = ["email", "ip", "card", "phone", "term"]
@@ -27,6 +27,9 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 #: Sentences end before what follows a full stop, question or exclamation mark and white space, or a line break.
 SENTENCE_START = r"(?<=\s)(?=\S)(?<=[.!?]\s{1,8}|[\r\n]\s{0,8})"
+#: Longer sentences are cut into parts of this many characters, after white space where there is any.
+LONGEST_SENTENCE = 1000
+LONG_PART = rf"(?s).{{0,{LONGEST_SENTENCE - 1}}}\s|.{{1,{LONGEST_SENTENCE}}}"
 #: A word must stand near an entity in this many different contexts, so that copies of one passage prove nothing.
 LEAST_CONTEXTS = 3
 #: Share of an entity's information that a word may disclose.
@@ -61,14 +64,22 @@ def sentences_near(text: Column, spans: Column) -> Column:
     however many entities it holds.
     """
 
-    def number(parts: Column) -> Column:
-        """The place of every entity's sentence, with the entity."""
-        ends = running_sums(F.transform(parts, lambda p: F.length(p)))
-        entity = lambda s: F.lower(text.substr(s["start"] + 1, s["end"] - s["start"])).alias("entity")
-        return once(ends, lambda e: F.transform(spans, lambda s: F.struct(F.size(F.filter(e, lambda end: end <= s["start"])).alias("at"), entity(s))))
+    at = lambda p: p["at"]
+
+    def number(parts: Column, chunks: Column) -> Column:
+        """The place of every entity's sentence, with the entity; both are in text order."""
+        entity = lambda s: F.lower(piece_of(chunks, s["start"], s["end"])).alias("entity")
+        return once(
+            running_sums(F.transform(parts, lambda p: F.length(p))),
+            lambda ends: F.transform(spans, lambda s: F.struct(count_below(ends, s["start"] + 1).alias("at"), entity(s))),
+        )
 
     def near(parts: Column, placed: Column) -> Column:
-        within = lambda i, reach: F.array_distinct(F.transform(F.filter(placed, lambda p: F.abs(p["at"] - i) <= reach), lambda p: p["entity"]))
+        def within(i: Column, reach: int) -> Column:
+            first = count_below(placed, i - reach, at)
+            some = F.slice(placed, first + 1, count_below(placed, i + reach + 1, at) - first)
+            return F.array_distinct(F.transform(some, lambda p: p["entity"]))
+
         around = lambda i: F.slice(parts, F.greatest(i - 1, F.lit(1)), i + 3 - F.greatest(i - 1, F.lit(1)) + 1)
         wanted = F.array_distinct(F.flatten(F.transform(placed, lambda p: F.array(p["at"] - 1, p["at"], p["at"] + 1))))
         others = lambda sentence: F.array_distinct(_words(F.regexp_replace(sentence, EMAIL, " ")))  # no other kind holds letters
@@ -79,7 +90,13 @@ def sentences_near(text: Column, spans: Column) -> Column:
             ),
         )
 
-    return once(F.split(text, SENTENCE_START), lambda parts: once(number(parts), lambda placed: near(parts, placed)))
+    return once(_sentences(text), lambda parts: once(once(chunks_of(text), lambda chunks: number(parts, chunks)), lambda placed: near(parts, placed)))
+
+
+def _sentences(text: Column) -> Column:
+    """A text's sentences, the long ones in parts, so that no entity meets more than a few hundred words."""
+    parts = lambda s: F.when(F.length(s) <= LONGEST_SENTENCE, F.array(s)).otherwise(F.regexp_extract_all(s, F.lit(LONG_PART), F.lit(0)))
+    return F.flatten(F.transform(F.split(text, SENTENCE_START), parts))
 
 
 def find_entities(docs: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -120,15 +137,18 @@ def disclosing_terms(docs: DataFrame, entities: DataFrame, id_col: str = "doc_id
     if pairs.isEmpty():
         return None
     wanted = store_table(pairs.select("term").distinct(), "candidate-terms")
-    words = docs.select(F.col(id_col).alias("_id"), F.explode(_words(F.col(text_col))).alias("term"))
-    found = store_table(words.join(wanted, "term", "left_semi").groupBy("_id", "term").agg(F.count(F.lit(1)).alias("n")), "term-counts")
+    words = docs.select(F.explode(_words(F.col(text_col))).alias("term"))
+    counts = words.join(wanted, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("everywhere"))
     total = docs.agg(F.sum(F.length(text_col))).first()[0] / 6  # words, near enough for a logarithm
-    counts = found.groupBy("term").agg(F.sum("n").alias("everywhere"))
     mentions = near.select(F.explode("own").alias("entity")).groupBy("entity").agg(F.count(F.lit(1)).alias("mentions"))
     information = F.log2(F.lit(total) / F.col("mentions"))
     disclosed = 1 + F.log2(F.least(F.col("together") / F.col("everywhere"), F.lit(1.0))) / F.greatest(information, F.lit(1.0))
     terms = store_table(pairs.join(counts, "term").join(mentions, "entity").where(disclosed > MOST_DISCLOSED).select("term").distinct(), "disclosing-terms")
-    return None if terms.isEmpty() else found.join(terms, "term", "left_semi").groupBy("_id").agg(F.sort_array(F.collect_set("term")).alias("_terms"))
+    if terms.isEmpty():
+        return None
+    # Only now, with few words left, are their documents looked up.
+    own = docs.select(F.col(id_col).alias("_id"), F.explode(F.array_distinct(_words(F.col(text_col)))).alias("term"))
+    return own.join(terms, "term", "left_semi").groupBy("_id").agg(F.sort_array(F.collect_set("term")).alias("_terms"))
 
 
 def scan_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -151,8 +171,7 @@ def scan_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("_terms", "|"), F.lit(r")(?!\p{L})"))
     named = F.when(F.col("_terms").isNotNull(), matches(F.col(text_col), pattern))
     found = find_entities(rows.withColumn("_named", of_kind(named, "term")), text_col, [*kept, "_named"])
-    free = F.filter("_named", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    return found.withColumn("spans", in_text_order(F.concat("base", free), KINDS)).drop("near", "_named")
+    return found.withColumn("spans", in_text_order(F.concat("base", outside(F.col("_named"), F.col("base"))), KINDS)).drop("near", "_named")
 
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harmpulse.llm.spans import as_text, in_text_order, matches, of_kind, once, replace_spans
+from harmpulse.llm.spans import as_text, in_text_order, matches, of_kind, once, outside, replace_spans
 from harmpulse.sources.tables import store_table
 
 KINDS = ["assign", "access", "hex", "random"]
@@ -63,7 +63,7 @@ def find_candidates(docs: DataFrame, text_col: str = "text", keep: list[str] | N
     return (
         found.withColumn("base", in_text_order(spans, KINDS))
         .withColumn("known", F.when(F.size("base") > 0, F.array_distinct(known)).otherwise(F.array().cast("array<string>")))
-        .withColumn("unknown", F.filter("_long", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))))
+        .withColumn("unknown", outside(F.col("_long"), F.col("base")))
         .drop("_text", "_assign", "_access", "_hex", "_long")
     )
 

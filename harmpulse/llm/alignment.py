@@ -40,14 +40,19 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 class Windows(dict):
-    """Alignments by window, the ids of A and of B in it as bytes; each is worked out when it is first asked for."""
+    """Alignments by window: its ids of A, then the complements of its ids of B, as bytes.
+
+    Each is worked out when it is first asked for.
+    """
 
     def __init__(self, work_out: Callable[[list[int], list[int]], tuple[str, int, bytes]]):
         super().__init__()
         self.work_out = work_out
 
-    def __missing__(self, window: tuple[bytes, bytes]) -> tuple[str, int, bytes]:
-        found = self[window] = self.work_out(*(array("i", ids).tolist() for ids in window))
+    def __missing__(self, window: bytes) -> tuple[str, int, bytes]:
+        ids = array("i", window).tolist()
+        a = [i for i in ids if i >= 0]
+        found = self[window] = self.work_out(a, [~i for i in ids[len(a) :]])
         return found
 
 
@@ -65,17 +70,19 @@ class Aligner:
         self.a_bytes = [strings.get(i, b"") for i in range(max(strings) + 1)]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode("utf-8") for i, p in enumerate(map(self.b.id_to_piece, range(self.b_size)))]
         self.a_sizes, self.b_sizes = [*map(len, self.a_bytes)], [*map(len, self.b_bytes)]
-        self.a_names, self.b_names = ([*map(str, range(len(t)))] for t in (self.a_bytes, self.b_bytes))
         self.a_lengths, self.b_lengths = (np.array(sizes) for sizes in (self.a_sizes, self.b_sizes))
         self.a_spaced, self.b_spaced = (np.array([t.startswith(b" ") for t in strings]) for strings in (self.a_bytes, self.b_bytes))
         self.windows = Windows(self.align_window)
 
     def align_window(self, a: list[int], b: list[int]) -> tuple[str, int, bytes]:
         """The groups of a window as text, their number, and all linked pairs of ids as whole numbers."""
-        a_names, b_names, size = [*map(self.a_names.__getitem__, a)], [*map(self.b_names.__getitem__, b)], self.b_size
-        b_at = dict(zip(accumulate(map(self.b_sizes.__getitem__, b)), range(1, len(b) + 1)))
+        size, a_sizes, b_sizes = self.b_size, [*map(self.a_sizes.__getitem__, a)], [*map(self.b_sizes.__getitem__, b)]
+        if a_sizes == b_sizes:  # the most common case: every token has its counterpart
+            return ";".join([f"{x}|{y}" for x, y in zip(a, b)]), len(a), array("q", [x * size + y for x, y in zip(a, b)]).tobytes()
+        a_names, b_names = [*map(str, a)], [*map(str, b)]
+        b_at = dict(zip(accumulate(b_sizes), range(1, len(b) + 1)))
         texts, pairs, i, j = [], [], 0, 0
-        for i_next, end in enumerate(accumulate(map(self.a_sizes.__getitem__, a)), 1):
+        for i_next, end in enumerate(accumulate(a_sizes), 1):
             j_next = b_at.get(end)
             if j_next is None:
                 continue
@@ -101,10 +108,12 @@ class Aligner:
         at = np.flatnonzero(self.a_spaced[a[1:]]) + 1
         other = np.searchsorted(b_ends, a_ends[at - 1])
         both = (b_ends[other] == a_ends[at - 1]) & self.b_spaced[b[np.minimum(other + 1, len(b) - 1)]]
-        a_cuts, b_cuts = ((4 * np.concatenate([[0], cuts[both], [len(ids)]])).tolist() for cuts, ids in ((at, a), (other + 1, b)))
-        a_raw, b_raw = a.tobytes(), b.tobytes()
-        windows = [(a_raw[i:j], b_raw[k:m]) for i, j, k, m in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])]
-        texts, groups, pairs = zip(*map(self.windows.__getitem__, windows))
+        a_cuts, b_cuts = (np.concatenate([[0], cuts[both], [len(ids)]]) for cuts, ids in ((at, a), (other + 1, b)))
+        ids = np.empty(len(a) + len(b), np.int32)  # of both, window by window
+        ids[np.arange(len(a)) + np.repeat(b_cuts[:-1], np.diff(a_cuts))] = a
+        ids[np.arange(len(b)) + np.repeat(a_cuts[1:], np.diff(b_cuts))] = ~b
+        raw, cuts = ids.tobytes(), (ids.itemsize * (a_cuts + b_cuts)).tolist()
+        texts, groups, pairs = zip(*map(self.windows.__getitem__, map(raw.__getitem__, map(slice, cuts, cuts[1:]))))
         return len(a), len(b), sum(groups), ";".join(texts), np.frombuffer(b"".join(pairs), np.int64)
 
     def trim(self) -> None:

@@ -34,6 +34,7 @@ from harmpulse.operators.positions import with_position
 from harmpulse.plans import cleaning as CL
 from harmpulse.plans import dashboard as D
 from harmpulse.plans import median as MD
+from harmpulse.plans import periods as PR
 from harmpulse.plans import raw as R
 from harmpulse.plans import quality as Q
 from harmpulse.plans import requests as RQ
@@ -559,6 +560,21 @@ def early_warning_backtest(spark: SparkSession, tables_dir: str, w: int = 7, hor
     return SG.early_warning_backtest(scored_incidents(spark, tables_dir), w, horizon)
 
 
+def monthly_board_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Harm per month of the hospital and of every unit, and whether more reports or worse ones changed it."""
+    return PR.monthly_board_report(scored_incidents(spark, tables_dir))
+
+
+def unit_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units compared year by year with what their mix of incident categories explains."""
+    return PR.unit_benchmark(scored_incidents(spark, tables_dir))
+
+
+def level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stable phases of every unit's weekly harm, each with its own control limit."""
+    return PR.level_shifts(weekly_resample(spark, tables_dir))
+
+
 # ---- raw pipeline --------------------------------------------------------------------------
 
 

@@ -10,6 +10,7 @@ k-mers and their order, so moved passages count as changes.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 
 KMER_BYTES = 8
 PARTS = 64
+_LEAST = -(1 << 63)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -80,10 +82,12 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ``fingerprint`` and ``edited_fingerprint`` (hexadecimal), and the likeness
     to the edited copy (``near_edited``) and to the next document
     (``near_next``). Ids are whole numbers; null ids come last, repeated ones in
-    order of their texts. Null texts are empty. An empty table gives no rows.
+    the order of a hash of their texts. Null texts are empty. An empty table
+    gives no rows.
 
-    The texts are dealt out once, by ranges of ids. What follows the last text
-    of a range is the first text of the next one, so just these are sent twice.
+    The texts are dealt out once, by ranges of ids and, for an id that fills
+    more than one range, of that hash. What follows the last text of a range is
+    the first text of the next one, so just these are sent twice.
     """
     spark = docs.sparkSession
     schema = T.StructType(
@@ -91,22 +95,25 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         + [T.StructField(n, T.StringType()) for n in ("edited_sha256", "fingerprint", "edited_fingerprint")]
         + [T.StructField(n, T.DoubleType()) for n in ("near_edited", "near_next")]
     )
-    order = F.coalesce(F.col(id_col).cast("bigint"), F.lit(-(1 << 63)))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    place = F.struct(F.coalesce(F.col(id_col).cast("bigint"), F.lit(_LEAST)).alias("id"), F.xxhash64(text).alias("hash"))
+    placed = docs.select(F.col(id_col).alias("id"), text.alias("text"), place.alias("place"))
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = docs.select(F.percentile_approx(order, [i / ranges for i in range(1, ranges)] or [0.5], 10_000)).first()[0] or []
-    cuts = F.array(*(F.lit(c).cast("bigint") for c in sorted({*cuts}))) if cuts else F.array().cast("array<bigint>")
-    number = F.size(F.filter(cuts, lambda c: c > order))  # 0 has the largest ids
-    firsts = sorted(docs.groupBy(number.alias("n")).agg(F.max(order).alias("id")).collect())  # a row per range
-    guest_of = {row["id"]: firsts[i - 1]["n"] for i, row in enumerate(firsts)}
+    found = placed.select(F.percentile_approx("place.id", [i / ranges for i in range(1, ranges)] or [0.5], 10_000)).first()[0] or []
+    # An id that is met several times here fills as many ranges, which share its hashes evenly.
+    at = lambda i, h: F.struct(F.lit(i).cast("bigint").alias("id"), F.lit(h).cast("bigint").alias("hash"))
+    cuts = [at(i, _LEAST + (part << 64) // n) for i, n in Counter(found).items() for part in range(n)]
+    number = F.size(F.filter(F.array(*cuts), lambda cut: cut > F.col("place"))) if cuts else F.lit(0)  # 0 has the largest ids
+    firsts = sorted(placed.groupBy(number.alias("n")).agg(F.max("place").alias("place")).collect())  # a row per range
     home = F.struct(number.alias("n"), F.lit(False).alias("guest"))
-    pairs = [F.lit(x).cast(t) for pair in guest_of.items() for x, t in zip(pair, ("bigint", "int"))]
-    guest = F.create_map(*pairs)[order] if pairs else F.lit(None).cast("int")
-    places = F.explode(F.when(guest.isNotNull(), F.array(home, F.struct(guest.alias("n"), F.lit(True).alias("guest")))).otherwise(F.array(home)))
+    hosts = [F.struct(at(*row["place"]).alias("first"), F.lit(firsts[i - 1]["n"]).alias("n")) for i, row in enumerate(firsts)]
+    guest = F.filter(F.array(*hosts), lambda host: host["first"] == F.col("place"))[0]["n"] if hosts else F.lit(None).cast("int")
+    rows = F.explode(F.when(guest.isNotNull(), F.array(home, F.struct(guest.alias("n"), F.lit(True).alias("guest")))).otherwise(F.array(home)))
     dealt = (
-        docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), order.alias("order"), places.alias("place"))
-        .repartitionById(ranges, F.col("place.n"))
-        .sortWithinPartitions("place.guest", F.desc("order"), "text")
-        .select("id", "text", "place.guest")
+        placed.select("*", rows.alias("range"))
+        .repartitionById(ranges, F.col("range.n"))
+        .sortWithinPartitions("range.guest", F.desc("place"))
+        .select("id", "text", "range.guest")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,8 @@
 A directory maps prefixes of a 64-bit hash to shards. It starts with few bits;
 only shards that exceed the byte limit are split, on one more bit each, until
 all fit. Documents that share all 64 bits cannot be told apart by more of them
-and are cut into shards by their running size instead.
+and are cut into shards by their running size instead, in parts of a bounded
+size.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from harmpulse.sources.tables import store_table
 
 SHARD_BYTES = 16 * 1024 * 1024
 _BITS = 64
+#: A hash too large for one shard is cut in parts of about so many shards, each in a task of its own.
+_SHARDS_PER_PART = 16
 
 
 def prefix(code: Column, depth: Column | int) -> Column:
@@ -50,15 +53,15 @@ def assign_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """A row per document: id, ``doc_bytes``, ``shard``, ``depth`` and ``shard_bytes``.
 
     Sizes are those of the texts in UTF-8; null and empty texts have none, but
-    belong to a shard. ``shard`` is the hash prefix in binary digits, with a
-    number after a dot where equal hashes had to be cut. No shard exceeds
+    belong to a shard. ``shard`` is the hash prefix in binary digits, with
+    numbers after dots where equal hashes had to be cut. No shard exceeds
     ``limit``, save those of one document that does so alone. Repeated rows
     share a hash; null ids are hashed with the text. An empty table has no
     shards. Other columns are left out, whatever their names.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     code = F.when(F.col(id_col).isNull(), F.xxhash64(text)).otherwise(F.xxhash64(id_col))
-    rows = store_table(docs.select(F.col(id_col), F.octet_length(text).cast("bigint").alias("doc_bytes"), code.alias("code")), "shard-sizes")
+    rows = store_table(docs.select(F.col(id_col), F.octet_length(text).cast("bigint").alias("doc_bytes"), code.alias("code"), F.monotonically_increasing_id().alias("row")), "shard-sizes")
     sizes = store_table(rows.groupBy("code").agg(F.sum("doc_bytes").alias("bytes"), F.max("doc_bytes").alias("largest")), "hash-sizes")
     shards = store_table(split_directory(sizes.select("code", "bytes"), limit), "shards")
     # A hash finds its shard at the only depth at which the directory has its prefix.
@@ -70,9 +73,13 @@ def assign_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     placed = placed.withColumn("shard", name)
     fitting = placed.where(F.col("shard_bytes") <= limit).select(id_col, "doc_bytes", "shard", "depth", "shard_bytes")
     # What remains is a single hash that is too large: repeated rows, or one very large document.
-    running = F.sum("doc_bytes").over(Window.partitionBy("code").orderBy("doc_bytes").rowsBetween(Window.unboundedPreceding, 0))
+    # The stored row numbers deal them out evenly, equal rows too.
+    parts = F.ceil(F.col("shard_bytes") / (_SHARDS_PER_PART * limit))
+    large = placed.where(F.col("shard_bytes") > limit).withColumn("part", F.pmod(F.xxhash64("row"), parts))
+    within = Window.partitionBy("code", "part").orderBy("doc_bytes", "row")
+    running = F.sum("doc_bytes").over(within.rowsBetween(Window.unboundedPreceding, 0))
     half = max(limit // 2, 1)
-    part = F.when(F.col("doc_bytes") > half, F.concat(F.lit("a"), F.row_number().over(Window.partitionBy("code").orderBy("doc_bytes")))).otherwise(F.floor((running - 1) / half).cast("string"))
-    cut = placed.where(F.col("shard_bytes") > limit).withColumn("shard", F.concat_ws(".", "shard", part))
+    piece = F.when(F.col("doc_bytes") > half, F.concat(F.lit("a"), F.row_number().over(within))).otherwise(F.floor((running - 1) / half).cast("string"))
+    cut = large.withColumn("shard", F.concat_ws(".", "shard", "part", piece))
     cut = cut.withColumn("shard_bytes", F.sum("doc_bytes").over(Window.partitionBy("code", "shard")))
     return fitting.unionByName(cut.select(*fitting.columns))

@@ -107,7 +107,7 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     firsts = sorted(placed.groupBy(number.alias("n")).agg(F.max("place").alias("place")).collect())  # a row per range
     home = F.struct(number.alias("n"), F.lit(False).alias("guest"))
     hosts = [F.struct(at(*row["place"]).alias("first"), F.lit(firsts[i - 1]["n"]).alias("n")) for i, row in enumerate(firsts)]
-    guest = F.filter(F.array(*hosts), lambda host: host["first"] == F.col("place"))[0]["n"] if hosts else F.lit(None).cast("int")
+    guest = F.get(F.filter(F.array(*hosts), lambda host: host["first"] == F.col("place")), 0)["n"] if hosts else F.lit(None).cast("int")
     rows = F.explode(F.when(guest.isNotNull(), F.array(home, F.struct(guest.alias("n"), F.lit(True).alias("guest")))).otherwise(F.array(home)))
     dealt = (
         placed.select("*", rows.alias("range"))

@@ -9,7 +9,9 @@ and whatever its window.
 
 The burden hotspot compares the histories of all (unit, category) pairs of the
 scope at the period's two ends. For the whole hospital the pairs are split into
-buckets; the best pair is picked inside each bucket before anything is shuffled.
+buckets. A period's largest total is found first, as a number, so that tasks keep
+one number per period and never sort every period's totals of every pair. The
+names are then looked up for the pairs that reach it.
 """
 
 from __future__ import annotations
@@ -180,17 +182,22 @@ def _hotspots(reqs: DataFrame, cube: DataFrame) -> DataFrame:
     periods = reqs.select("period_key", "scope_unit", "lo", "hi").distinct()
     buckets = F.explode(F.sequence(F.lit(0), F.lit(PAIR_BUCKETS - 1))).alias("bucket")
 
-    def totals(scope: DataFrame) -> DataFrame:
+    def totals(scope: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         before, end = _rows_until(F.date_sub("lo", 1)), _rows_until(F.col("hi"))
         return scope.select(
-            "period_key", "unit", "category",
+            *keys, "unit", "category",
             _total_between(before, end, "total").alias("total"),
             _total_between(before, end, "reports").alias("reports"),
         ).where("reports > 0")
 
-    hospital = periods.where(F.col("scope_unit").isNull()).select("*", buckets).join(pairs, "bucket")
-    one_unit = periods.join(pairs, F.col("scope_unit") == F.col("unit"))
-    return burden_pick(totals(hospital).unionByName(totals(one_unit)), "total", ["period_key"])
+    def in_scope(periods: DataFrame, *keys: str) -> DataFrame:
+        hospital = periods.where(F.col("scope_unit").isNull()).select("*", buckets).join(pairs, "bucket")
+        one_unit = periods.join(pairs, F.col("scope_unit") == F.col("unit"))
+        return totals(hospital, keys).unionByName(totals(one_unit, keys))
+
+    largest = in_scope(periods, "period_key").groupBy("period_key").agg(F.max("total").alias("largest"))
+    reached = in_scope(periods.join(largest, "period_key"), "period_key", "largest").where(F.col("total") == F.col("largest"))
+    return burden_pick(reached, "total", ["period_key"])
 
 
 def _distributions(reqs: DataFrame, cube: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """Global positions across many partitions, and the rules of stored brief requests."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from harmpulse import jobs
 from harmpulse.functions.scoring import with_scores
 from harmpulse.operators.positions import with_position
-from harmpulse.plans.requests import request_briefs
+from harmpulse.plans.requests import _hotspots, request_briefs
 from tests.support import data_dir
 
 
@@ -56,3 +57,15 @@ def test_every_request_gets_one_row(spark):
     out = jobs.request_briefs(spark, tables)
     ids = spark.read.parquet(tables + "/brief_requests.parquet").select("request_id")
     assert out.count() == ids.count() == out.select("request_id").distinct().count()
+
+
+def test_hotspots_keep_one_number_per_period_instead_of_sorting_all_totals(spark):
+    # Made-up reports: three pairs of names share the largest total, so the first by name is the hotspot.
+    day = dt.date(2024, 1, 1)
+    pairs = [("B", "x", 5), ("A", "y", 5), ("A", "x", 4), ("A", "z", 5)]
+    cube = spark.createDataFrame([(u, c, day, n, 1) for u, c, n in pairs], "unit string, category string, day date, ws bigint, reports bigint")
+    asked = spark.createDataFrame([("all", None, day, day), ("one", "B", day, day)], "period_key string, scope_unit string, lo date, hi date")
+    found = _hotspots(asked, cube)
+    assert {tuple(r) for r in found.collect()} == {("all", "A", "y", 5), ("one", "B", "x", 5)}
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"\bHashAggregate\(keys=\[period_key\S*\], functions=\[partial_max\(total", plan)

@@ -3,12 +3,13 @@
 import collections
 import hashlib
 import os
+import random
 
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from harmpulse.llm.alignment import align_and_weigh, align_texts, read_vocabularies
+from harmpulse.llm.alignment import Aligner, align_and_weigh, align_texts, read_vocabularies
 
 # Made-up texts, among them special tokens as plain text and characters that one vocabulary changes or spells in bytes.
 TEXTS = [
@@ -75,3 +76,15 @@ def test_repeated_ids_and_empty_tables(spark):
     assert align_and_weigh(docs.where("false"), *vocabularies).count() == 0
     shown = {r["groups"] for r in align_texts(docs, *vocabularies, groups=True).collect()}
     assert len(shown) == 2 and max(shown).count(";") == 1
+
+
+def test_known_words_are_not_tokenised_again():
+    aligner, rng = Aligner(*read_vocabularies(os.environ["TOKENIZER_DIR"])), random.Random(4)
+    parts = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "a", "weren't", "é", "\u0301", "一", "12", "!", "\U0001f600"]
+    for text in ("".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(2000)):  # made-up texts
+        groups = [g.split("|") for g in aligner.align(text)[3].split(";")]
+        ids = [[int(i) for g in groups for i in g[side].split(",")] for side in (0, 1)]
+        assert ids == [aligner.a.encode_ordinary(" " + text), aligner.b.encode(text)]
+    aligner.align("one two")
+    aligner.a = aligner.b = None
+    assert aligner.align("two one two")[2] == 3
